@@ -94,10 +94,12 @@ def _date_value_sql(col: str) -> str:
     t = f"trim({col})"
     head = f"left({t}, 10)"
     num = f"TRY_CAST({t} AS DOUBLE)"
+    # DuckDB's strptime tolerates trailing blanks; the rule does not.
+    ok = f"{head} = rtrim({head})"
     return (
-        f"coalesce(CAST(try_strptime({head}, '%Y-%m-%d') AS DATE),"
+        f"coalesce(CASE WHEN {ok} THEN coalesce(CAST(try_strptime({head}, '%Y-%m-%d') AS DATE),"
         f" CAST(try_strptime({head}, '%m/%d/%Y') AS DATE),"
-        f" CAST(try_strptime({head}, '%d/%m/%Y') AS DATE),"
+        f" CAST(try_strptime({head}, '%d/%m/%Y') AS DATE)) END,"
         f" CASE WHEN {num} > {SERIAL_MIN} AND {num} < {SERIAL_MAX}"
         f" THEN DATE '{SERIAL_EPOCH}' + CAST(floor({num}) AS INTEGER) END)"
     )
