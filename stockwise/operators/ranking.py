@@ -1,48 +1,76 @@
-"""Distributed global ranking.
+"""Distributed ranking and running sums.
 
 A window with an ``orderBy`` but no ``partitionBy`` moves every row into
-one task.  ``global_row_number`` instead range-partitions the rows on the
-sort keys, numbers them inside each partition, and adds the row count of
-all earlier partitions.  Only one count per partition reaches the
-driver.  The numbered rows are checkpointed first so that the range
-boundaries, which Spark draws by sampling, cannot change between the
-counting pass and the final pass.
+one task, and a window partitioned by a coarse key (a location with
+millions of items) does the same for that key.  ``segmented_rank``
+instead range-partitions the rows on (group, sort keys), so one group
+can span many partitions, numbers and sums the rows inside each
+partition, and adds the count and sum of the same group's rows in all
+earlier partitions.  Those per-(group, partition) totals are tiny and
+are combined with a small window of their own, so nothing reaches the
+driver.  The numbered rows are checkpointed first, because Spark draws
+range boundaries by sampling and a second evaluation could draw others.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwise.session import shared_dir
 
-# monotonically_increasing_id() keeps the row position within a partition
-# in its lower 33 bits.
-_POSITION_BITS = 33
-
 
-def global_row_number(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order``.
+def segmented_rank(
+    df: DataFrame,
+    group: list[str],
+    order: list[Column],
+    rank_name: str,
+    value: str | None = None,
+    before_name: str | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``rank_name`` (1-based position within ``group`` in ``order``)
+    and, when ``value`` is given, ``before_name`` = sum of ``value`` over
+    the group's rows ranked before this one.
 
-    ``order`` must be a total order for the result to be deterministic.
+    ``order`` must be a total order within each group.
     """
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in group]
+    val = F.col(value) if value else F.lit(0)
     numbered = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        df.withColumn("_v", val)
+        .repartitionByRange(n, *keys, *order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
         .checkpoint(eager=True)
     )
-    counts = {r["_part"]: r["n"] for r in numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = sorted(counts)
-    starts = [0, *accumulate(counts[p] for p in parts)][:-1]
-    offsets = F.create_map(*[x for p, s in zip(parts, starts) for x in (F.lit(p), F.lit(s))]) if parts else None
-    if offsets is None:
-        return df.withColumn(name, F.lit(None).cast("int")).limit(0)
-    rank = (F.element_at(offsets, F.col("_part")) + F.col("_pos") + 1).cast("int")
-    return numbered.withColumn(name, rank).drop("_part", "_pos")
+    local = Window.partitionBy(*keys, "_part").orderBy(*order)
+    numbered = numbered.withColumn("_pos", F.row_number().over(local)).withColumn(
+        "_run", F.coalesce(F.sum("_v").over(local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    totals = numbered.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_s"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *group,
+        "_part",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n0"),
+        F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_s0"),
+    )
+    o = offsets.select(*[F.col(g).alias(f"_o_{g}") for g in group], F.col("_part").alias("_o_part"), "_n0", "_s0")
+    cond = F.col("_part") == F.col("_o_part")
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    j = numbered.join(o, cond).drop(*[f"_o_{g}" for g in group], "_o_part")
+    out = j.withColumn(rank_name, (F.col("_n0") + F.col("_pos")).cast("int"))
+    if value and before_name:
+        out = out.withColumn(before_name, F.col("_s0") + F.col("_run"))
+    return out.drop("_v", "_part", "_pos", "_run", "_n0", "_s0")
+
+
+def global_row_number(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order`` over the
+    whole DataFrame, computed without a single-partition window."""
+    ranked = segmented_rank(df.withColumn("_all", F.lit(0)), ["_all"], order, name, partitions=partitions)
+    return ranked.drop("_all")
