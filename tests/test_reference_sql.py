@@ -39,13 +39,25 @@ QUERIES = {
     ],
 }
 
-CASES = [(m, n) for m, names in QUERIES.items() for n in names]
+# Jobs that write tables or files; their returned summaries have SQL too.
+WRITE_QUERIES = {
+    "plans.warehouse": [
+        "warehouse_live_build", "warehouse_history_build", "live_history_merge", "monthly_history_rollup",
+        "publish_warehouse",
+    ],
+    "plans.backlog_refresh": ["backlog_refresh", "replace_source_rows"],
+    "sources.landing": ["dated_extract_export", "erp_extract_landing"],
+    "sources.incremental": ["incremental_ledger_extract"],
+}
+
+CASES = [(f"operators.{m}", n) for m, names in QUERIES.items() for n in names]
+CASES += [(m, n) for m, names in WRITE_QUERIES.items() for n in names]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_matches_reference_sql(spark, data_dir, folder, module, name):
-    mod = importlib.import_module(f"stockwise.operators.{module}")
+    mod = importlib.import_module(f"stockwise.{module}")
     root = f"{data_dir}/{folder}"
     job = getattr(mod, f"{name}_job")
     sql = getattr(mod, f"{name.upper()}_SQL")
