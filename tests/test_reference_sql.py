@@ -48,6 +48,9 @@ WRITE_QUERIES = {
     "plans.backlog_refresh": ["backlog_refresh", "replace_source_rows"],
     "sources.landing": ["dated_extract_export", "erp_extract_landing"],
     "sources.incremental": ["incremental_ledger_extract"],
+    "streaming.streams": [
+        "ledger_stream_on_hand", "ledger_stream_monthly_demand", "review_stream_state", "sales_feed_stream_backlog",
+    ],
 }
 
 CASES = [(f"operators.{m}", n) for m, names in QUERIES.items() for n in names]
