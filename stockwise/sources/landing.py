@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stockwise import DEFAULT_AS_OF
 from stockwise.session import run_dir
 from stockwise.sources import read_table
+from stockwise.sources.extract_files import NO_NULL_TEXT
 from stockwise.sources.storage import list_names, rename
 
 PART = "_company_part"
@@ -44,7 +45,14 @@ def export_dated(
     company = F.col(company_col) if company_col and company_col in df.columns else F.lit(DEFAULT_COMPANY)
     tagged = df.withColumn(PART, company)
     staging = f"{out_dir}/{entity}_{stamp}_{uuid.uuid4().hex}.partial"
-    tagged.write.partitionBy(PART).option("header", True).csv(staging)
+    (
+        tagged.write.partitionBy(PART)
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(staging)
+    )
     counts = {r[PART]: r["rows"] for r in tagged.groupBy(PART).agg(F.count(F.lit(1)).alias("rows")).collect()}
     written = {n.split("=", 1)[1]: n for n in list_names(spark, staging) if n.startswith(f"{PART}=")}
     out = []
@@ -59,7 +67,9 @@ def read_landed(spark: SparkSession, out_dir: str, entity: str) -> DataFrame:
     """Read every complete landed file of ``entity`` (never ``.partial``)."""
     names = [n for n in list_names(spark, out_dir) if n.startswith(f"{entity}_") and n.endswith(".csv")]
     paths = [f"{out_dir}/{n}" for n in names]
-    return spark.read.option("header", True).csv(paths).withColumn("file_name", F.regexp_extract(F.input_file_name(), r"([^/]+\.csv)/[^/]*$", 1))
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    rows = reader.option("nullValue", NO_NULL_TEXT).csv(paths)
+    return rows.withColumn("file_name", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+\.csv)/[^/]*$", 1))
 
 
 def dated_extract_export_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
