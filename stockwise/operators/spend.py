@@ -4,8 +4,8 @@ Spend per vendor is computed three ways for one period: raw receipt
 spend over observed lead-time rows, the same with each receipt line
 counted once, and the purchase postings of the value ledger.  Where the
 first two differ, the lead-time table fans out; the duplication factor
-measures how much.  Each measure is its own two-level aggregate, and
-the comparison joins one row per vendor, never raw rows.
+measures how much.  Receipt rows are aggregated to receipt lines, then
+to vendors, and the comparison joins one row per vendor, never raw rows.
 """
 
 from __future__ import annotations
@@ -184,21 +184,25 @@ def spend_reconciliation(
     to Purchase before the ledger side is summed.
     """
     rows = receipt_rows(olt, period, as_of, vendors)
-    factor = duplication_factor(rows)
-    raw = receipt_spend(rows)
-    dedup = dedup_spend(rows)
+    # All receipt measures come from one pass: receipt lines, then vendors.
+    receipts = (
+        _receipt_lines(rows)
+        .groupBy("vendor_no")
+        .agg(
+            F.sum("n").alias("receipt_rows"),
+            F.count(F.lit(1)).alias("distinct_lines"),
+            F.sum("raw").cast(EXT).alias("raw_spend"),
+            F.sum(F.col("max_qty") * F.col("max_cost")).cast(EXT).alias("dedup_spend"),
+        )
+        .withColumn("dup_factor", F.round(F.col("receipt_rows") / F.col("distinct_lines"), 2))
+    )
     ledger = ledger_spend(values, period, as_of, vendors)
     if vendors:
         spark = olt.sparkSession
         chosen = spark.createDataFrame([(v.upper(),) for v in dict.fromkeys(vendors)], "vendor_no string")
     else:
-        chosen = raw.orderBy(F.desc("raw_spend"), F.asc("vendor_no")).limit(k).select("vendor_no")
-    out = (
-        chosen.join(factor, "vendor_no", "left")
-        .join(raw, "vendor_no", "left")
-        .join(dedup, "vendor_no", "left")
-        .join(ledger, "vendor_no", "left")
-    )
+        chosen = receipts.orderBy(F.desc("raw_spend"), F.asc("vendor_no")).limit(k).select("vendor_no")
+    out = chosen.join(receipts, "vendor_no", "left").join(ledger, "vendor_no", "left")
     return out.select(
         "vendor_no",
         F.coalesce("receipt_rows", F.lit(0)).cast("bigint").alias("receipt_rows"),
