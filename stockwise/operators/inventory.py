@@ -111,6 +111,14 @@ def decode_entry_types(ledger: DataFrame) -> DataFrame:
     return ledger.select("entry_no", "company", decode_entry_type("entry_type").alias("entry_type"))
 
 
+def sku_on_hand(sku: DataFrame) -> DataFrame:
+    """Stock per item and location from a stockkeeping-unit feed, for the
+    blank variant only; zero balances stay (a stocked SKU at zero is a
+    fact, unlike a ledger pair that nets out)."""
+    blank = F.coalesce(F.trim("variant_code"), F.lit("")) == ""
+    return sku.filter(blank).select("item_no", "location_code", F.col("inventory").cast(QTY).alias("qty_on_hand"))
+
+
 def quantity_on_hand_job(spark: SparkSession, root: str) -> DataFrame:
     return quantity_on_hand(read_table(spark, root, "item_ledger"))
 

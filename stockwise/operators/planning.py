@@ -264,6 +264,42 @@ def replenishment_plan(safety: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+# Stocking recommendations, in order of precedence after an override.
+ADVICE_DO_NOT_STOCK = "Do not stock"
+ADVICE_CONTRACT = "Stock (contract)"
+ADVICE_STOCK = "Stock"
+ADVICE_NO_DEMAND = "Review (no usage)"
+SUPPLEMENT_FLAGS = ["returnable", "non_cancellable", "contract", "drop_ship", "no_space"]
+
+
+def _flag(c: str) -> Column:
+    return F.coalesce(F.col(c), F.lit(False))
+
+
+def stocking_advice(plan: DataFrame, supplement: DataFrame) -> DataFrame:
+    """Recommendation per (item, location): a manual override wins; then
+    drop-ship or no space means do not stock; then a contract item is
+    stocked; then usage decides.  ``flags`` lists the supplement flags
+    that are set.  (This library's rule; the source only declared the
+    attributes.)"""
+    sup = supplement.select(
+        F.col("item_no").alias("_si"), F.col("location_code").alias("_sl"), *SUPPLEMENT_FLAGS, "customer_count", "override"
+    )
+    j = plan.join(sup, (F.col("item_no") == F.col("_si")) & F.col("location_code").eqNullSafe(F.col("_sl")), "left")
+    advice = (
+        F.when(F.coalesce(F.trim("override"), F.lit("")) != "", F.trim("override"))
+        .when(_flag("drop_ship") | _flag("no_space"), F.lit(ADVICE_DO_NOT_STOCK))
+        .when(_flag("contract"), F.lit(ADVICE_CONTRACT))
+        .when(F.col("adu") > 0, F.lit(ADVICE_STOCK))
+        .otherwise(F.lit(ADVICE_NO_DEMAND))
+    )
+    flags = F.array_compact(F.array(*[F.when(_flag(c), F.lit(c)) for c in SUPPLEMENT_FLAGS]))
+    return j.select(
+        *PAIR, "adu", advice.alias("recommendation"), F.array_join(flags, ",").alias("flags"),
+        F.coalesce("customer_count", F.lit(0)).alias("customer_count"),
+    )
+
+
 def aging_overstock(ledger: DataFrame, usage: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Positive stock idle for 180 days or above twice annual usage.
 

@@ -65,6 +65,19 @@ def po_line_status(header: DataFrame, line: DataFrame, as_of: str = DEFAULT_AS_O
     )
 
 
+# Vendor ledger document type of an invoice.
+VENDOR_INVOICE_TYPE = 2
+
+
+def vendor_invoices(vendor_ledger: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Vendor invoices of the last two years with amount, remaining amount,
+    due date and open flag."""
+    cutoff = F.add_months(as_date(as_of), -24)
+    return vendor_ledger.filter(
+        (F.col("document_type") == VENDOR_INVOICE_TYPE) & (F.col("posting_date") > cutoff)
+    ).select("vendor_no", "document_no", "posting_date", "due_date", "amount", "remaining_amount", "open")
+
+
 def purchase_exceptions_by_vendor(status: DataFrame) -> DataFrame:
     """Per vendor: open, late and unconfirmed open lines, the worst
     lateness and the received-not-invoiced value."""

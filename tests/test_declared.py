@@ -1,0 +1,70 @@
+"""Pacing, KPI trend and stocking advice on small made-up rows."""
+
+import datetime as dt
+from decimal import Decimal as D
+
+from stockwise.operators import kpi, pacing, planning
+
+
+def test_daily_from_mtd_restarts_each_month(spark):
+    d = dt.date
+    mtd = spark.createDataFrame(
+        [(d(2026, 5, 28), "CORE", D(100)), (d(2026, 5, 29), "CORE", D(150)), (d(2026, 6, 1), "CORE", D(20)),
+         (d(2026, 6, 3), "CORE", D(50)), (d(2026, 6, 1), "FAB", D(5))],
+        "invoice_date date, budget_group string, mtd_amount decimal(18,2)",
+    )
+    got = {(r["budget_group"], r["invoice_date"]): r["daily_amount"] for r in pacing.daily_from_mtd(mtd).collect()}
+    assert got[("CORE", d(2026, 5, 29))] == 50
+    assert got[("CORE", d(2026, 6, 1))] == 20
+    assert got[("CORE", d(2026, 6, 3))] == 30
+    assert got[("FAB", d(2026, 6, 1))] == 5
+
+
+def test_month_end_projection_adds_reviewed_backlog(spark):
+    d = dt.date
+    mtd = spark.createDataFrame([(d(2026, 6, 26), "CORE", D(100)), (d(2026, 6, 29), "CORE", D(120))],
+                                "invoice_date date, budget_group string, mtd_amount decimal(18,2)")
+    plan = spark.createDataFrame([("2026-06", "CORE", D(500), D(300), D(10))],
+                                 "period string, budget_group string, monthly_budget decimal(18,2), monthly_forecast decimal(18,2), current_sni decimal(18,2)")
+    orders = spark.createDataFrame([("SO1", "CORE", D(40)), ("SO2", "CORE", D(1000))],
+                                   "document_no string, budget_group string, total_outstanding decimal(38,2)")
+    reviews = spark.createDataFrame([("SO1", "Yes"), ("SO2", "No")], "document_no string, ship_this_month string")
+    (r,) = pacing.month_end_projection(mtd, plan, orders, reviews, "2026-06-30").collect()
+    assert r["invoiced_mtd"] == 120 and r["backlog_reviewed_yes"] == 40 and r["projection"] == 170
+    assert r["gap_to_forecast"] == -130 and r["gap_to_budget"] == -330
+
+
+def test_kpi_status_by_direction_and_change(spark):
+    d = dt.date
+    snaps = spark.createDataFrame(
+        [("00", "B1", "on_time_pct", d(2026, 4, 30), 96.0), ("00", "B1", "on_time_pct", d(2026, 5, 31), 92.0),
+         ("01", "B1", "on_time_pct", d(2026, 5, 31), 92.0), ("01", "B1", "avg_days_variance", d(2026, 5, 31), -1.0)],
+        "location_code string, buyer string, kpi string, snapshot_date date, actual double",
+    )
+    goals = spark.createDataFrame(
+        [("on_time_pct", None, 90.0, "higher"), ("on_time_pct", "00", 95.0, "higher"), ("avg_days_variance", None, 0.0, "lower")],
+        "kpi string, location_code string, target double, direction string",
+    )
+    got = {(r["location_code"], r["kpi"], r["snapshot_date"]): r for r in kpi.kpi_trend(snaps, goals).collect()}
+    assert got[("00", "on_time_pct", d(2026, 4, 30))]["status"] == "green"
+    may = got[("00", "on_time_pct", d(2026, 5, 31))]
+    assert may["status"] == "red" and may["change"] == -4.0
+    assert got[("01", "on_time_pct", d(2026, 5, 31))]["status"] == "green"
+    assert got[("01", "avg_days_variance", d(2026, 5, 31))]["status"] == "green"
+
+
+def test_stocking_advice_precedence(spark):
+    plan = spark.createDataFrame([("A", "00", 1.0), ("B", "00", 1.0), ("C", "00", 0.0), ("D", "00", 2.0), ("E", None, 0.0)],
+                                 "item_no string, location_code string, adu double")
+    sup = spark.createDataFrame(
+        [("A", "00", True, False, False, True, False, 3, None), ("B", "00", False, False, True, False, False, 1, None),
+         ("D", "00", False, False, False, True, False, 0, "Stock anyway")],
+        "item_no string, location_code string, returnable boolean, non_cancellable boolean, contract boolean,"
+        " drop_ship boolean, no_space boolean, customer_count int, override string",
+    )
+    got = {r["item_no"]: r for r in planning.stocking_advice(plan, sup).collect()}
+    assert got["A"]["recommendation"] == planning.ADVICE_DO_NOT_STOCK and got["A"]["flags"] == "returnable,drop_ship"
+    assert got["B"]["recommendation"] == planning.ADVICE_CONTRACT
+    assert got["C"]["recommendation"] == planning.ADVICE_NO_DEMAND
+    assert got["D"]["recommendation"] == "Stock anyway"
+    assert got["E"]["customer_count"] == 0
