@@ -247,10 +247,20 @@ def apply_exclusions(items: DataFrame, rules: Sequence[ExclusionRule] = DEFAULT_
     return items.select("item_no", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def apply_on_hand(items: DataFrame, on_hand: DataFrame) -> DataFrame:
+def apply_on_hand(items: DataFrame, on_hand: DataFrame, mode: str = "sum", order: Sequence[str] = ()) -> DataFrame:
     """Each item's on-hand as its ledger balance summed over locations, or
-    its extract value when the ledger has no balance for it."""
-    totals = on_hand.groupBy("item_no").agg(F.sum("qty_on_hand").alias("ledger_qty"))
+    its extract value when the ledger has no balance for it.
+
+    ``mode="last"`` reproduces the older loader, where the item took the
+    on-hand of its last location row in ``order`` instead of the total.
+    """
+    if mode == "sum":
+        totals = on_hand.groupBy("item_no").agg(F.sum("qty_on_hand").alias("ledger_qty"))
+    elif mode == "last":
+        last = F.max(F.struct(*[F.col(c) for c in order], F.col("qty_on_hand"))).getField("qty_on_hand")
+        totals = on_hand.groupBy("item_no").agg(last.alias("ledger_qty"))
+    else:
+        raise ValueError(f"unknown on-hand mode {mode!r}")
     j = items.select("item_no", "qty_on_hand").join(totals, "item_no", "left")
     has = F.col("ledger_qty").isNotNull()
     return j.select(
@@ -336,6 +346,17 @@ def apply_exclusions_job(spark: SparkSession, root: str) -> DataFrame:
     return apply_exclusions(upsert_items(read_table(spark, root, "item_master")))
 
 
+def apply_manual_exclusions(rule_based: DataFrame, manual: DataFrame) -> DataFrame:
+    """Rule-based exclusions (per item) merged with manual per-location
+    exclusions (item_no, location_code, reason); for an item with a
+    manual row, the manual rows win over its rule-based one."""
+    rules = rule_based.join(manual.select("item_no").distinct(), "item_no", "left_anti").select(
+        "item_no", F.lit(None).cast("string").alias("location_code"), "reason", F.lit("rule").alias("source")
+    )
+    hand = manual.select("item_no", "location_code", "reason", F.lit("manual").alias("source"))
+    return rules.unionByName(hand)
+
+
 def apply_on_hand_job(spark: SparkSession, root: str) -> DataFrame:
     return apply_on_hand(
         upsert_items(read_table(spark, root, "item_master")), quantity_on_hand(read_table(spark, root, "item_ledger"))

@@ -239,6 +239,63 @@ def safety_stock(abc: DataFrame) -> DataFrame:
     )
 
 
+# Default service level when no target is given for an ABC x XYZ cell.
+DEFAULT_SERVICE_LEVEL = 0.95
+
+
+def service_level_safety_stock(
+    abc: DataFrame,
+    xyz: DataFrame,
+    ledger: DataFrame,
+    items: DataFrame,
+    levels: dict[tuple[str, str], float] | None = None,
+    as_of: str = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Safety stock by service level: z × σ × √lead time.
+
+    z comes from the target service level of the item's (ABC, XYZ) cell
+    (default 0.95); σ is the sample deviation of daily usage totals over
+    the lookback with days without usage as 0 (computed from the sum and
+    the sum of squares, so no days are generated); the lead time is the
+    item's ``nD`` lead time, else the default.  The z table has at most
+    nine entries and travels as a literal map.
+    """
+    from statistics import NormalDist
+
+    levels = levels or {}
+    cells = [(a, x) for a in "ABC" for x in "XYZ"]
+    z_pairs = []
+    for a, x in cells:
+        z_pairs += [F.lit(f"{a}{x}"), F.lit(NormalDist().inv_cdf(levels.get((a, x), DEFAULT_SERVICE_LEVEL)))]
+    z_map = F.create_map(*z_pairs)
+    daily = (
+        lookback_usage(ledger, as_of)
+        .groupBy(*PAIR, "posting_date")
+        .agg(F.sum("usage").alias("u"))
+        .groupBy(*PAIR)
+        .agg(F.sum("u").alias("s1"), F.sum(F.col("u") * F.col("u")).alias("s2"))
+    )
+    n = LOOKBACK_DAYS
+    sigma = F.sqrt(F.greatest((F.col("s2") * n - F.col("s1") * F.col("s1")) / (n * (n - 1)), F.lit(0.0)))
+    lead = items.select(
+        F.col("item_no").alias("_li"),
+        F.regexp_extract(F.trim(F.col("lead_time_calc")), r"^([0-9]+)D$", 1).try_cast("int").alias("_lt"),
+    )
+    j = _pair_join(abc.select(*PAIR, "abc_class"), xyz.select(*PAIR, "xyz_class"), "left")
+    j = _pair_join(j, daily, "left").join(lead, F.col("item_no") == F.col("_li"), "left")
+    lead_days = F.when(F.col("_lt") > 0, F.col("_lt")).otherwise(F.lit(DEFAULT_LEAD_DAYS))
+    z = F.element_at(z_map, F.concat(F.col("abc_class"), F.coalesce("xyz_class", F.lit("Z"))))
+    return j.select(
+        *PAIR,
+        "abc_class",
+        F.coalesce("xyz_class", F.lit("Z")).alias("xyz_class"),
+        z.alias("z"),
+        F.coalesce(sigma, F.lit(0.0)).alias("daily_std_dev"),
+        lead_days.cast("int").alias("lead_days"),
+        (z * F.coalesce(sigma, F.lit(0.0)) * F.sqrt(lead_days)).alias("safety_stock"),
+    )
+
+
 def replenishment_plan(safety: DataFrame, items: DataFrame) -> DataFrame:
     """Reorder point, order quantity (whole packs, at least 1), maximum
     and bin system per (item, location)."""

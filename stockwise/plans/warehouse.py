@@ -228,6 +228,25 @@ def build_rollup(
     return spark.createDataFrame(out, "table_name string, source_rows bigint, summary_rows bigint, compression double")
 
 
+BUILD_MODES = ("historical", "live", "full", "merge")
+
+
+def build_warehouse(spark: SparkSession, root: str, target: str, mode: str = "full", as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Build the warehouse under ``target``: ``historical`` rebuilds the
+    frozen legacy tables, ``live`` the live company, ``full`` both, and
+    ``merge`` neither; every mode ends by merging the current live and
+    historical versions into ``<target>/combined``.  Returns the
+    consolidated ledger."""
+    if mode not in BUILD_MODES:
+        raise ValueError(f"unknown build mode {mode!r}; expected one of {BUILD_MODES}")
+    ledger, values = read_table(spark, root, "item_ledger"), read_table(spark, root, "value_entry")
+    if mode in ("historical", "full"):
+        build_history(spark, ledger, values, f"{target}/history", as_of=as_of)
+    if mode in ("live", "full"):
+        live_build_at(spark, root, f"{target}/live", as_of)
+    return merge_live_history(spark, f"{target}/live", f"{target}/history", f"{target}/combined", as_of)
+
+
 def warehouse_live_build_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return live_build_at(spark, root, run_dir(spark, "warehouse_live"), as_of)
 

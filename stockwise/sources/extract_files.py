@@ -16,6 +16,7 @@ pages that do not parse, with a count, instead of failing the load.
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -151,6 +152,24 @@ def complete_files(spark: SparkSession, folder: str, entity: str) -> list[str]:
     return [f"{folder.rstrip('/')}/{n}" for n in list_names(spark, folder) if n.startswith(f"{entity}_") and n.endswith(".csv")]
 
 
+def choose_extract_file(spark: SparkSession, dirs: Sequence[str], entity: str, company: str) -> str | None:
+    """The extract to load for an entity and company: the first folder in
+    ``dirs`` holding a complete matching file wins, and within it the
+    file with the latest stamp (then the greatest name)."""
+    from stockwise.functions.files import FILE_NAME_PATTERN
+
+    pattern = re.compile(FILE_NAME_PATTERN)
+    for folder in dirs:
+        found = []
+        for name in list_names(spark, folder):
+            m = pattern.match(name)
+            if m and m.group(1) == entity and m.group(2) == company and not m.group(4):
+                found.append((m.group(3).replace("_", ""), name))
+        if found:
+            return f"{folder.rstrip('/')}/{max(found)[1]}"
+    return None
+
+
 def read_extract_csv(
     spark: SparkSession,
     folder: str,
