@@ -54,14 +54,25 @@ def latest_changes(spark: SparkSession, sink_path: str, keys: Sequence[str], val
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a table's Parquet files under ``root`` as a file stream."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
+    """Read a table under ``root`` as a file stream: a folder of Parquet
+    files is streamed as it grows; a table held in one Parquet file is
+    picked out of ``root`` by name."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    if _is_dir(spark, path):
+        return folder_stream(spark, path, schema, max_files)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(root)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def folder_stream(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:
     """Read a folder that receives new Parquet files as a file stream."""
     reader = spark.readStream.schema(schema)
