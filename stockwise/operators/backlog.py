@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType
 from stockwise import DEFAULT_AS_OF
 from stockwise.operators.extracts import as_date
 from stockwise.operators.inventory import quantity_on_hand
-from stockwise.operators.ranking import global_row_number
+from stockwise.operators.ranking import global_row_number, segmented_lag
 from stockwise.sources import read_table
 
 QTY = DecimalType(38, 4)
@@ -300,36 +300,32 @@ def review_change_audit(reviews: DataFrame) -> DataFrame:
     """One row per review field that changed between consecutive versions
     of an order's review (the first version against an empty state).
 
-    Versions of one document are ordered with a window partitioned by
-    document; a document's review history is a human edit trail, and
-    Spark's window buffer spills to disk if one grows large.
+    Versions are ordered within each document by a distributed lag, so a
+    document with a very long review history spans several tasks.
     """
-    from pyspark.sql import Window
-
     rows = _review_rows(reviews).distinct()
-    order = [F.col("changed_at"), F.col("reviewed_by"), F.col("carryover_notes").asc_nulls_first()]
-    rest = ["source_system", "ship_this_month", "reviewed_ship_date", "owner_initials"]
-    w = Window.partitionBy("document_no").orderBy(*order, *[F.col(c).asc_nulls_first() for c in rest])
-    texts = {
-        "ship_this_month": F.col("ship_this_month"),
-        "reviewed_ship_date": F.date_format("reviewed_ship_date", "yyyy-MM-dd"),
-        "owner_initials": F.col("owner_initials"),
-        "carryover_notes": F.col("carryover_notes"),
-    }
-    with_prev = rows.select(
+    texts = rows.select(
         "document_no",
         "reviewed_by",
         "changed_at",
-        *[texts[f].alias(f"new_{f}") for f in REVIEW_FIELDS],
-        *[F.lag(texts[f]).over(w).alias(f"old_{f}") for f in REVIEW_FIELDS],
+        "carryover_notes",
+        "source_system",
+        "ship_this_month",
+        "reviewed_ship_date",
+        "owner_initials",
+        F.date_format("reviewed_ship_date", "yyyy-MM-dd").alias("ship_date_text"),
     )
+    order = ["changed_at", "reviewed_by", "carryover_notes", "source_system", "ship_this_month", "reviewed_ship_date", "owner_initials"]
+    fields = {"ship_this_month": "ship_this_month", "reviewed_ship_date": "ship_date_text",
+              "owner_initials": "owner_initials", "carryover_notes": "carryover_notes"}
+    with_prev = segmented_lag(texts, ["document_no"], order, list(dict.fromkeys(fields.values())))
     changes = F.array(
         *[
             F.when(
-                ~F.col(f"old_{f}").eqNullSafe(F.col(f"new_{f}")),
-                F.struct(F.lit(f).alias("field"), F.col(f"old_{f}").alias("old_value"), F.col(f"new_{f}").alias("new_value")),
+                ~F.col(f"prev_{src}").eqNullSafe(F.col(src)),
+                F.struct(F.lit(f).alias("field"), F.col(f"prev_{src}").alias("old_value"), F.col(src).alias("new_value")),
             )
-            for f in REVIEW_FIELDS
+            for f, src in fields.items()
         ]
     )
     return (

@@ -74,3 +74,49 @@ def global_row_number(df: DataFrame, order: list[Column], name: str, partitions:
     whole DataFrame, computed without a single-partition window."""
     ranked = segmented_rank(df.withColumn("_all", F.lit(0)), ["_all"], order, name, partitions=partitions)
     return ranked.drop("_all")
+
+
+
+def segmented_lag(
+    df: DataFrame,
+    group: list[str],
+    order: list[str],
+    columns: list[str],
+    prefix: str = "prev_",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``prefix + c`` = the value of ``c`` in the previous row of the
+    same group, rows ordered ascending by the ``order`` columns with nulls
+    first (null for a group's first row).  ``order`` must be a total
+    order within each group.
+
+    Rows are range-partitioned on (group, order), so one group may span
+    several partitions, always a contiguous run.  Inside a partition the
+    previous row comes from a window over (group, partition); the first
+    row of a group in a partition takes the last row of that group in the
+    partition before, found from a small per-(group, partition) table.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in group]
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    numbered = df.repartitionByRange(n, *keys, *sort).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    local = Window.partitionBy(*keys, "_part").orderBy(*sort)
+    out = numbered.withColumn("_pos", F.row_number().over(local))
+    for c in columns:
+        out = out.withColumn(f"{prefix}{c}", F.lag(c).over(local))
+    # A struct maximum orders fields ascending with nulls lowest, as the window does.
+    last = numbered.groupBy(*group, "_part").agg(F.max(F.struct(*order, *[c for c in columns if c not in order])).alias("_l"))
+    tail = last.select(
+        *[F.col(g).alias(f"_t_{g}") for g in group],
+        (F.col("_part") + 1).alias("_t_part"),
+        *[F.col(f"_l.{c}").alias(f"_t_{c}") for c in columns],
+    )
+    cond = F.col("_part") == F.col("_t_part")
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_t_{g}"))
+    j = out.join(tail, cond, "left")
+    for c in columns:
+        j = j.withColumn(f"{prefix}{c}", F.when(F.col("_pos") == 1, F.col(f"_t_{c}")).otherwise(F.col(f"{prefix}{c}")))
+    return j.drop("_part", "_pos", "_t_part", *[f"_t_{g}" for g in group], *[f"_t_{c}" for c in columns])

@@ -64,3 +64,19 @@ def test_global_row_number_is_a_permutation(spark):
     got = global_row_number(df, [F.asc("k")], "pos", partitions=5).collect()
     assert sorted(r["pos"] for r in got) == list(range(1, 1001))
     assert all(r["pos"] == r["k"] + 1 for r in got)
+
+
+def test_segmented_lag_equals_window_with_a_hot_group(spark):
+    from stockwise.operators.ranking import segmented_lag
+
+    # A third of the rows belong to one document, so its history spans partitions.
+    rows = [("HOT" if i % 3 == 0 else f"D{i % 17}", i, (i * 13) % 7 if i % 5 else None) for i in range(900)]
+    df = spark.createDataFrame(rows, "doc string, seq int, v int")
+    got = segmented_lag(df, ["doc"], ["seq"], ["v"], partitions=6)
+    w = Window.partitionBy("doc").orderBy("seq")
+    want = df.withColumn("prev_v", F.lag("v").over(w))
+    a = sorted(((r["doc"], r["seq"], r["prev_v"]) for r in got.collect()), key=lambda t: (t[0], t[1]))
+    b = sorted(((r["doc"], r["seq"], r["prev_v"]) for r in want.collect()), key=lambda t: (t[0], t[1]))
+    assert a == b
+    parts = df.repartitionByRange(6, "doc", "seq").filter("doc = 'HOT'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts > 1
