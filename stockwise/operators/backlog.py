@@ -153,7 +153,8 @@ def order_summary(status_lines: DataFrame, locations: DataFrame, as_of: str = DE
 
     Priority ranks all orders (most days late, then largest amount, then
     document and source); it is numbered with the distributed ranking,
-    never a single-partition window.
+    never a single-partition window.  The summary's formulas are this
+    library's design; the source application only declared its shape.
     """
     amt = F.col("open_amount")
 
@@ -205,7 +206,8 @@ def order_summary(status_lines: DataFrame, locations: DataFrame, as_of: str = DE
 def supply_shortage(lines: DataFrame, on_hand: DataFrame, po_lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per (item, location) of open lines: demand, stock, open PO supply,
     shortage and PO timing.  Each side is aggregated to the pair before
-    the joins, so no fact multiplies another."""
+    the joins, so no fact multiplies another.  (This library's formula:
+    shortage = max(0, demand − on hand − open PO).)"""
     demand = lines.groupBy("item_no", "location_code").agg(F.sum("outstanding_quantity").alias("total_demand"))
     stock = on_hand.select("item_no", "location_code", F.col("qty_on_hand").alias("on_hand"))
     po = (
@@ -276,7 +278,8 @@ def merge_review_state(reviews: DataFrame) -> DataFrame:
 
 def carry_reviews(lines: DataFrame, state: DataFrame) -> DataFrame:
     """Each open order with its stored review, matched by document number
-    only; an order without one is unreviewed with a blank answer."""
+    only; an order without one is unreviewed with a blank answer.  (This
+    library's rule for the declared carry-over of reviews.)"""
     orders = lines.select("source_system", "document_no").distinct()
     s = state.select(
         "document_no",

@@ -231,7 +231,9 @@ def observed_lead_time_load(
 def supplier_scorecard(olt: DataFrame, receipts: DataFrame) -> DataFrame:
     """Monthly per-vendor receipt lines, orders, on-time share, average
     variance, quantity and returns.  Each fact is aggregated to (vendor,
-    month) before the two are joined, so neither side fans out."""
+    month) before the two are joined, so neither side fans out.  The
+    measures are this library's design; on-time counts only rows with a
+    promise date."""
     month = F.trunc("actual_receipt_date", "month")
     recv = (
         olt.withColumn("period_start", month)
