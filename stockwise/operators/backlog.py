@@ -375,9 +375,6 @@ def supply_shortage_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
     )
 
 
-def merge_review_state_job(spark: SparkSession, root: str) -> DataFrame:
-    return merge_review_state(read_table(spark, root, "order_review"))
-
 
 def carry_reviews_job(spark: SparkSession, root: str) -> DataFrame:
     return carry_reviews(

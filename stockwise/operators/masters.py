@@ -324,12 +324,6 @@ def active_vendor_extract_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def upsert_items_job(spark: SparkSession, root: str) -> DataFrame:
-    return upsert_items(read_table(spark, root, "item_master"))
-
-
-def upsert_vendors_job(spark: SparkSession, root: str) -> DataFrame:
-    return upsert_vendors(read_table(spark, root, "vendor_master"))
 
 
 def item_vendor_catalog_job(spark: SparkSession, root: str) -> DataFrame:

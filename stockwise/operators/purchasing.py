@@ -325,9 +325,6 @@ def load_lead_times_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
     )
 
 
-def observed_lead_time_load_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return _olt_load(spark, root, as_of).drop("line_promised_date")
-
 
 def supplier_scorecard_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return supplier_scorecard(_olt_load(spark, root, as_of), read_table(spark, root, "receipt_line"))

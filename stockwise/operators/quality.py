@@ -181,17 +181,8 @@ def reject_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return reject_audit(read_table(spark, root, "item_ledger"))
 
 
-def quarantine_ledger_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_ledger_rows(read_table(spark, root, "item_ledger"))
 
 
-def load_ledger_batches_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_ledger_batches(read_table(spark, root, "item_ledger"))
-
-
-def load_purchase_values_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_purchase_values(read_table(spark, root, "value_entry"))
-
 
 def load_document_lines_job(spark: SparkSession, root: str) -> DataFrame:
     return load_document_lines(

@@ -13,7 +13,7 @@ QUERIES = {
     "extracts": ["ledger_window_extract", "value_window_extract", "company_tagged_union", "sales_line_amounts"],
     "purchasing": [
         "po_line_status", "purchase_exceptions_by_vendor", "vendor_returns", "latest_po_archive",
-        "observed_lead_times", "backfill_receipt_location", "load_lead_times", "observed_lead_time_load",
+        "observed_lead_times", "backfill_receipt_location", "load_lead_times",
         "supplier_scorecard",
     ],
     "spend": [
@@ -22,19 +22,19 @@ QUERIES = {
     ],
     "masters": [
         "cleanse_item_extract", "cleanse_vendor_extract", "latest_snapshot_rows", "active_item_extract",
-        "active_vendor_extract", "upsert_items", "upsert_vendors", "item_vendor_catalog", "pack_sizes",
+        "active_vendor_extract", "item_vendor_catalog", "pack_sizes",
         "apply_exclusions", "apply_on_hand", "discover_locations",
     ],
     "backlog": [
         "open_order_lines", "open_supply_keys", "backlog_status", "order_summary", "supply_shortage",
-        "merge_review_state", "carry_reviews", "review_change_audit",
+        "carry_reviews", "review_change_audit",
     ],
     "planning": [
         "daily_usage", "demand_spikes", "spike_drilldown", "abc_classes", "xyz_classes", "safety_stock",
         "replenishment_plan", "aging_overstock", "dead_stock_value",
     ],
     "quality": [
-        "reject_audit", "quarantine_ledger_rows", "load_ledger_batches", "load_purchase_values",
+        "reject_audit",
         "load_document_lines", "table_profile", "ledger_value_link_check",
     ],
 }
@@ -48,6 +48,10 @@ WRITE_QUERIES = {
     "plans.backlog_refresh": ["backlog_refresh", "replace_source_rows"],
     "sources.landing": ["dated_extract_export", "erp_extract_landing"],
     "sources.incremental": ["incremental_ledger_extract"],
+    "plans.loads": [
+        "upsert_items", "upsert_vendors", "merge_review_state", "observed_lead_time_load", "quarantine_ledger_rows",
+        "load_ledger_batches", "load_purchase_values",
+    ],
     "streaming.streams": [
         "ledger_stream_on_hand", "ledger_stream_monthly_demand", "review_stream_state", "sales_feed_stream_backlog",
     ],
