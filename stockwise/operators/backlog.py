@@ -55,11 +55,12 @@ def open_amount(amount: Column, outstanding: Column, quantity: Column) -> Column
     return F.bround(share, 2).cast(LINE_AMOUNT)
 
 
-def latest_lines(sales: DataFrame) -> DataFrame:
+def latest_lines(sales: DataFrame, values: list[str] | None = None) -> DataFrame:
     """Trimmed keys, one row per (source, document, line): the latest
-    extract of an order line wins."""
+    extract of an order line wins.  Only ``values`` (default: every
+    column) travel through the shuffle with the winner."""
     rows = sales.withColumn("document_no", F.trim("document_no"))
-    payload = [c for c in rows.columns if c not in LINE_KEY and c != "extracted_at"]
+    payload = [c for c in (values or rows.columns) if c not in LINE_KEY and c != "extracted_at"]
     latest = F.max(F.struct("extracted_at", *payload)).alias("w")
     return rows.groupBy(*LINE_KEY).agg(latest).select(*LINE_KEY, "w.*")
 
@@ -77,12 +78,12 @@ def order_headers(sales: DataFrame) -> DataFrame:
 def open_order_lines(sales: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Open order lines (type Order, outstanding > 0), latest extract per
     line, with header fields and the open amount."""
+    extra = [c for c in (keep or []) if c not in ("salesperson", "order_date")]
+    needed = ["item_no", "location_code", "outstanding_quantity", "qty_on_hand", "line_amount", "quantity", *extra]
     lines = latest_lines(
-        sales.filter((F.col("document_type") == "Order") & (F.col("outstanding_quantity") > 0))
+        sales.filter((F.col("document_type") == "Order") & (F.col("outstanding_quantity") > 0)), needed
     )
-    lines = lines.drop("salesperson", "order_date")
     j = lines.join(order_headers(sales), ["source_system", "document_no"], "left")
-    extra = [c for c in (keep or []) if c not in ("salesperson", "order_date")]
     return j.select(
         "source_system",
         "document_no",
