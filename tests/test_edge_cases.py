@@ -104,3 +104,25 @@ def test_assembly_wins_over_po(spark):
     )
     supply = spark.createDataFrame([("I", "00", True, True, False)], "item_no string, location_code string, on_po boolean, on_assembly boolean, on_production boolean")
     assert backlog.backlog_status(lines, supply).collect()[0]["status"] == backlog.STATUS_ASSEMBLY
+
+
+def test_lead_time_bounds_and_missing_promise(spark):
+    order = dt.date(2026, 1, 1)
+    receipts = spark.createDataFrame(
+        [("receipt", f"RCT{d}", 10000, "P1" if d != 30 else "P2", "V1", order + dt.timedelta(days=d), 2, f"I{d}", "00", D(1), D(2), None, None)
+         for d in (0, 1, 365, 366, 30)],
+        "doc_kind string, document_no string, line_no int, order_no string, vendor_no string, posting_date date, type int,"
+        " item_no string, location_code string, quantity decimal(18,4), direct_unit_cost decimal(18,4),"
+        " return_order_no string, return_reason string",
+    )
+    archive = spark.createDataFrame(
+        [("P1", 1, 1, order, order + dt.timedelta(days=10), None, 10000, "I1", None, dt.datetime(2026, 1, 1)),
+         ("P2", 1, 1, order, order - dt.timedelta(days=3), order - dt.timedelta(days=1), 10000, "I30", None, dt.datetime(2026, 1, 1))],
+        "po_no string, document_type int, occurrence int, order_date date, expected_date date, requested_date date,"
+        " line_no int, item_no string, line_expected_date date, archived_at timestamp",
+    )
+    got = {r["receipt_no"]: r for r in purchasing.observed_lead_times(receipts, archive, "2027-06-30").collect()}
+    assert set(got) == {"RCT1", "RCT365", "RCT30"}
+    assert got["RCT1"]["on_time"] is True and got["RCT1"]["days_variance"] == -9
+    late = got["RCT30"]
+    assert late["promised_receipt_date"] is None and late["on_time"] is None and late["days_variance"] is None
