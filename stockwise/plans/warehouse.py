@@ -14,10 +14,12 @@ A rerun writes a new version and switches to it, never appending.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockwise import DEFAULT_AS_OF
 from stockwise.functions import decode_entry_type
@@ -57,22 +59,41 @@ def publish_tables(
     as_of: str = DEFAULT_AS_OF,
     legacy_copies: Sequence[str] = (),
     extra: Mapping[str, object] | None = None,
+    partition_by: Mapping[str, Sequence[str]] | None = None,
+    sorting: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Write ``tables`` as one new version under ``target`` and switch to
     it.  Masters named in ``legacy_copies`` are also published as
-    ``legacy_<name>`` with identical rows.  Returns the manifest."""
+    ``legacy_<name>`` with identical rows; tables named in
+    ``partition_by`` are written in folders per value of those columns,
+    so readers filtering on them skip the rest, and rows are sorted by
+    ``sorting`` within each file, so Parquet row-group statistics let
+    range filters skip row groups.  Each table's schema is
+    kept in the manifest and used to read it back, so partition values
+    are never re-typed by inference.  Returns the manifest."""
     versions = VersionedTable(spark, target)
     vdir = versions.new_version_dir()
     counts: dict[str, int] = {}
+    schemas: dict[str, str] = {}
+    layout = dict(partition_by or {})
     for name, df in tables.items():
-        df.write.parquet(f"{vdir}/{name}")
-        counts[name] = spark.read.parquet(f"{vdir}/{name}").count()
+        cols = layout.get(name, [])
+        order = [*cols, *(sorting or {}).get(name, [])]
+        writer = (df.sortWithinPartitions(*order) if order else df).write
+        writer = writer.partitionBy(*cols) if cols else writer
+        writer.parquet(f"{vdir}/{name}")
+        schemas[name] = df.schema.json()
+        counts[name] = _read(spark, f"{vdir}/{name}", schemas[name]).count()
     for name in legacy_copies:
         if name in tables:
-            spark.read.parquet(f"{vdir}/{name}").write.parquet(f"{vdir}/legacy_{name}")
+            _read(spark, f"{vdir}/{name}", schemas[name]).write.parquet(f"{vdir}/legacy_{name}")
             counts[f"legacy_{name}"] = counts[name]
+            schemas[f"legacy_{name}"] = schemas[name]
     built_at = dt.datetime.now(dt.timezone.utc).isoformat()
-    versions.commit({"dir": vdir, "tables": counts, "as_of": as_of, "built_at": built_at, **(extra or {})})
+    versions.commit(
+        {"dir": vdir, "tables": counts, "schemas": schemas, "partitions": layout, "as_of": as_of,
+         "built_at": built_at, **(extra or {})}
+    )
     day = dt.date.fromisoformat(as_of)
     return spark.createDataFrame([(n, c, day) for n, c in counts.items()], MANIFEST_SCHEMA)
 
@@ -82,7 +103,21 @@ def current_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     entry = VersionedTable(spark, target).current()
     if entry is None:
         raise FileNotFoundError(f"no published version under {target}")
-    return {name: spark.read.parquet(f"{entry['dir']}/{name}") for name in entry["tables"]}
+    schemas = entry.get("schemas", {})
+    return {name: _read(spark, f"{entry['dir']}/{name}", schemas.get(name)) for name in entry["tables"]}
+
+
+def _read(spark: SparkSession, path: str, schema_json: str | None) -> DataFrame:
+    if schema_json is None:
+        return spark.read.parquet(path)
+    schema = StructType.fromJson(json.loads(schema_json))
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+# Ledger-like tables: a folder per company, rows sorted by posting date
+# inside each file so date-range filters skip row groups.
+LEDGER_LAYOUT = {"ledger": ["company"], "purchase_values": ["company"]}
+LEDGER_SORT = {"ledger": ["posting_date", "entry_no"], "purchase_values": ["posting_date", "entry_no"]}
 
 
 def _counts(manifest: DataFrame, rejected: Mapping[str, int], names: Sequence[str]) -> DataFrame:
@@ -135,7 +170,10 @@ def build_live(
         "ledger": rej_led,
         "purchase_values": rej_val,
     }
-    manifest = publish_tables(spark, tables, target, as_of, extra={"kind": "live", "rejected": rejected})
+    manifest = publish_tables(
+        spark, tables, target, as_of, extra={"kind": "live", "rejected": rejected},
+        partition_by=LEDGER_LAYOUT, sorting=LEDGER_SORT,
+    )
     return _counts(manifest, rejected, ["items", "vendors", "locations", "ledger", "purchase_values"])
 
 
@@ -162,7 +200,10 @@ def build_history(
         "ledger": led.agg(F.count_if(missing)).first()[0],
         "purchase_values": val.agg(F.count_if(purchase & missing)).first()[0],
     }
-    manifest = publish_tables(spark, tables, target, as_of, extra={"kind": "history", "rejected": rejected})
+    manifest = publish_tables(
+        spark, tables, target, as_of, extra={"kind": "history", "rejected": rejected},
+        partition_by=LEDGER_LAYOUT, sorting=LEDGER_SORT,
+    )
     return _counts(manifest, rejected, ["ledger", "purchase_values"])
 
 
@@ -188,7 +229,10 @@ def merge_live_history(spark: SparkSession, live_target: str, history_target: st
         merged = _live_wins(live.get(name), hist.get(name), key)
         if merged is not None:
             tables[name] = merged
-    publish_tables(spark, tables, target, as_of, extra={"kind": "merge", "live": live_target, "history": history_target})
+    publish_tables(
+        spark, tables, target, as_of, extra={"kind": "merge", "live": live_target, "history": history_target},
+        partition_by=LEDGER_LAYOUT, sorting=LEDGER_SORT,
+    )
     return current_tables(spark, target)["ledger"].select(
         "company", "entry_no", "posting_date", "entry_type", "item_no", "location_code", "quantity"
     )
