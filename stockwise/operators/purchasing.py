@@ -345,7 +345,7 @@ WITH j AS (
 SELECT po_no, line_no, vendor_no, item_no, order_date, promised_date, outstanding_qty,
        CAST(coalesce(CASE WHEN direct_unit_cost <> 0 THEN direct_unit_cost END, unit_cost_lcy, 0) AS DECIMAL(18,4)) AS unit_cost,
        (outstanding_qty > 0 AND coalesce(promised_date <= DATE '{DEFAULT_AS_OF}', false)) AS is_late,
-       CASE WHEN promised_date <= DATE '{DEFAULT_AS_OF}' THEN datediff('day', promised_date, DATE '{DEFAULT_AS_OF}') ELSE 0 END AS days_late,
+       CAST(CASE WHEN promised_date <= DATE '{DEFAULT_AS_OF}' THEN datediff('day', promised_date, DATE '{DEFAULT_AS_OF}') ELSE 0 END AS INTEGER) AS days_late,
        (vendor_order_no IS NULL OR vendor_order_no = '') AS unconfirmed,
        CAST(qty_received - qty_invoiced AS DECIMAL(18,4)) AS qty_rni,
        CAST(CAST(qty_received - qty_invoiced AS DECIMAL(18,4)) * direct_unit_cost AS DECIMAL(38,8)) AS rni_value
@@ -358,7 +358,7 @@ SELECT vendor_no,
        count(*) FILTER (WHERE outstanding_qty > 0) AS open_lines,
        count(*) FILTER (WHERE is_late) AS late_lines,
        count(*) FILTER (WHERE unconfirmed AND outstanding_qty > 0) AS unconfirmed_lines,
-       coalesce(max(days_late) FILTER (WHERE is_late), 0) AS max_days_late,
+       CAST(coalesce(max(days_late) FILTER (WHERE is_late), 0) AS INTEGER) AS max_days_late,
        CAST(sum(rni_value) AS DECIMAL(38,8)) AS rni_value
 FROM s GROUP BY vendor_no
 """

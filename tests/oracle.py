@@ -12,12 +12,40 @@ import duckdb
 import pandas as pd
 
 
-def duck(root: str, sql: str) -> pd.DataFrame:
+# Spark simple type names and the DuckDB types they correspond to.
+DUCK_TYPES = {
+    "string": "VARCHAR",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE",
+    "date": "DATE",
+    "boolean": "BOOLEAN",
+    "timestamp_ntz": "TIMESTAMP",
+}
+
+
+def _connect(root: str):
     con = duckdb.connect()
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duck(root: str, sql: str) -> pd.DataFrame:
+    return _connect(root).execute(sql).df()
+
+
+def duck_types(root: str, sql: str) -> list[str]:
+    return [row[1].replace(" ", "") for row in _connect(root).execute(f"DESCRIBE {sql}").fetchall()]
+
+
+def spark_types(df) -> list[str]:
+    out = []
+    for f in df.schema.fields:
+        t = f.dataType.simpleString()
+        out.append(DUCK_TYPES.get(t, t.upper().replace(" ", "")))
+    return out
 
 
 def _norm(v):
@@ -52,6 +80,7 @@ def rows(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def assert_matches(spark_df, root: str, sql: str, rel: float = 1e-9) -> int:
+    assert spark_types(spark_df) == duck_types(root, sql), (spark_types(spark_df), duck_types(root, sql))
     got = spark_df.toPandas()
     want = duck(root, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
