@@ -283,7 +283,8 @@ def lead_time_quantiles(olt: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def _olt_load(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+def load_observed_lead_times(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The loadable observed lead-time rows from the tables under ``root``."""
     return observed_lead_time_load(
         read_table(spark, root, "receipt_line"),
         read_table(spark, root, "po_archive"),
@@ -327,11 +328,11 @@ def load_lead_times_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
 
 
 def supplier_scorecard_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return supplier_scorecard(_olt_load(spark, root, as_of), read_table(spark, root, "receipt_line"))
+    return supplier_scorecard(load_observed_lead_times(spark, root, as_of), read_table(spark, root, "receipt_line"))
 
 
 def approx_lead_time_quantiles_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return lead_time_quantiles(_olt_load(spark, root, as_of))
+    return lead_time_quantiles(load_observed_lead_times(spark, root, as_of))
 
 
 _PROMISE = promise_date_sql("h.order_date", "h.expected_date", "h.requested_date")

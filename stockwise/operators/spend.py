@@ -19,7 +19,7 @@ from pyspark.sql.types import DecimalType
 
 from stockwise import DEFAULT_AS_OF
 from stockwise.functions import decode_entry_type, decode_entry_type_sql
-from stockwise.operators.purchasing import OBSERVED_LEAD_TIME_LOAD_SQL, _olt_load
+from stockwise.operators.purchasing import OBSERVED_LEAD_TIME_LOAD_SQL, load_observed_lead_times
 from stockwise.sources import read_table
 
 EXT = DecimalType(38, 8)
@@ -215,7 +215,7 @@ def spend_reconciliation(
 
 
 def _rows_job(spark: SparkSession, root: str, as_of: str, period: str) -> DataFrame:
-    return receipt_rows(_olt_load(spark, root, as_of), period, as_of)
+    return receipt_rows(load_observed_lead_times(spark, root, as_of), period, as_of)
 
 
 def receipt_duplication_factor_job(spark, root, as_of: str = DEFAULT_AS_OF, period: str = "ytd") -> DataFrame:
@@ -244,7 +244,7 @@ def entry_type_profile_job(spark, root) -> DataFrame:
 
 def spend_reconciliation_job(spark, root, as_of: str = DEFAULT_AS_OF, period: str = "ytd", vendors=None, k: int = 20):
     return spend_reconciliation(
-        _olt_load(spark, root, as_of), read_table(spark, root, "value_entry"), period, as_of, vendors, k
+        load_observed_lead_times(spark, root, as_of), read_table(spark, root, "value_entry"), period, as_of, vendors, k
     )
 
 

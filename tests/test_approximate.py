@@ -33,7 +33,7 @@ def test_customer_reach_sketch_path(spark):
 
 
 def test_lead_time_quantiles_rank_error(spark, sf001):
-    olt = purchasing._olt_load(spark, sf001, "2026-06-30")
+    olt = purchasing.load_observed_lead_times(spark, sf001, "2026-06-30")
     got = {r["vendor_no"]: r for r in purchasing.lead_time_quantiles(olt).collect()}
     for vendor, vals in olt.groupBy("vendor_no").agg(F.sort_array(F.collect_list("actual_lt_days")).alias("v")).collect():
         n = len(vals)
