@@ -74,6 +74,7 @@ def usage_rows(ledger: DataFrame, start: Column, end: Column) -> DataFrame:
         "source_no",
         "quantity",
         decoded.alias("entry_type"),
+        (-F.col("quantity")).alias("usage_qty"),
         (-F.col("quantity")).cast("double").alias("usage"),
     )
 
@@ -83,11 +84,26 @@ def lookback_usage(ledger: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return usage_rows(ledger, F.date_sub(asof, LOOKBACK_DAYS), asof)
 
 
+def exact_mean_and_deviation(qty: str, n: str = "_n", s1: str = "_s1", s2: str = "_s2"):
+    """Aggregates and expressions for the mean and sample deviation of a
+    decimal column, from its exact count, sum and sum of squares.  The
+    sums are decimal, so the result does not depend on the order Spark
+    adds rows in, i.e. on partitioning."""
+    aggs = [
+        F.count(F.col(qty)).alias(n),
+        F.sum(qty).alias(s1),
+        F.sum(F.col(qty) * F.col(qty)).alias(s2),
+    ]
+    mean = F.col(s1).cast("double") / F.col(n)
+    var = (F.col(s2) * F.col(n) - F.col(s1) * F.col(s1)).cast("double") / (F.col(n) * (F.col(n) - 1))
+    std = F.when(F.col(n) > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
+    return aggs, mean, std
+
+
 def usage_with_stats(usage: DataFrame) -> DataFrame:
     """Usage rows with their pair's mean, sample deviation and outlier flag."""
-    stats = usage.groupBy(*PAIR).agg(
-        F.avg("usage").alias("item_mean"), F.stddev_samp("usage").alias("item_std_dev")
-    )
+    aggs, mean, std = exact_mean_and_deviation("usage_qty")
+    stats = usage.groupBy(*PAIR).agg(*aggs).select(*PAIR, mean.alias("item_mean"), std.alias("item_std_dev"))
     j = _pair_join(usage, stats)
     sigma = F.col("item_std_dev")
     outlier = (sigma > 0) & (F.abs(F.col("usage") - F.col("item_mean")) > OUTLIER_SIGMAS * sigma)
@@ -98,16 +114,20 @@ def daily_usage(ledger: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Average daily usage per (item, location) over the lookback, with
     two-sigma outliers excluded and a sales / manufacturing split."""
     rows = usage_with_stats(lookback_usage(ledger, as_of))
-    kept = F.when(~F.col("outlier"), F.col("usage"))
+    kept = F.when(~F.col("outlier"), F.col("usage_qty"))
     sale = F.col("entry_type") == "Sale"
+
+    def total(c):
+        return F.coalesce(F.sum(c).cast("double"), F.lit(0.0))
+
     return rows.groupBy(*PAIR).agg(
-        (F.coalesce(F.sum(kept), F.lit(0.0)) / ADU_DIVISOR).alias("adu"),
+        (total(kept) / ADU_DIVISOR).alias("adu"),
         F.first("item_std_dev").alias("std_dev"),
-        (F.coalesce(F.sum(F.when(sale, kept)), F.lit(0.0)) / ADU_DIVISOR).alias("adu_sales"),
-        (F.coalesce(F.sum(F.when(~sale, kept)), F.lit(0.0)) / ADU_DIVISOR).alias("adu_mfg"),
+        (total(F.when(sale, kept)) / ADU_DIVISOR).alias("adu_sales"),
+        (total(F.when(~sale, kept)) / ADU_DIVISOR).alias("adu_mfg"),
         F.count(F.lit(1)).alias("tx_count"),
         F.count_if(F.col("outlier")).alias("outliers_excluded"),
-        F.coalesce(F.sum(kept), F.lit(0.0)).alias("total_qty_used"),
+        total(kept).alias("total_qty_used"),
         F.max("posting_date").alias("date_last"),
     )
 
@@ -271,12 +291,13 @@ def service_level_safety_stock(
     daily = (
         lookback_usage(ledger, as_of)
         .groupBy(*PAIR, "posting_date")
-        .agg(F.sum("usage").alias("u"))
+        .agg(F.sum("usage_qty").alias("u"))
         .groupBy(*PAIR)
         .agg(F.sum("u").alias("s1"), F.sum(F.col("u") * F.col("u")).alias("s2"))
     )
     n = LOOKBACK_DAYS
-    sigma = F.sqrt(F.greatest((F.col("s2") * n - F.col("s1") * F.col("s1")) / (n * (n - 1)), F.lit(0.0)))
+    var = (F.col("s2") * n - F.col("s1") * F.col("s1")).cast("double") / (n * (n - 1))
+    sigma = F.sqrt(F.greatest(var, F.lit(0.0)))
     lead = items.select(
         F.col("item_no").alias("_li"),
         F.regexp_extract(F.trim(F.col("lead_time_calc")), r"^([0-9]+)D$", 1).try_cast("int").alias("_lt"),
