@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockwise.sources.storage import VersionedTable
+
 BATCH = "batch_id"
 
 
@@ -45,12 +47,47 @@ def run_available(stream: DataFrame, sink_path: str, checkpoint: str, mode: str
     return query
 
 
-def latest_changes(spark: SparkSession, sink_path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest emitted row of each key: the current table.  A plain
-    ``max`` over (batch id, values) per key, aggregated map-side."""
+def read_changes(spark: SparkSession, sink_path: str, snapshots: str | None = None) -> DataFrame:
+    """Change-log rows still to be reduced: the latest compacted snapshot
+    (if any) plus the batches written after it.  The batch filter prunes
+    whole ``batch_id`` folders, so old batches are never re-read."""
     log = spark.read.parquet(sink_path)
+    entry = VersionedTable(spark, snapshots).current() if snapshots else None
+    if entry is None:
+        return log
+    base = spark.read.parquet(entry["dir"])
+    return log.filter(F.col(BATCH) > entry["through"]).unionByName(base.select(*log.columns))
+
+
+def newest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The newest emitted row of each key, with its batch id.  A plain
+    ``max`` over (batch id, values) per key, aggregated map-side."""
     newest = F.max(F.struct(F.col(BATCH), *[F.col(v) for v in values])).alias("_n")
-    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_n.{v}").alias(v) for v in values])
+    return rows.groupBy(*keys).agg(newest).select(
+        *keys, *[F.col(f"_n.{v}").alias(v) for v in values], F.col(f"_n.{BATCH}").alias(BATCH)
+    )
+
+
+def latest_changes(
+    spark: SparkSession, sink_path: str, keys: Sequence[str], values: Sequence[str], snapshots: str | None = None
+) -> DataFrame:
+    """The current table of a running aggregate: newest row per key."""
+    return newest_per_key(read_changes(spark, sink_path, snapshots), keys, values).drop(BATCH)
+
+
+def compact_changes(
+    spark: SparkSession, sink_path: str, snapshots: str, reduce: Callable[[DataFrame], DataFrame]
+) -> int:
+    """Write the reduced change log (one row per key, log-shaped, with a
+    batch id) as a new snapshot covering every batch written so far, so
+    later reads start from it.  Returns the last batch covered."""
+    rows = read_changes(spark, sink_path, snapshots)
+    through = rows.agg(F.max(BATCH)).first()[0]
+    versions = VersionedTable(spark, snapshots)
+    folder = versions.new_version_dir()
+    reduce(rows.filter(F.col(BATCH) <= through)).write.parquet(folder)
+    versions.commit({"dir": folder, "through": int(through)})
+    return int(through)
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:

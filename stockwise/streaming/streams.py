@@ -23,7 +23,14 @@ from stockwise.operators.backlog import (
 )
 from stockwise.session import run_dir
 from stockwise.sources import read_table
-from stockwise.streaming.changelog import latest_changes, run_available, table_stream
+from stockwise.streaming.changelog import (
+    BATCH,
+    compact_changes,
+    newest_per_key,
+    read_changes,
+    run_available,
+    table_stream,
+)
 
 QTY = DecimalType(38, 4)
 # Postings may arrive up to 400 days after their month; a month is kept
@@ -37,8 +44,12 @@ def on_hand_updates(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("item_no", "location_code").agg(F.sum("quantity").cast(QTY).alias("qty_on_hand"))
 
 
-def on_hand_current(spark: SparkSession, log: str) -> DataFrame:
-    cur = latest_changes(spark, log, ["item_no", "location_code"], ["qty_on_hand"])
+def on_hand_reduce(rows: DataFrame) -> DataFrame:
+    return newest_per_key(rows, ["item_no", "location_code"], ["qty_on_hand"])
+
+
+def on_hand_current(spark: SparkSession, log: str, snapshots: str | None = None) -> DataFrame:
+    cur = on_hand_reduce(read_changes(spark, log, snapshots)).drop(BATCH)
     return cur.filter(F.col("qty_on_hand") != 0)
 
 
@@ -68,10 +79,16 @@ def monthly_demand_updates(ledger: DataFrame) -> DataFrame:
     )
 
 
-def monthly_demand_current(spark: SparkSession, log: str) -> DataFrame:
-    cur = latest_changes(
-        spark, log, ["item_no", "location_code", "month_start", "entry_type"], ["qty_signed", "qty_abs", "txn_count"]
-    )
+MONTH_KEYS = ["item_no", "location_code", "month_start", "entry_type"]
+MONTH_VALUES = ["qty_signed", "qty_abs", "txn_count"]
+
+
+def monthly_demand_reduce(rows: DataFrame) -> DataFrame:
+    return newest_per_key(rows, MONTH_KEYS, MONTH_VALUES)
+
+
+def monthly_demand_current(spark: SparkSession, log: str, snapshots: str | None = None) -> DataFrame:
+    cur = monthly_demand_reduce(read_changes(spark, log, snapshots))
     return cur.select(
         "item_no",
         "location_code",
@@ -103,16 +120,24 @@ def review_state_updates(reviews: DataFrame) -> DataFrame:
     )
 
 
-def review_state_current(spark: SparkSession, log: str) -> DataFrame:
-    cur = spark.read.parquet(log).groupBy("document_no").agg(F.max(F.struct(*REVIEW_VALUES)).alias("w"))
+def review_state_reduce(rows: DataFrame) -> DataFrame:
+    """Winning change per document over all emitted rows (``max`` is the
+    state's own merge, so snapshots and replays change nothing)."""
+    return rows.groupBy("document_no").agg(F.max(F.struct(*REVIEW_VALUES)).alias("w"), F.max(BATCH).alias(BATCH)).select(
+        "document_no", *[F.col(f"w.{c}").alias(c) for c in REVIEW_VALUES], BATCH
+    )
+
+
+def review_state_current(spark: SparkSession, log: str, snapshots: str | None = None) -> DataFrame:
+    cur = review_state_reduce(read_changes(spark, log, snapshots))
     return cur.select(
         "document_no",
-        F.col("w.ship_this_month").alias("ship_this_month"),
-        F.col("w.reviewed_ship_date").alias("reviewed_ship_date"),
-        F.col("w.owner_initials").alias("owner_initials"),
-        F.col("w.carryover_notes").alias("carryover_notes"),
-        F.col("w.changed_at").alias("updated_at"),
-        F.col("w.reviewed_by").alias("updated_by"),
+        "ship_this_month",
+        "reviewed_ship_date",
+        "owner_initials",
+        "carryover_notes",
+        F.col("changed_at").alias("updated_at"),
+        F.col("reviewed_by").alias("updated_by"),
     )
 
 
@@ -137,11 +162,16 @@ def latest_line_updates(sales: DataFrame) -> DataFrame:
     )
 
 
-def backlog_current(spark: SparkSession, log: str, supply: DataFrame) -> DataFrame:
+def latest_line_reduce(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*LINE_KEY).agg(F.max(F.struct(*LINE_VALUES)).alias("w"), F.max(BATCH).alias(BATCH)).select(
+        *LINE_KEY, *[F.col(f"w.{c}").alias(c) for c in LINE_VALUES], BATCH
+    )
+
+
+def backlog_current(spark: SparkSession, log: str, supply: DataFrame, snapshots: str | None = None) -> DataFrame:
     """Backlog status of the lines whose latest extract is open; a line
     closed by a later extract disappears."""
-    latest = spark.read.parquet(log).groupBy(*LINE_KEY).agg(F.max(F.struct(*LINE_VALUES)).alias("w"))
-    lines = latest.select(*LINE_KEY, *[F.col(f"w.{c}").alias(c) for c in LINE_VALUES]).filter(
+    lines = latest_line_reduce(read_changes(spark, log, snapshots)).filter(
         (F.col("document_type") == "Order") & (F.col("outstanding_quantity") > 0)
     )
     open_lines = lines.select(
@@ -155,28 +185,34 @@ def backlog_current(spark: SparkSession, log: str, supply: DataFrame) -> DataFra
     return backlog_status(open_lines, supply).select(*STATUS_COLUMNS)
 
 
-def _run(spark: SparkSession, root: str, table: str, job: str, updates) -> str:
+def _run(spark: SparkSession, root: str, table: str, job: str, updates, reduce) -> tuple[str, str]:
+    """Run a stream over a table until caught up, then compact its log."""
     base = run_dir(spark, job)
-    run_available(updates(table_stream(spark, root, table)), f"{base}/log", f"{base}/checkpoint")
-    return f"{base}/log"
+    log, snapshots = f"{base}/log", f"{base}/snapshots"
+    run_available(updates(table_stream(spark, root, table)), log, f"{base}/checkpoint")
+    compact_changes(spark, log, snapshots, reduce)
+    return log, snapshots
 
 
 def ledger_stream_on_hand_job(spark: SparkSession, root: str) -> DataFrame:
-    return on_hand_current(spark, _run(spark, root, "item_ledger", "stream_on_hand", on_hand_updates))
+    log, snaps = _run(spark, root, "item_ledger", "stream_on_hand", on_hand_updates, on_hand_reduce)
+    return on_hand_current(spark, log, snaps)
 
 
 def ledger_stream_monthly_demand_job(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_demand_current(spark, _run(spark, root, "item_ledger", "stream_monthly", monthly_demand_updates))
+    log, snaps = _run(spark, root, "item_ledger", "stream_monthly", monthly_demand_updates, monthly_demand_reduce)
+    return monthly_demand_current(spark, log, snaps)
 
 
 def review_stream_state_job(spark: SparkSession, root: str) -> DataFrame:
-    return review_state_current(spark, _run(spark, root, "order_review", "stream_review", review_state_updates))
+    log, snaps = _run(spark, root, "order_review", "stream_review", review_state_updates, review_state_reduce)
+    return review_state_current(spark, log, snaps)
 
 
 def sales_feed_stream_backlog_job(spark: SparkSession, root: str) -> DataFrame:
-    log = _run(spark, root, "sales_line", "stream_backlog", latest_line_updates)
+    log, snaps = _run(spark, root, "sales_line", "stream_backlog", latest_line_updates, latest_line_reduce)
     supply = open_supply_keys(read_table(spark, root, "purchase_line"), read_table(spark, root, "supply_order"))
-    return backlog_current(spark, log, supply).drop("item_no", "location_code")
+    return backlog_current(spark, log, supply, snaps).drop("item_no", "location_code")
 
 
 def _reference_sql():

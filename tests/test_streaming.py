@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from stockwise.operators.inventory import monthly_demand, quantity_on_hand
 from stockwise.sources import read_table
-from stockwise.streaming.changelog import ChangeLogSink, folder_stream, run_available
+from stockwise.streaming.changelog import ChangeLogSink, compact_changes, folder_stream, run_available
 from stockwise.streaming.streams import (
     monthly_demand_current,
+    monthly_demand_reduce,
     monthly_demand_updates,
     on_hand_current,
+    on_hand_reduce,
     on_hand_updates,
 )
 
@@ -40,12 +42,20 @@ def test_on_hand_and_monthly_survive_restarts(spark, sf001, tmp_path):
     land(2)
     run_available(on_hand_updates(folder_stream(spark, str(inbox), schema, 1)), log_oh, ck_oh)
     run_available(monthly_demand_updates(folder_stream(spark, str(inbox), schema, 1)), log_md, ck_md)
+    snap_oh, snap_md = str(tmp_path / "snap_oh"), str(tmp_path / "snap_md")
+    compact_changes(spark, log_oh, snap_oh, on_hand_reduce)
+    compact_changes(spark, log_md, snap_md, monthly_demand_reduce)
     land(3)
     for _ in range(2):
         run_available(on_hand_updates(folder_stream(spark, str(inbox), schema, 1)), log_oh, ck_oh)
         run_available(monthly_demand_updates(folder_stream(spark, str(inbox), schema, 1)), log_md, ck_md)
     assert _rows(on_hand_current(spark, log_oh)) == _rows(quantity_on_hand(ledger))
     assert _rows(monthly_demand_current(spark, log_md)) == _rows(monthly_demand(ledger))
+    # Reads from the snapshot plus newer batches agree with the whole log.
+    assert _rows(on_hand_current(spark, log_oh, snap_oh)) == _rows(quantity_on_hand(ledger))
+    assert _rows(monthly_demand_current(spark, log_md, snap_md)) == _rows(monthly_demand(ledger))
+    compact_changes(spark, log_oh, snap_oh, on_hand_reduce)
+    assert _rows(on_hand_current(spark, log_oh, snap_oh)) == _rows(quantity_on_hand(ledger))
 
 
 def test_replayed_batch_leaves_one_copy(spark, tmp_path):
