@@ -43,9 +43,9 @@ def export_dated(
     spark = df.sparkSession
     stamp = dt.date.fromisoformat(as_of).strftime("%Y%m%d")
     company = F.col(company_col) if company_col and company_col in df.columns else F.lit(DEFAULT_COMPANY)
-    # Kept for the write and the per-company counts, so the extract is
-    # computed once; a lost block is recomputed from its lineage.
-    tagged = df.withColumn(PART, company).persist()
+    # The per-company count recomputes the extract, but Catalyst prunes it
+    # to the company column, which is cheaper than caching every column.
+    tagged = df.withColumn(PART, company)
     staging = f"{out_dir}/{entity}_{stamp}_{uuid.uuid4().hex}.partial"
     (
         tagged.write.partitionBy(PART)
@@ -56,7 +56,6 @@ def export_dated(
         .csv(staging)
     )
     counts = {r[PART]: r["rows"] for r in tagged.groupBy(PART).agg(F.count(F.lit(1)).alias("rows")).collect()}
-    tagged.unpersist()
     written = {n.split("=", 1)[1]: n for n in list_names(spark, staging) if n.startswith(f"{PART}=")}
     out = []
     for comp in sorted(counts):
