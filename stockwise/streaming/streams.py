@@ -3,8 +3,10 @@
 Each ``*_updates`` function turns a streaming DataFrame into a streaming
 aggregate; ``*_current`` reads the compacted change log back as the
 current table.  The ``*_job`` functions run a stream over a table's
-files until everything available is processed, then return the current
-table; run again with the same checkpoint, they pick up only new files.
+files until everything available is processed, compact the change log,
+and return the current table.  Given the same ``state_dir`` again, a job
+resumes from its checkpoint and processes only files that arrived since;
+without one it starts in a fresh folder.
 """
 
 from __future__ import annotations
@@ -185,32 +187,32 @@ def backlog_current(spark: SparkSession, log: str, supply: DataFrame, snapshots:
     return backlog_status(open_lines, supply).select(*STATUS_COLUMNS)
 
 
-def _run(spark: SparkSession, root: str, table: str, job: str, updates, reduce) -> tuple[str, str]:
+def _run(spark: SparkSession, root: str, table: str, job: str, updates, reduce, state_dir: str | None = None) -> tuple[str, str]:
     """Run a stream over a table until caught up, then compact its log."""
-    base = run_dir(spark, job)
+    base = state_dir or run_dir(spark, job)
     log, snapshots = f"{base}/log", f"{base}/snapshots"
     run_available(updates(table_stream(spark, root, table)), log, f"{base}/checkpoint")
     compact_changes(spark, log, snapshots, reduce)
     return log, snapshots
 
 
-def ledger_stream_on_hand_job(spark: SparkSession, root: str) -> DataFrame:
-    log, snaps = _run(spark, root, "item_ledger", "stream_on_hand", on_hand_updates, on_hand_reduce)
+def ledger_stream_on_hand_job(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    log, snaps = _run(spark, root, "item_ledger", "stream_on_hand", on_hand_updates, on_hand_reduce, state_dir)
     return on_hand_current(spark, log, snaps)
 
 
-def ledger_stream_monthly_demand_job(spark: SparkSession, root: str) -> DataFrame:
-    log, snaps = _run(spark, root, "item_ledger", "stream_monthly", monthly_demand_updates, monthly_demand_reduce)
+def ledger_stream_monthly_demand_job(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    log, snaps = _run(spark, root, "item_ledger", "stream_monthly", monthly_demand_updates, monthly_demand_reduce, state_dir)
     return monthly_demand_current(spark, log, snaps)
 
 
-def review_stream_state_job(spark: SparkSession, root: str) -> DataFrame:
-    log, snaps = _run(spark, root, "order_review", "stream_review", review_state_updates, review_state_reduce)
+def review_stream_state_job(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    log, snaps = _run(spark, root, "order_review", "stream_review", review_state_updates, review_state_reduce, state_dir)
     return review_state_current(spark, log, snaps)
 
 
-def sales_feed_stream_backlog_job(spark: SparkSession, root: str) -> DataFrame:
-    log, snaps = _run(spark, root, "sales_line", "stream_backlog", latest_line_updates, latest_line_reduce)
+def sales_feed_stream_backlog_job(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    log, snaps = _run(spark, root, "sales_line", "stream_backlog", latest_line_updates, latest_line_reduce, state_dir)
     supply = open_supply_keys(read_table(spark, root, "purchase_line"), read_table(spark, root, "supply_order"))
     return backlog_current(spark, log, supply, snaps).drop("item_no", "location_code")
 
