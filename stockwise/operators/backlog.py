@@ -155,7 +155,7 @@ def order_summary(status_lines: DataFrame, locations: DataFrame, as_of: str = DE
     Priority ranks all orders (most days late, then largest amount, then
     document and source); it is numbered with the distributed ranking,
     never a single-partition window.  The summary's formulas are this
-    library's design; the source application only declared its shape.
+    library's design.
     """
     amt = F.col("open_amount")
 
@@ -280,7 +280,7 @@ def merge_review_state(reviews: DataFrame) -> DataFrame:
 def carry_reviews(lines: DataFrame, state: DataFrame) -> DataFrame:
     """Each open order with its stored review, matched by document number
     only; an order without one is unreviewed with a blank answer.  (This
-    library's rule for the declared carry-over of reviews.)"""
+    library's rule.)"""
     orders = lines.select("source_system", "document_no").distinct()
     s = state.select(
         "document_no",

@@ -6,9 +6,9 @@ entered day of the same month.  The month-end projection adds goods
 shipped but not invoiced and the open backlog that reviewers marked to
 ship this month, and compares the result with forecast and budget.
 
-These formulas are this library's design: the source application only
-declared the tables.  Windows here are partitioned by (budget group,
-month), so a partition never holds more than one month of entries.
+These formulas are this library's design.  Windows here are partitioned
+by (budget group, month), so a partition never holds more than one month
+of entries.
 """
 
 from __future__ import annotations

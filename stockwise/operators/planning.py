@@ -1,10 +1,10 @@
 """Inventory planning: usage, demand spikes, ABC and XYZ classes, safety
 stock, replenishment, and aging or overstocked stock.
 
-Several formulas here are this library's design for analytics the
-source application only declared (table shapes and default
-parameters): the usage divisor, the outlier rule, the ABC share rule,
-the XYZ coefficient of variation and the replenishment arithmetic.
+Several formulas here are this library's design: the usage divisor,
+the outlier rule, the ABC share rule, the XYZ coefficient of variation
+and the replenishment arithmetic; the default parameters (lookback,
+working days, class limits, days of stock) are the planning defaults.
 
 Per (item, location) statistics are ``groupBy`` aggregates joined back
 to the usage rows, never windows over raw ledger rows: a hot item's
@@ -358,8 +358,7 @@ def stocking_advice(plan: DataFrame, supplement: DataFrame) -> DataFrame:
     """Recommendation per (item, location): a manual override wins; then
     drop-ship or no space means do not stock; then a contract item is
     stocked; then usage decides.  ``flags`` lists the supplement flags
-    that are set.  (This library's rule; the source only declared the
-    attributes.)"""
+    that are set.  (This library's rule.)"""
     sup = supplement.select(
         F.col("item_no").alias("_si"), F.col("location_code").alias("_sl"), *SUPPLEMENT_FLAGS, "customer_count", "override"
     )
