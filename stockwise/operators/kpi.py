@@ -4,9 +4,9 @@ Snapshots are dated KPI actuals per (location, buyer, KPI).  Each joins
 its goal (target and direction, per KPI and optionally per location);
 the status is green when the actual meets the target in the KPI's
 direction, else red, and the change is taken from the previous snapshot
-of the same series.  These rules are this library's design.  The
-series window is partitioned by
-(location, buyer, KPI), one row per snapshot date.
+of the same series.  These rules are this library's design.  The series
+window is partitioned by (location, buyer, KPI), one row per snapshot
+date.
 """
 
 from __future__ import annotations

@@ -251,8 +251,8 @@ def apply_on_hand(items: DataFrame, on_hand: DataFrame, mode: str = "sum", order
     """Each item's on-hand as its ledger balance summed over locations, or
     its extract value when the ledger has no balance for it.
 
-    ``mode="last"`` reproduces the older loader, where the item took the
-    on-hand of its last location row in ``order`` instead of the total.
+    ``mode="last"`` instead takes the on-hand of the item's last location
+    row in ``order``, for comparison with loads that worked that way.
     """
     if mode == "sum":
         totals = on_hand.groupBy("item_no").agg(F.sum("qty_on_hand").alias("ledger_qty"))
