@@ -1,10 +1,10 @@
 """Lenient parsing of raw extract text.
 
 ERP extracts carry numbers with thousands separators and junk, flags in
-many spellings and dates in several layouts.  These rules keep the
-loader's behaviour: a junk number reads as 0, only TRUE/YES/1 is a true
-flag, and a date is tried as ISO, then month-first, then day-first, then
-as a spreadsheet serial number.
+many spellings and dates in several layouts.  The loading rules: a junk
+number reads as 0, only TRUE/YES/1 is a true flag, and a date is tried
+as ISO, then month-first, then day-first, then as a spreadsheet serial
+number.
 """
 
 from __future__ import annotations
