@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from stockwise.sources.storage import VersionedTable
+from stockwise.sources.storage import VersionedTable, exists, read_text, write_text
 
 BATCH = "batch_id"
 
@@ -44,14 +46,36 @@ def run_available(stream: DataFrame, sink_path: str, checkpoint: str, mode: str
         .start()
     )
     query.awaitTermination()
+    spark = stream.sparkSession
+    # The log's schema is kept beside it, so a log with no rows yet (or
+    # only empty batches) still reads as an empty table.
+    if not exists(spark, _schema_path(sink_path)):
+        write_text(spark, _schema_path(sink_path), stream.schema.add(BATCH, "long").json())
+    _mkdirs(spark, sink_path)
     return query
 
 
+def _schema_path(sink_path: str) -> str:
+    return sink_path.rstrip("/") + ".schema.json"
+
+
+def _mkdirs(spark: SparkSession, path: str) -> None:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(p)
+
+
+def _read_log(spark: SparkSession, sink_path: str) -> DataFrame:
+    if exists(spark, _schema_path(sink_path)):
+        schema = StructType.fromJson(json.loads(read_text(spark, _schema_path(sink_path))))
+        return spark.read.schema(schema).parquet(sink_path)
+    return spark.read.parquet(sink_path)
+
+
 def read_changes(spark: SparkSession, sink_path: str, snapshots: str | None = None) -> DataFrame:
     """Change-log rows still to be reduced: the latest compacted snapshot
     (if any) plus the batches written after it.  The batch filter prunes
     whole ``batch_id`` folders, so old batches are never re-read."""
-    log = spark.read.parquet(sink_path)
+    log = _read_log(spark, sink_path)
     entry = VersionedTable(spark, snapshots).current() if snapshots else None
     if entry is None:
         return log
@@ -83,6 +107,8 @@ def compact_changes(
     later reads start from it.  Returns the last batch covered."""
     rows = read_changes(spark, sink_path, snapshots)
     through = rows.agg(F.max(BATCH)).first()[0]
+    if through is None:
+        return -1
     versions = VersionedTable(spark, snapshots)
     folder = versions.new_version_dir()
     reduce(rows.filter(F.col(BATCH) <= through)).write.parquet(folder)
