@@ -70,3 +70,26 @@ def test_publish_switches_versions_atomically(spark, tmp_path):
     publish_tables(spark, {"items": a.limit(1)}, target, "2026-06-30")
     cur = current_tables(spark, target)
     assert cur["items"].count() == 1 and "legacy_items" not in cur
+
+
+def test_build_modes_end_in_the_same_merge(spark, sf001, tmp_path):
+    from stockwise.plans.warehouse import build_warehouse
+
+    target = str(tmp_path / "wh")
+    full = build_warehouse(spark, sf001, target, "full").count()
+    assert build_warehouse(spark, sf001, target, "merge").count() == full
+    assert build_warehouse(spark, sf001, target, "live").count() == full
+    with pytest.raises(ValueError):
+        build_warehouse(spark, sf001, target, "nightly")
+
+
+def test_company_union_tags_and_windows_live_rows(spark):
+    import datetime as dt
+
+    from stockwise.operators.extracts import company_union
+
+    rows = [(1, dt.date(2020, 1, 1)), (2, dt.date(2025, 1, 1)), (3, None)]
+    frame = spark.createDataFrame(rows, "entry_no long, posting_date date")
+    out = company_union([("C1", frame), ("C2", frame)], as_of="2026-06-30", years=4)
+    got = sorted((r["company"], r["entry_no"]) for r in out.collect())
+    assert got == [("C1", 2), ("C2", 1), ("C2", 2), ("C2", 3)]
