@@ -43,3 +43,33 @@ def test_plan_is_distributed(spark, data_dir, name, fn):
     for node in FORBIDDEN:
         assert node not in plan, (name, node)
     assert not UNPARTITIONED_WINDOW.search(plan), name
+
+
+def _scans(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "FileScan parquet" in line]
+
+
+@pytest.fixture
+def full_metadata(spark):
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    yield
+    spark.conf.set("spark.sql.maxMetadataStringLength", old)
+
+
+def test_scans_read_only_needed_columns(spark, data_dir, full_metadata):
+    from stockwise.operators import inventory
+
+    (scan,) = _scans(_plan(inventory.quantity_on_hand_job(spark, f"{data_dir}/sf0.001")))
+    schema = re.search(r"ReadSchema: struct<(.*)>", scan).group(1)
+    assert sorted(re.findall(r"(\w+):", schema)) == ["item_no", "location_code", "quantity"]
+
+
+def test_date_and_company_filters_reach_the_scan(spark, data_dir, full_metadata):
+    from stockwise.operators import extracts, spend
+
+    root = f"{data_dir}/sf0.001"
+    (scan,) = _scans(_plan(extracts.ledger_window_extract_job(spark, root)))
+    assert "GreaterThan(posting_date" in scan and "EqualTo(company" in scan
+    (scan,) = _scans(_plan(spend.ledger_purchase_spend_job(spark, root)))
+    assert "GreaterThanOrEqual(posting_date" in scan and "LessThanOrEqual(posting_date" in scan
