@@ -37,12 +37,10 @@ def segmented_rank(
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group]
     val = F.col(value) if value else F.lit(0)
     numbered = (
-        df.withColumn("_v", val)
-        .repartitionByRange(n, *keys, *order)
+        _by_range(df.withColumn("_v", val), [*keys, *order], partitions)
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
@@ -69,6 +67,15 @@ def segmented_rank(
     return out.drop("_v", "_part", "_pos", "_run", "_n0", "_s0")
 
 
+def _by_range(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition on ``order``.  Without an explicit count, AQE may
+    merge adjacent ranges of small data; merged partitions still follow
+    the range order, which is all the numbering relies on."""
+    if partitions:
+        return df.repartitionByRange(partitions, *order)
+    return df.repartitionByRange(*order)
+
+
 def global_row_number(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` over the
     whole DataFrame, computed without a single-partition window."""
@@ -98,10 +105,9 @@ def segmented_lag(
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group]
     sort = [F.col(c).asc_nulls_first() for c in order]
-    numbered = df.repartitionByRange(n, *keys, *sort).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    numbered = _by_range(df, [*keys, *sort], partitions).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     local = Window.partitionBy(*keys, "_part").orderBy(*sort)
     out = numbered.withColumn("_pos", F.row_number().over(local))
     for c in columns:

@@ -1,5 +1,6 @@
 """Approximate and distributed operators against brute-force answers."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -45,10 +46,11 @@ def test_lead_time_quantiles_rank_error(spark, sf001):
             assert any(abs(k - target) <= max(0.01 * n, 1) for k in ranks)
 
 
-def test_segmented_rank_equals_window(spark):
+@pytest.mark.parametrize("partitions", [7, None])
+def test_segmented_rank_equals_window(spark, partitions):
     rows = [(f"L{i % 3}" if i % 11 else None, f"I{i:04d}", float((i * 37) % 101)) for i in range(500)]
     df = spark.createDataFrame(rows, "loc string, item string, v double")
-    got = segmented_rank(df, ["loc"], [F.desc("v"), F.asc("item")], "rk", value="v", before_name="before", partitions=7)
+    got = segmented_rank(df, ["loc"], [F.desc("v"), F.asc("item")], "rk", value="v", before_name="before", partitions=partitions)
     w = Window.partitionBy("loc").orderBy(F.desc("v"), F.asc("item"))
     want = df.select(
         "loc", "item", F.row_number().over(w).alias("rk"),
