@@ -2,10 +2,10 @@
 
 Per company, the checkpoint is the largest ``entry_no`` already
 extracted.  A run extracts the rows above it in key batches of
-``batch_size`` entry numbers; each batch is a filtered scan (the range
-reaches the Parquet reader as pushed filters), written to a staging
-folder and renamed to its final batch name, and only then is the
-checkpoint advanced by creating a new marker file.  A run stopped at any
+``batch_size`` entry numbers: one scan of the ledger writes every batch
+to a staging folder, then each batch is renamed to its final name, and
+only then is the checkpoint advanced by creating a new marker file.  A
+run stopped at any
 point resumes from the last committed batch: a batch that was renamed
 but not yet checkpointed is found under its final name and kept, so
 every qualifying row is extracted exactly as many times as it appears.
@@ -14,6 +14,7 @@ every qualifying row is extracted exactly as many times as it appears.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,28 +65,53 @@ def extract_increment(
     max_batches: int | None = None,
 ) -> list[str]:
     """Extract rows above each company's checkpoint; returns the batch
-    folders committed by this run.  ``max_batches`` stops the run early,
-    as an interruption would."""
-    tops = ledger.groupBy("company").agg(F.max("entry_no").alias("top")).collect()
+    folders committed by this run.
+
+    One distributed write tags every pending row with its key batch
+    (``(entry_no − checkpoint − 1) // batch_size``), so the ledger is
+    scanned once however many batches there are.  Batches are then
+    committed in key order: renamed from staging to their final name,
+    and only then recorded in the checkpoint.  ``max_batches`` stops
+    committing early, as an interruption would; the next run writes the
+    rest again from the checkpoint.
+    """
+    tops = {r["company"]: r["top"] for r in ledger.groupBy("company").agg(F.max("entry_no").alias("top")).collect()}
+    marks = {c: checkpoint.get(c) for c in tops}
+    pending = {c: marks[c] for c in tops if marks[c] < tops[c]}
+    if not pending:
+        return []
+    start = F.create_map(*[x for c, m in pending.items() for x in (F.lit(c), F.lit(m))])
+    mark = F.element_at(start, F.col("company"))
+    rows = ledger.filter(F.col("company").isin(list(pending)) & (F.col("entry_no") > mark)).select(
+        *EXTRACT_COLUMNS,
+        F.col("company").alias("_company"),
+        F.floor((F.col("entry_no") - mark - 1) / F.lit(batch_size)).cast("long").alias("_batch"),
+    )
+    staging = f"{out_dir}/_staging/{uuid.uuid4().hex}"
+    rows.sortWithinPartitions("_company", "_batch", "entry_no").write.partitionBy("_company", "_batch").parquet(staging)
+    written = {}
+    for cdir in list_names(spark, staging):
+        if cdir.startswith("_company="):
+            company = unquote(cdir.split("=", 1)[1])
+            for bdir in list_names(spark, f"{staging}/{cdir}"):
+                if bdir.startswith("_batch="):
+                    written[(company, int(bdir.split("=", 1)[1]))] = f"{staging}/{cdir}/{bdir}"
     done: list[str] = []
-    for row in sorted(tops, key=lambda r: r["company"]):
-        company, top = row["company"], row["top"]
-        lo = checkpoint.get(company)
-        while lo < top:
+    for company in sorted(pending):
+        lo = pending[company]
+        batch = 0
+        while lo < tops[company]:
             if max_batches is not None and len(done) >= max_batches:
                 return done
-            hi = min(lo + batch_size, top)
+            hi = min(lo + batch_size, tops[company])
             final = f"{out_dir}/company={company}/{_batch_name(lo, hi)}"
-            if not exists(spark, final):
-                staging = f"{out_dir}/_staging/{uuid.uuid4().hex}"
-                batch = ledger.filter(
-                    (F.col("company") == company) & (F.col("entry_no") > lo) & (F.col("entry_no") <= hi)
-                ).select(*EXTRACT_COLUMNS)
-                batch.sortWithinPartitions("entry_no").write.parquet(staging)
-                rename(spark, staging, final)
+            src = written.get((company, batch))
+            if src is not None:
+                rename(spark, src, final)
+            if exists(spark, final):
+                done.append(final)
             checkpoint.advance(company, hi)
-            done.append(final)
-            lo = hi
+            lo, batch = hi, batch + 1
     return done
 
 
