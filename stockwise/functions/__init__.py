@@ -20,6 +20,7 @@ from stockwise.functions.lenient import (
     lenient_number_sql,
     number_failed,
     date_failed,
+    is_blank,
 )
 from stockwise.functions.dates import promise_date, promise_date_sql
 from stockwise.functions.files import file_stamp, file_stamp_sql, file_entity, file_company
@@ -37,6 +38,7 @@ __all__ = [
     "lenient_number_sql",
     "number_failed",
     "date_failed",
+    "is_blank",
     "promise_date",
     "promise_date_sql",
     "file_stamp",

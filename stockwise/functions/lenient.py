@@ -31,6 +31,11 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def is_blank(col: Column | str) -> Column:
+    """True for null, empty or all-space text."""
+    return F.coalesce(F.trim(_c(col)), F.lit("")) == ""
+
+
 def _number_text(col: Column | str) -> Column:
     return F.trim(F.regexp_replace(_c(col), ",", ""))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from stockwise import DEFAULT_AS_OF
+from stockwise.functions import is_blank
 from stockwise.operators.extracts import as_date
 from stockwise.operators.inventory import quantity_on_hand
 from stockwise.operators.ranking import global_row_number, segmented_lag
@@ -44,10 +45,6 @@ STATUS_COLUMNS = [
 ]
 
 
-def _blank(c: Column) -> Column:
-    return F.coalesce(F.trim(c), F.lit("")) == ""
-
-
 def open_amount(amount: Column, outstanding: Column, quantity: Column) -> Column:
     """Line amount pro-rated to the outstanding quantity (the whole
     amount when the quantity is 0), rounded half-even to cents."""
@@ -112,8 +109,8 @@ def open_supply_keys(po_lines: DataFrame, supply_orders: DataFrame) -> DataFrame
         F.coalesce("location_code", F.lit("")).alias("location_code"),
         F.lit("po").alias("feed"),
     )
-    item = F.when(~_blank(F.col("item_no")), F.trim("item_no")).when(
-        ~_blank(F.col("source_item_no")), F.trim("source_item_no")
+    item = F.when(~is_blank(F.col("item_no")), F.trim("item_no")).when(
+        ~is_blank(F.col("source_item_no")), F.trim("source_item_no")
     )
     qty = F.coalesce("remaining_quantity", "quantity")
     orders = supply_orders.filter(qty.isNull() | (qty > 0)).select(
@@ -238,9 +235,6 @@ def normalise_ship_flag(c: Column) -> Column:
     return F.when(v.isin("YES", "Y"), F.lit("Yes")).when(v.isin("NO", "N"), F.lit("No")).otherwise(F.lit(""))
 
 
-REVIEW_FIELDS = ["ship_this_month", "reviewed_ship_date", "owner_initials", "carryover_notes"]
-
-
 def _review_rows(reviews: DataFrame) -> DataFrame:
     return reviews.select(
         F.trim("document_no").alias("document_no"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from stockwise import DEFAULT_AS_OF
-from stockwise.functions import decode_entry_type, decode_entry_type_sql, promise_date, promise_date_sql
+from stockwise.functions import decode_entry_type, decode_entry_type_sql, is_blank, promise_date, promise_date_sql
 from stockwise.operators.extracts import as_date
 from stockwise.sources import read_table
 
@@ -22,11 +22,6 @@ EXT = DecimalType(38, 8)
 QTY = DecimalType(38, 4)
 
 
-def _blank(col) -> F.Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.trim(c), F.lit("")) == ""
-
-
 def po_line_status(header: DataFrame, line: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Order item lines of the last two years with promise, lateness,
     confirmation and received-not-invoiced value.
@@ -138,7 +133,7 @@ def observed_lead_times(receipts: DataFrame, archive: DataFrame, as_of: str = DE
         (F.col("doc_kind") == "receipt")
         & (F.col("type") == 2)
         & (F.col("quantity") > 0)
-        & ~_blank("order_no")
+        & ~is_blank("order_no")
         & (F.col("posting_date") > F.add_months(asof, -24))
     ).select(
         "item_no",
@@ -188,7 +183,7 @@ def purchase_receipt_locations(ledger: DataFrame) -> DataFrame:
     entry with a non-blank location.  One partial row per key and input
     partition crosses the shuffle, so a hot item stays cheap."""
     return (
-        ledger.filter((decode_entry_type("entry_type") == "Purchase") & ~_blank("location_code"))
+        ledger.filter((decode_entry_type("entry_type") == "Purchase") & ~is_blank("location_code"))
         .select(
             F.trim("document_no").alias("fill_document_no"),
             F.col("item_no").alias("fill_item_no"),
@@ -209,7 +204,7 @@ def backfill_location(rows: DataFrame, ledger: DataFrame, document_col: str = "d
         (F.col(document_col) == F.col("fill_document_no")) & (F.col("item_no") == F.col("fill_item_no")),
         "left",
     )
-    filled = F.when(_blank("location_code"), F.col("fill_location")).otherwise(F.col("location_code"))
+    filled = F.when(is_blank("location_code"), F.col("fill_location")).otherwise(F.col("location_code"))
     cols = [filled.alias(c) if c == "location_code" else F.col(c) for c in rows.columns]
     return j.select(*cols)
 
@@ -217,7 +212,7 @@ def backfill_location(rows: DataFrame, ledger: DataFrame, document_col: str = "d
 def load_lead_times(olt: DataFrame) -> DataFrame:
     """Lead-time rows with an item, a vendor and a positive lead time.
     Missing on-time flags and variances stay null (never 0)."""
-    return olt.filter(~_blank("item_no") & ~_blank("vendor_no") & (F.col("actual_lt_days") > 0))
+    return olt.filter(~is_blank("item_no") & ~is_blank("vendor_no") & (F.col("actual_lt_days") > 0))
 
 
 def observed_lead_time_load(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.functions import ENTRY_TYPE_LABELS, decode_entry_type, decode_entry_type_sql
+from stockwise.functions import ENTRY_TYPE_LABELS, decode_entry_type, decode_entry_type_sql, is_blank
 from stockwise.functions.files import file_stamp
 from stockwise.sources import read_table
 
@@ -23,13 +23,9 @@ REASON_QUANTITY = "missing quantity"
 REASON_TYPE = "unknown entry type"
 
 
-def _blank(c: str) -> Column:
-    return F.coalesce(F.trim(F.col(c)), F.lit("")) == ""
-
-
 def ledger_rejected(ledger: DataFrame) -> Column:
     """A ledger row is refused without an item or a posting date."""
-    return _blank("item_no") | F.col("posting_date").isNull()
+    return is_blank("item_no") | F.col("posting_date").isNull()
 
 
 def reject_audit(ledger: DataFrame) -> DataFrame:
@@ -45,7 +41,7 @@ def reject_audit(ledger: DataFrame) -> DataFrame:
 def quarantine_reason(ledger: DataFrame) -> Column:
     decoded = decode_entry_type("entry_type")
     return (
-        F.when(_blank("item_no"), F.lit(REASON_ITEM))
+        F.when(is_blank("item_no"), F.lit(REASON_ITEM))
         .when(F.col("posting_date").isNull(), F.lit(REASON_DATE))
         .when(F.col("quantity").isNull(), F.lit(REASON_QUANTITY))
         .when(~F.coalesce(decoded.isin(ENTRY_TYPE_LABELS), F.lit(False)), F.lit(REASON_TYPE))
@@ -63,7 +59,7 @@ def quarantine_ledger_rows(ledger: DataFrame) -> DataFrame:
 def load_ledger_batches(ledger: DataFrame) -> DataFrame:
     """Accepted ledger rows, typed, with default company and the batch id
     (the extract file's date stamp as yyyyMMdd)."""
-    company = F.when(_blank("company"), F.lit(DEFAULT_COMPANY)).otherwise(F.col("company"))
+    company = F.when(is_blank("company"), F.lit(DEFAULT_COMPANY)).otherwise(F.col("company"))
     return ledger.filter(~ledger_rejected(ledger)).select(
         "entry_no",
         company.alias("company"),
@@ -78,7 +74,7 @@ def load_ledger_batches(ledger: DataFrame) -> DataFrame:
 
 def purchase_value_accepted(values: DataFrame) -> Column:
     return (
-        (decode_entry_type("ile_entry_type") == "Purchase") & ~_blank("item_no") & F.col("posting_date").isNotNull()
+        (decode_entry_type("ile_entry_type") == "Purchase") & ~is_blank("item_no") & F.col("posting_date").isNotNull()
     )
 
 
@@ -92,12 +88,12 @@ def load_purchase_values(values: DataFrame) -> DataFrame:
 def load_document_lines(po_lines: DataFrame, sales: DataFrame, receipts: DataFrame) -> DataFrame:
     """Loaded and rejected counts per document entity, each with its own
     required fields."""
-    po = po_lines.select(F.lit("po_lines").alias("entity"), (~_blank("po_no")).alias("ok"))
+    po = po_lines.select(F.lit("po_lines").alias("entity"), (~is_blank("po_no")).alias("ok"))
     sl = sales.select(
-        F.lit("sales_lines").alias("entity"), (~_blank("item_no") & F.col("shipment_no").isNotNull()).alias("ok")
+        F.lit("sales_lines").alias("entity"), (~is_blank("item_no") & F.col("shipment_no").isNotNull()).alias("ok")
     )
     rt = receipts.filter(F.col("doc_kind") == "return").select(
-        F.lit("returns").alias("entity"), (~_blank("document_no")).alias("ok")
+        F.lit("returns").alias("entity"), (~is_blank("document_no")).alias("ok")
     )
     return (
         po.unionByName(sl)
@@ -162,7 +158,7 @@ def item_customer_reach(ledger: DataFrame, exact_below: int = 1000, rsd: float =
     customers shuffled.
     """
     sales = ledger.filter(
-        (decode_entry_type("entry_type") == "Sale") & ~_blank("source_no")
+        (decode_entry_type("entry_type") == "Sale") & ~is_blank("source_no")
     ).select("item_no", F.trim("source_no").alias("customer"))
     approx = sales.groupBy("item_no").agg(F.approx_count_distinct("customer", rsd).alias("approx"))
     small = approx.filter(F.col("approx") < exact_below).select("item_no")

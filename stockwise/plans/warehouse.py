@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockwise import DEFAULT_AS_OF
-from stockwise.functions import decode_entry_type
+from stockwise.functions import decode_entry_type, is_blank
 from stockwise.functions.files import file_stamp, is_partial
 from stockwise.operators.extracts import LIVE_COMPANIES, as_date
 from stockwise.operators.inventory import monthly_demand, monthly_value
@@ -43,13 +43,9 @@ MANIFEST_SCHEMA = "table_name string, rows bigint, as_of date"
 BUILD_SCHEMA = "table_name string, rows_written bigint, rows_rejected bigint"
 
 
-def _blank(c: str) -> Column:
-    return F.coalesce(F.trim(F.col(c)), F.lit("")) == ""
-
-
 def company_of(col: str = "company") -> Column:
     """The row's company, blank or null meaning the live company."""
-    return F.when(_blank(col), F.lit(DEFAULT_COMPANY)).otherwise(F.col(col))
+    return F.when(is_blank(col), F.lit(DEFAULT_COMPANY)).otherwise(F.col(col))
 
 
 def publish_tables(
@@ -128,7 +124,7 @@ def _counts(manifest: DataFrame, rejected: Mapping[str, int], names: Sequence[st
 
 def _complete_file_blank_keys(raw: DataFrame, key: str) -> Column:
     complete = ~is_partial("file_name") & file_stamp("file_name").isNotNull()
-    return F.count_if(complete & _blank(key))
+    return F.count_if(complete & is_blank(key))
 
 
 def build_live(
@@ -159,9 +155,9 @@ def build_live(
         "purchase_values": load_purchase_values(val.filter(window)),
         "ledger_reject_audit": reject_audit(led),
     }
-    rej_led = led.agg(F.count_if(F.col("posting_date").isNull() | (window & _blank("item_no")))).first()[0]
+    rej_led = led.agg(F.count_if(F.col("posting_date").isNull() | (window & is_blank("item_no")))).first()[0]
     rej_val = val.agg(
-        F.count_if(purchase & (F.col("posting_date").isNull() | (window & _blank("item_no"))))
+        F.count_if(purchase & (F.col("posting_date").isNull() | (window & is_blank("item_no"))))
     ).first()[0]
     rejected = {
         "items": items_raw.agg(_complete_file_blank_keys(items_raw, "item_no")).first()[0],
@@ -189,7 +185,7 @@ def build_history(
     ledger rows, purchase values and a reject audit per batch."""
     led = ledger.filter(company_of().isin(list(legacy)))
     val = values.filter(company_of().isin(list(legacy)))
-    missing = F.col("posting_date").isNull() | _blank("item_no")
+    missing = F.col("posting_date").isNull() | is_blank("item_no")
     purchase = decode_entry_type("ile_entry_type") == "Purchase"
     tables = {
         "ledger": load_ledger_batches(led),
