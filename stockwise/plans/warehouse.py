@@ -5,9 +5,9 @@ the frozen legacy companies, ``merge_live_history`` consolidates both,
 ``build_rollup`` summarises the history by month, and ``publish_tables``
 writes any set of tables as one new version with a manifest.
 
-Every table is written once by a distributed Parquet write; row counts
-are read back from the written files (Parquet keeps them in its footers),
-and only the manifest, one row per table, passes through the driver.
+Every table is written once by a distributed Parquet write; its row
+count is observed during that write, and only the manifest, one row per
+table, passes through the driver.
 A rerun writes a new version and switches to it, never appending.
 """
 
@@ -17,7 +17,7 @@ import datetime as dt
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,11 +75,14 @@ def publish_tables(
     for name, df in tables.items():
         cols = layout.get(name, [])
         order = [*cols, *(sorting or {}).get(name, [])]
-        writer = (df.sortWithinPartitions(*order) if order else df).write
+        # The row count is observed during the write: no second pass.
+        seen = Observation(f"rows_{name}")
+        counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        writer = (counted.sortWithinPartitions(*order) if order else counted).write
         writer = writer.partitionBy(*cols) if cols else writer
         writer.parquet(f"{vdir}/{name}")
         schemas[name] = df.schema.json()
-        counts[name] = _read(spark, f"{vdir}/{name}", schemas[name]).count()
+        counts[name] = int(seen.get["rows"])
     for name in legacy_copies:
         if name in tables:
             _read(spark, f"{vdir}/{name}", schemas[name]).write.parquet(f"{vdir}/legacy_{name}")
