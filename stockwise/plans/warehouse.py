@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,7 @@ def publish_tables(
     target: str,
     as_of: str = DEFAULT_AS_OF,
     legacy_copies: Sequence[str] = (),
-    extra: Mapping[str, object] | None = None,
+    extra: Mapping[str, object] | Callable[[], Mapping[str, object]] | None = None,
     partition_by: Mapping[str, Sequence[str]] | None = None,
     sorting: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
@@ -89,9 +89,10 @@ def publish_tables(
             counts[f"legacy_{name}"] = counts[name]
             schemas[f"legacy_{name}"] = schemas[name]
     built_at = dt.datetime.now(dt.timezone.utc).isoformat()
+    details = extra() if callable(extra) else (extra or {})
     versions.commit(
         {"dir": vdir, "tables": counts, "schemas": schemas, "partitions": layout, "as_of": as_of,
-         "built_at": built_at, **(extra or {})}
+         "built_at": built_at, **details}
     )
     day = dt.date.fromisoformat(as_of)
     return spark.createDataFrame([(n, c, day) for n, c in counts.items()], MANIFEST_SCHEMA)
@@ -151,29 +152,31 @@ def build_live(
     val = values.filter(company_of().isin(list(live)))
     purchase = decode_entry_type("ile_entry_type") == "Purchase"
     tables = {
-        "items": upsert_items(items_raw),
-        "vendors": upsert_vendors(vendors_raw),
         "locations": discover_locations(locations, ledger),
         "ledger": load_ledger_batches(led.filter(window)),
-        "purchase_values": load_purchase_values(val.filter(window)),
-        "ledger_reject_audit": reject_audit(led),
-    }
-    rej_led = led.agg(F.count_if(F.col("posting_date").isNull() | (window & is_blank("item_no")))).first()[0]
-    rej_val = val.agg(
-        F.count_if(purchase & (F.col("posting_date").isNull() | (window & is_blank("item_no"))))
-    ).first()[0]
-    rejected = {
-        "items": items_raw.agg(_complete_file_blank_keys(items_raw, "item_no")).first()[0],
-        "vendors": vendors_raw.agg(_complete_file_blank_keys(vendors_raw, "vendor_no")).first()[0],
-        "locations": 0,
-        "ledger": rej_led,
-        "purchase_values": rej_val,
     }
+    # Reject counts are observed on the passes that write the tables, so
+    # no source table is read a second time just to count.
+    obs = {n: Observation(f"rejected_{n}") for n in ("items", "vendors", "ledger", "purchase_values")}
+    tables["items"] = upsert_items(
+        items_raw.observe(obs["items"], _complete_file_blank_keys(items_raw, "item_no").alias("n"))
+    )
+    tables["vendors"] = upsert_vendors(
+        vendors_raw.observe(obs["vendors"], _complete_file_blank_keys(vendors_raw, "vendor_no").alias("n"))
+    )
+    led_missing = F.col("posting_date").isNull() | (window & is_blank("item_no"))
+    tables["ledger_reject_audit"] = reject_audit(led.observe(obs["ledger"], F.count_if(led_missing).alias("n")))
+    val_seen = val.observe(obs["purchase_values"], F.count_if(purchase & led_missing).alias("n"))
+    tables["purchase_values"] = load_purchase_values(val_seen.filter(window))
+
+    def rejected() -> dict[str, int]:
+        return {"locations": 0, **{n: int(o.get["n"]) for n, o in obs.items()}}
+
     manifest = publish_tables(
-        spark, tables, target, as_of, extra={"kind": "live", "rejected": rejected},
+        spark, tables, target, as_of, extra=lambda: {"kind": "live", "rejected": rejected()},
         partition_by=LEDGER_LAYOUT, sorting=LEDGER_SORT,
     )
-    return _counts(manifest, rejected, ["items", "vendors", "locations", "ledger", "purchase_values"])
+    return _counts(manifest, rejected(), ["items", "vendors", "locations", "ledger", "purchase_values"])
 
 
 def build_history(
@@ -190,20 +193,21 @@ def build_history(
     val = values.filter(company_of().isin(list(legacy)))
     missing = F.col("posting_date").isNull() | is_blank("item_no")
     purchase = decode_entry_type("ile_entry_type") == "Purchase"
-    tables = {
-        "ledger": load_ledger_batches(led),
-        "purchase_values": load_purchase_values(val),
-        "ledger_reject_audit": reject_audit(led),
-    }
-    rejected = {
-        "ledger": led.agg(F.count_if(missing)).first()[0],
-        "purchase_values": val.agg(F.count_if(purchase & missing)).first()[0],
-    }
+    tables = {"ledger": load_ledger_batches(led)}
+    obs = {n: Observation(f"rejected_{n}") for n in ("ledger", "purchase_values")}
+    tables["ledger_reject_audit"] = reject_audit(led.observe(obs["ledger"], F.count_if(missing).alias("n")))
+    tables["purchase_values"] = load_purchase_values(
+        val.observe(obs["purchase_values"], F.count_if(purchase & missing).alias("n"))
+    )
+
+    def rejected() -> dict[str, int]:
+        return {n: int(o.get["n"]) for n, o in obs.items()}
+
     manifest = publish_tables(
-        spark, tables, target, as_of, extra={"kind": "history", "rejected": rejected},
+        spark, tables, target, as_of, extra=lambda: {"kind": "history", "rejected": rejected()},
         partition_by=LEDGER_LAYOUT, sorting=LEDGER_SORT,
     )
-    return _counts(manifest, rejected, ["ledger", "purchase_values"])
+    return _counts(manifest, rejected(), ["ledger", "purchase_values"])
 
 
 def _live_wins(live: DataFrame | None, hist: DataFrame | None, key: str) -> DataFrame | None:
