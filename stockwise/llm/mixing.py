@@ -132,6 +132,16 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     )
 
 
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """``documents`` as the mix has them: left out, once or twice each.
+
+    A document of which the mix takes a part counts by the nearer whole number.
+    """
+    copies = mix_sources(documents).groupBy("doc_id").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
+    copies = copies.where("copies > 0").select(F.col("doc_id").alias("mixed_id"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return documents.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id"))).select(documents["*"])
+
+
 def mix_sources_job(spark: SparkSession, root: str) -> DataFrame:
     """Words taken from every document by the mix of all sources."""
     return mix_sources(read_table(spark, root, "documents"))

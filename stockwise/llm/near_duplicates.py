@@ -220,8 +220,8 @@ def components(links: DataFrame, folder: str) -> DataFrame:
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """Class of near duplicates of every row of ``documents`` (doc_id, text).
 
-    Returns doc_id, text_key (a digest of the text) and class_id, the least
-    doc_id of the class.  Equal texts share a class, whatever their length.  A
+    Returns doc_id, text_key (a digest of the text), class_id, the least doc_id
+    of the class, and class_key, which tells classes without any doc_id apart.  Equal texts share a class, whatever their length.  A
     null text or one without words is like no other text: it shares a class
     with its exact copies only.  Repeated rows give a row each; other columns
     are ignored; an empty table gives an empty result.
@@ -236,7 +236,17 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     labels = components(link_similar(banded, texts, weights, folder), folder)
     classes = signatures.select("doc_id", "text_key").join(labels, "text_key", "left").withColumn("label", F.coalesce("label", "text_key"))
     least = classes.groupBy("label").agg(F.min("doc_id").alias("class_id"))
-    return classes.join(least, "label").select("doc_id", "text_key", "class_id")
+    return classes.join(least, "label").select("doc_id", "text_key", "class_id", F.col("label").alias("class_key"))
+
+
+def keep_one_of_each(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each class of near duplicates: the one with the least doc_id."""
+    last = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    first = near_duplicate_classes(documents).groupBy("class_key").agg(F.min(last).alias("first")).select("first.*")
+    keys = ["row_id", "text_key"]
+    row_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    keyed = documents.withColumns({"row_id": row_id, "text_key": F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary"))})
+    return keyed.join(first.select(row_id.alias("row_id"), "text_key"), keys, "leftsemi").dropDuplicates(keys).select(documents.columns)
 
 
 def near_duplicate_classes_job(spark: SparkSession, root: str) -> DataFrame:
