@@ -102,7 +102,8 @@ def open_supply_keys(po_lines: DataFrame, supply_orders: DataFrame) -> DataFrame
 
     An assembly or production order names its item in ``item_no`` or
     else ``source_item_no``; it is open when the first present of
-    remaining quantity and quantity is positive, or when both are null.
+    remaining quantity and quantity is positive, or when both are null;
+    one that names no item is left out.
     """
     po = po_lines.filter(F.col("outstanding_qty") > 0).select(
         F.trim("item_no").alias("item_no"),
@@ -118,7 +119,7 @@ def open_supply_keys(po_lines: DataFrame, supply_orders: DataFrame) -> DataFrame
         F.coalesce("location_code", F.lit("")).alias("location_code"),
         "feed",
     )
-    both = po.unionByName(orders).filter(F.col("item_no").isNotNull())
+    both = po.unionByName(orders.filter(F.col("item_no").isNotNull()))
     return both.groupBy("item_no", "location_code").agg(
         F.bool_or(F.col("feed") == "po").alias("on_po"),
         F.bool_or(F.col("feed") == "assembly").alias("on_assembly"),
@@ -425,7 +426,7 @@ WITH s AS (
 )
 SELECT item_no, location_code, bool_or(feed = 'po') AS on_po, bool_or(feed = 'assembly') AS on_assembly,
        bool_or(feed = 'production') AS on_production
-FROM s WHERE item_no IS NOT NULL GROUP BY 1, 2
+FROM s WHERE item_no IS NOT NULL OR feed = 'po' GROUP BY 1, 2
 """
 
 _STATUS_EXPR = """CASE WHEN l.outstanding_quantity > 0 AND coalesce(l.qty_on_hand, 0) >= l.outstanding_quantity THEN 'In Stock; Ship'

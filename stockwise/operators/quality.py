@@ -95,8 +95,11 @@ def load_document_lines(po_lines: DataFrame, sales: DataFrame, receipts: DataFra
     rt = receipts.filter(F.col("doc_kind") == "return").select(
         F.lit("returns").alias("entity"), (~is_blank("document_no")).alias("ok")
     )
+    # A row without a verdict for each entity, so that one without rows counts 0.
+    entities = po_lines.sparkSession.createDataFrame([("po_lines", None), ("sales_lines", None), ("returns", None)], "entity string, ok boolean")
     return (
-        po.unionByName(sl)
+        entities.unionByName(po)
+        .unionByName(sl)
         .unionByName(rt)
         .groupBy("entity")
         .agg(F.count_if("ok").alias("loaded"), F.count_if(~F.col("ok")).alias("rejected"))

@@ -14,6 +14,8 @@ every qualifying row is extracted exactly as many times as it appears.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +58,14 @@ def _batch_name(lo: int, hi: int) -> str:
     return f"batch={lo + 1:020d}-{hi:020d}"
 
 
+def landed_top(spark: SparkSession, out_dir: str, company: str) -> int:
+    """Largest key of the company's landed batches.  A run may have stopped
+    after it landed a batch and before it moved the checkpoint."""
+    folder = f"{out_dir}/company={company}"
+    names = list_names(spark, folder) if exists(spark, folder) else []
+    return max((int(n.rsplit("-", 1)[1]) for n in names if n.startswith("batch=")), default=0)
+
+
 def extract_increment(
     spark: SparkSession,
     ledger: DataFrame,
@@ -76,14 +86,16 @@ def extract_increment(
     rest again from the checkpoint.
     """
     tops = {r["company"]: r["top"] for r in ledger.groupBy("company").agg(F.max("entry_no").alias("top")).collect()}
-    marks = {c: checkpoint.get(c) for c in tops}
+    marks = {c: max(checkpoint.get(c), landed_top(spark, out_dir, c)) for c in tops}
     pending = {c: marks[c] for c in tops if marks[c] < tops[c]}
     if not pending:
         return []
     start = F.create_map(*[x for c, m in pending.items() for x in (F.lit(c), F.lit(m))])
     mark = F.element_at(start, F.col("company"))
-    rows = ledger.filter(F.col("company").isin(list(pending)) & (F.col("entry_no") > mark)).select(
-        *EXTRACT_COLUMNS,
+    # One plain term for each company, which Spark pushes down to the scan.
+    above = reduce(or_, ((F.col("company") == c) & (F.col("entry_no") > m) for c, m in pending.items()))
+    rows = ledger.filter(above).select(
+        "*",
         F.col("company").alias("_company"),
         F.floor((F.col("entry_no") - mark - 1) / F.lit(batch_size)).cast("long").alias("_batch"),
     )
@@ -123,9 +135,12 @@ def read_batches(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.parquet(*paths).select(*EXTRACT_COLUMNS)
 
 
-def incremental_ledger_extract_job(spark: SparkSession, root: str, batch_size: int = 10_000_000) -> DataFrame:
-    """First run from checkpoint 0: the whole ledger, in key batches."""
-    base = run_dir(spark, "incremental_ledger")
+def incremental_ledger_extract_job(
+    spark: SparkSession, root: str, batch_size: int = 10_000_000, state_dir: str | None = None
+) -> DataFrame:
+    """Ledger rows not yet extracted, in key batches: those above the
+    checkpoint in ``state_dir``, or the whole ledger without one."""
+    base = state_dir or run_dir(spark, "incremental_ledger")
     ledger = read_table(spark, root, "item_ledger")
     paths = extract_increment(spark, ledger, f"{base}/out", KeyCheckpoint(spark, f"{base}/checkpoint"), batch_size)
     return read_batches(spark, paths)

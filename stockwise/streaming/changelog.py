@@ -22,12 +22,13 @@ class ChangeLogSink:
     replays after a failure leaves exactly one copy of its rows.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, summarise: Callable[[DataFrame], DataFrame] | None = None):
         self.path = path
+        self.summarise = summarise or (lambda batch: batch)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            self.summarise(batch).withColumn(BATCH, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH)
@@ -35,12 +36,15 @@ class ChangeLogSink:
         )
 
 
-def run_available(stream: DataFrame, sink_path: str, checkpoint: str, mode: str = "update") -> StreamingQuery:
+def run_available(
+    stream: DataFrame, sink_path: str, checkpoint: str, summarise: Callable[[DataFrame], DataFrame] | None = None
+) -> StreamingQuery:
     """Process everything available now, then stop; state and progress
-    are kept under ``checkpoint`` for the next run."""
+    are kept under ``checkpoint`` for the next run.  With ``summarise``, the
+    log gets what it makes of each micro-batch, and the stream needs no state."""
     query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(ChangeLogSink(sink_path))
+        stream.writeStream.outputMode("append" if summarise else "update")
+        .foreachBatch(ChangeLogSink(sink_path, summarise))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -50,7 +54,8 @@ def run_available(stream: DataFrame, sink_path: str, checkpoint: str, mode: str
     # The log's schema is kept beside it, so a log with no rows yet (or
     # only empty batches) still reads as an empty table.
     if not exists(spark, _schema_path(sink_path)):
-        write_text(spark, _schema_path(sink_path), stream.schema.add(BATCH, "long").json())
+        written = summarise(spark.createDataFrame([], stream.schema)).schema if summarise else stream.schema
+        write_text(spark, _schema_path(sink_path), written.add(BATCH, "long").json())
     _mkdirs(spark, sink_path)
     return query
 

@@ -1,7 +1,9 @@
 """Streaming ledger balances, monthly demand, review state and backlog.
 
-Each ``*_updates`` function turns a streaming DataFrame into a streaming
-aggregate; ``*_current`` reads the compacted change log back as the
+Ledger streams write the sums of each micro-batch (``*_sums``), which are
+added up on reading, so postings may arrive in any order and no streaming state
+grows.  The other ``*_updates`` functions turn a streaming DataFrame into a
+streaming aggregate.  ``*_current`` reads the compacted change log back as the
 current table.  The ``*_job`` functions run a stream over a table's
 files until everything available is processed, compact the change log,
 and return the current table.  Given the same ``state_dir`` again, a job
@@ -28,26 +30,27 @@ from stockwise.sources import read_table
 from stockwise.streaming.changelog import (
     BATCH,
     compact_changes,
-    newest_per_key,
     read_changes,
     run_available,
     table_stream,
 )
 
 QTY = DecimalType(38, 4)
-# Postings may arrive up to 400 days after their month; a month is kept
-# open for that long after the newest month seen, plus one month.
-MONTH_LATENESS = "431 days"
 
 
-def on_hand_updates(ledger: DataFrame) -> DataFrame:
-    """Running signed balance per (item, location).  No watermark: the
-    state is one row per pair, so late rows are never dropped."""
+def on_hand_sums(ledger: DataFrame) -> DataFrame:
+    """Signed quantity per (item, location) of one micro-batch."""
     return ledger.groupBy("item_no", "location_code").agg(F.sum("quantity").cast(QTY).alias("qty_on_hand"))
 
 
+def add_up(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Sums over all micro-batches, with the last batch's id."""
+    kinds = dict(rows.dtypes)
+    return rows.groupBy(*keys).agg(*[F.sum(v).cast(kinds[v]).alias(v) for v in values], F.max(BATCH).alias(BATCH))
+
+
 def on_hand_reduce(rows: DataFrame) -> DataFrame:
-    return newest_per_key(rows, ["item_no", "location_code"], ["qty_on_hand"])
+    return add_up(rows, ["item_no", "location_code"], ["qty_on_hand"])
 
 
 def on_hand_current(spark: SparkSession, log: str, snapshots: str | None = None) -> DataFrame:
@@ -55,24 +58,18 @@ def on_hand_current(spark: SparkSession, log: str, snapshots: str | None = None)
     return cur.filter(F.col("qty_on_hand") != 0)
 
 
-def monthly_demand_updates(ledger: DataFrame) -> DataFrame:
-    """Running monthly movement per (item, location, month, type).
+def monthly_demand_sums(ledger: DataFrame) -> DataFrame:
+    """Movement per (item, location, month, type) of one micro-batch.
 
-    The posting month is the event time.  With the watermark, a month's
-    state is dropped once the stream has moved more than the allowed
-    lateness past it, so state stays bounded on an endless ledger.
-    """
+    A posting counts in its month whenever it arrives, since sums of
+    micro-batches are added up on reading."""
     qty = F.coalesce(F.col("quantity"), F.lit(0))
-    rows = (
-        ledger.filter(F.col("posting_date").isNotNull())
-        .select(
-            F.coalesce("item_no", F.lit("")).alias("item_no"),
-            F.coalesce("location_code", F.lit("")).alias("location_code"),
-            F.trunc("posting_date", "month").cast("timestamp").alias("month_start"),
-            F.coalesce(decode_entry_type("entry_type"), F.lit("")).alias("entry_type"),
-            qty.alias("qty"),
-        )
-        .withWatermark("month_start", MONTH_LATENESS)
+    rows = ledger.filter(F.col("posting_date").isNotNull()).select(
+        F.coalesce("item_no", F.lit("")).alias("item_no"),
+        F.coalesce("location_code", F.lit("")).alias("location_code"),
+        F.trunc("posting_date", "month").alias("month_start"),
+        F.coalesce(decode_entry_type("entry_type"), F.lit("")).alias("entry_type"),
+        qty.alias("qty"),
     )
     return rows.groupBy("item_no", "location_code", "month_start", "entry_type").agg(
         F.sum("qty").cast(QTY).alias("qty_signed"),
@@ -86,7 +83,7 @@ MONTH_VALUES = ["qty_signed", "qty_abs", "txn_count"]
 
 
 def monthly_demand_reduce(rows: DataFrame) -> DataFrame:
-    return newest_per_key(rows, MONTH_KEYS, MONTH_VALUES)
+    return add_up(rows, MONTH_KEYS, MONTH_VALUES)
 
 
 def monthly_demand_current(spark: SparkSession, log: str, snapshots: str | None = None) -> DataFrame:
@@ -187,22 +184,23 @@ def backlog_current(spark: SparkSession, log: str, supply: DataFrame, snapshots:
     return backlog_status(open_lines, supply).select(*STATUS_COLUMNS)
 
 
-def _run(spark: SparkSession, root: str, table: str, job: str, updates, reduce, state_dir: str | None = None) -> tuple[str, str]:
+def _run(spark: SparkSession, root: str, table: str, job: str, updates, reduce, state_dir: str | None = None, summarise=None) -> tuple[str, str]:
     """Run a stream over a table until caught up, then compact its log."""
     base = state_dir or run_dir(spark, job)
     log, snapshots = f"{base}/log", f"{base}/snapshots"
-    run_available(updates(table_stream(spark, root, table)), log, f"{base}/checkpoint")
+    stream = table_stream(spark, root, table)
+    run_available(updates(stream) if updates else stream, log, f"{base}/checkpoint", summarise)
     compact_changes(spark, log, snapshots, reduce)
     return log, snapshots
 
 
 def ledger_stream_on_hand_job(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    log, snaps = _run(spark, root, "item_ledger", "stream_on_hand", on_hand_updates, on_hand_reduce, state_dir)
+    log, snaps = _run(spark, root, "item_ledger", "stream_on_hand", None, on_hand_reduce, state_dir, on_hand_sums)
     return on_hand_current(spark, log, snaps)
 
 
 def ledger_stream_monthly_demand_job(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    log, snaps = _run(spark, root, "item_ledger", "stream_monthly", monthly_demand_updates, monthly_demand_reduce, state_dir)
+    log, snaps = _run(spark, root, "item_ledger", "stream_monthly", None, monthly_demand_reduce, state_dir, monthly_demand_sums)
     return monthly_demand_current(spark, log, snaps)
 
 

@@ -10,10 +10,10 @@ from stockwise.streaming.changelog import ChangeLogSink, compact_changes, folder
 from stockwise.streaming.streams import (
     monthly_demand_current,
     monthly_demand_reduce,
-    monthly_demand_updates,
+    monthly_demand_sums,
     on_hand_current,
     on_hand_reduce,
-    on_hand_updates,
+    on_hand_sums,
 )
 
 
@@ -40,15 +40,15 @@ def test_on_hand_and_monthly_survive_restarts(spark, sf001, tmp_path):
 
     land(1)
     land(2)
-    run_available(on_hand_updates(folder_stream(spark, str(inbox), schema, 1)), log_oh, ck_oh)
-    run_available(monthly_demand_updates(folder_stream(spark, str(inbox), schema, 1)), log_md, ck_md)
+    run_available(folder_stream(spark, str(inbox), schema, 1), log_oh, ck_oh, on_hand_sums)
+    run_available(folder_stream(spark, str(inbox), schema, 1), log_md, ck_md, monthly_demand_sums)
     snap_oh, snap_md = str(tmp_path / "snap_oh"), str(tmp_path / "snap_md")
     compact_changes(spark, log_oh, snap_oh, on_hand_reduce)
     compact_changes(spark, log_md, snap_md, monthly_demand_reduce)
     land(3)
     for _ in range(2):
-        run_available(on_hand_updates(folder_stream(spark, str(inbox), schema, 1)), log_oh, ck_oh)
-        run_available(monthly_demand_updates(folder_stream(spark, str(inbox), schema, 1)), log_md, ck_md)
+        run_available(folder_stream(spark, str(inbox), schema, 1), log_oh, ck_oh, on_hand_sums)
+        run_available(folder_stream(spark, str(inbox), schema, 1), log_md, ck_md, monthly_demand_sums)
     assert _rows(on_hand_current(spark, log_oh)) == _rows(quantity_on_hand(ledger))
     assert _rows(monthly_demand_current(spark, log_md)) == _rows(monthly_demand(ledger))
     # Reads from the snapshot plus newer batches agree with the whole log.
@@ -65,3 +65,12 @@ def test_replayed_batch_leaves_one_copy(spark, tmp_path):
     sink(batch, 1)
     sink(batch, 1)
     assert spark.read.parquet(str(tmp_path / "log")).count() == 2
+
+
+def test_older_postings_that_arrive_last_still_count(spark, sf001, tmp_path):
+    ledger = read_table(spark, sf001, "item_ledger")
+    inbox, log, checkpoint = (str(tmp_path / name) for name in ("inbox", "log", "checkpoint"))
+    for company in ("company = 'C1'", "company <> 'C1'"):  # the live company first, then the legacy ones
+        ledger.filter(company).coalesce(1).write.mode("append").parquet(inbox)
+        run_available(folder_stream(spark, inbox, ledger.schema), log, checkpoint, monthly_demand_sums)
+    assert _rows(monthly_demand_current(spark, log)) == _rows(monthly_demand(ledger))
