@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import functools
 import struct
-from array import array
 from os.path import commonprefix
 
 import pandas as pd
@@ -116,7 +115,7 @@ class PrefixEncoder:
         )
 
     def decode(self, packed: bytes) -> str:
-        ids = struct.unpack(f"<{len(packed) // 4}I", packed) if struct.pack("=I", 1) != struct.pack("<I", 1) else array("I", packed)
+        ids = struct.unpack(f"<{len(packed) // 4}I", packed)
         return b"".join(map(self.vocabulary.pieces.__getitem__, ids)).decode("utf-8", errors="replace")
 
 
