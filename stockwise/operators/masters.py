@@ -340,15 +340,26 @@ def apply_exclusions_job(spark: SparkSession, root: str) -> DataFrame:
     return apply_exclusions(upsert_items(read_table(spark, root, "item_master")))
 
 
-def apply_manual_exclusions(rule_based: DataFrame, manual: DataFrame) -> DataFrame:
-    """Rule-based exclusions (per item) merged with manual per-location
-    exclusions (item_no, location_code, reason); for an item with a
-    manual row, the manual rows win over its rule-based one."""
-    rules = rule_based.join(manual.select("item_no").distinct(), "item_no", "left_anti").select(
-        "item_no", F.lit(None).cast("string").alias("location_code"), "reason", F.lit("rule").alias("source")
-    )
-    hand = manual.select("item_no", "location_code", "reason", F.lit("manual").alias("source"))
-    return rules.unionByName(hand)
+def apply_manual_exclusions(rule_based: DataFrame, ledger: DataFrame, supplement: DataFrame) -> DataFrame:
+    """Excluded (item, location) pairs: rules apply wherever the ledger holds
+    the item, and a manual decision for a pair overrides them.
+
+    ``supplement`` has item_no and decisions, a list of (location_code,
+    excluded, reason); the last one for a pair counts, and one that doesn't say
+    excludes.  A null location is a location of its own.
+    """
+    decisions = supplement.select("item_no", F.posexplode("decisions").alias("_pos", "_d")).filter(F.col("_d").isNotNull())
+    manual = decisions.groupBy("item_no", F.col("_d.location_code").alias("location_code")).agg(F.max_by("_d", "_pos").alias("_d"))
+    rules = ledger.select("item_no", "location_code").distinct().join(rule_based, "item_no")
+    decided = (rules["item_no"] == manual["item_no"]) & rules["location_code"].eqNullSafe(manual["location_code"])
+    left = rules.join(manual, decided, "left_anti").select("item_no", "location_code", F.lit("rule").alias("source"), "reason")
+    excluded = manual.filter(F.coalesce("_d.excluded", F.lit(True)))
+    return left.unionByName(excluded.select("item_no", "location_code", F.lit("manual").alias("source"), F.col("_d.reason").alias("reason")))
+
+
+def apply_manual_exclusions_job(spark: SparkSession, root: str) -> DataFrame:
+    rules = apply_exclusions(upsert_items(read_table(spark, root, "item_master")))
+    return apply_manual_exclusions(rules, read_table(spark, root, "item_ledger"), read_table(spark, root, "item_supplement"))
 
 
 def apply_on_hand_job(spark: SparkSession, root: str) -> DataFrame:

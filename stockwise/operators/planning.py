@@ -262,6 +262,13 @@ def safety_stock(abc: DataFrame) -> DataFrame:
 # Default service level when no target is given for an ABC x XYZ cell.
 DEFAULT_SERVICE_LEVEL = 0.95
 
+# Target service levels by ABC and XYZ class.
+SERVICE_LEVELS = {
+    ("A", "X"): 0.98, ("A", "Y"): 0.97, ("A", "Z"): 0.95,
+    ("B", "X"): 0.96, ("B", "Y"): 0.94, ("B", "Z"): 0.92,
+    ("C", "X"): 0.92, ("C", "Y"): 0.90,
+}
+
 
 def service_level_safety_stock(
     abc: DataFrame,
@@ -288,6 +295,7 @@ def service_level_safety_stock(
     for a, x in cells:
         z_pairs += [F.lit(f"{a}{x}"), F.lit(NormalDist().inv_cdf(levels.get((a, x), DEFAULT_SERVICE_LEVEL)))]
     z_map = F.create_map(*z_pairs)
+    level_map = F.create_map(*[F.lit(v) for a, x in cells for v in (f"{a}{x}", levels.get((a, x), DEFAULT_SERVICE_LEVEL))])
     daily = (
         lookback_usage(ledger, as_of)
         .groupBy(*PAIR, "posting_date")
@@ -305,11 +313,13 @@ def service_level_safety_stock(
     j = _pair_join(abc.select(*PAIR, "abc_class"), xyz.select(*PAIR, "xyz_class"), "left")
     j = _pair_join(j, daily, "left").join(lead, F.col("item_no") == F.col("_li"), "left")
     lead_days = F.when(F.col("_lt") > 0, F.col("_lt")).otherwise(F.lit(DEFAULT_LEAD_DAYS))
-    z = F.element_at(z_map, F.concat(F.col("abc_class"), F.coalesce("xyz_class", F.lit("Z"))))
+    cell = F.concat(F.col("abc_class"), F.coalesce("xyz_class", F.lit("Z")))
+    z = F.element_at(z_map, cell)
     return j.select(
         *PAIR,
         "abc_class",
         F.coalesce("xyz_class", F.lit("Z")).alias("xyz_class"),
+        F.element_at(level_map, cell).alias("service_level"),
         z.alias("z"),
         F.coalesce(sigma, F.lit(0.0)).alias("daily_std_dev"),
         lead_days.cast("int").alias("lead_days"),
@@ -453,6 +463,13 @@ def safety_stock_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     return safety_stock(abc_classes(daily_usage(ledger, as_of), items)).drop("adu")
 
 
+def service_level_safety_stock_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    ledger, items = _tables(spark, root)
+    abc = abc_classes(daily_usage(ledger, as_of), items)
+    stock = service_level_safety_stock(abc, xyz_classes(ledger, as_of), ledger, items, SERVICE_LEVELS, as_of)
+    return stock.drop("z").withColumnRenamed("daily_std_dev", "daily_std")
+
+
 def replenishment_plan_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     ledger, items = _tables(spark, root)
     return replenishment_plan(safety_stock(abc_classes(daily_usage(ledger, as_of), items)), items)

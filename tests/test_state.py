@@ -48,11 +48,15 @@ def test_on_hand_last_mode_takes_last_location(spark):
     assert masters.apply_on_hand(items, qoh, mode="last", order=["seq"]).first()["qty_on_hand"] == 7
 
 
-def test_manual_exclusions_win(spark):
-    rules = spark.createDataFrame([("A", "blocked"), ("B", "no category")], "item_no string, reason string")
-    manual = spark.createDataFrame([("A", "01", "discontinued here")], "item_no string, location_code string, reason string")
-    got = {(r["item_no"], r["location_code"]): r["reason"] for r in masters.apply_manual_exclusions(rules, manual).collect()}
-    assert got == {("A", "01"): "discontinued here", ("B", None): "no category"}
+def test_manual_exclusions_win_per_location(spark):
+    rules = spark.createDataFrame([("A", "rule"), ("B", "rule")], "item_no string, reason string")
+    ledger = spark.createDataFrame([("A", "L1"), ("A", "L1"), ("A", None), ("B", "L1"), ("C", "L1")], "item_no string, location_code string")
+    decisions = "item_no string, decisions array<struct<location_code string, excluded boolean, reason string>>"
+    supplement = spark.createDataFrame(
+        [("A", [(None, False, "keep")]), ("B", [("L1", False, "x"), ("L1", None, "by hand")]), ("C", []), ("D", [("L9", True, None)]), ("E", None)], decisions
+    )
+    got = {tuple(r) for r in masters.apply_manual_exclusions(rules, ledger, supplement).collect()}
+    assert got == {("A", "L1", "rule", "rule"), ("B", "L1", "manual", "by hand"), ("D", "L9", "manual", None)}
 
 
 def test_header_resolution_and_missing_column():
@@ -86,3 +90,22 @@ def test_service_level_safety_stock(spark, sf001):
     assert out.count() == abc.count()
     assert out.filter(F.col("safety_stock") < 0).count() == 0
     assert abs(out.first()["z"] - 1.6448536) < 1e-6
+
+
+def test_service_level_job_has_a_row_for_each_usage_row(spark, sf001):
+    """Deviation and stock against days listed one by one."""
+    from datetime import date, timedelta
+    from statistics import NormalDist, stdev
+
+    out = {(r.item_no, r.location_code): r for r in planning.service_level_safety_stock_job(spark, sf001).collect()}
+    assert len(out) == planning.daily_usage_job(spark, sf001).count()
+    totals = {}
+    for r in planning.lookback_usage(spark.read.parquet(f"{sf001}/item_ledger.parquet")).collect():
+        days = totals.setdefault((r.item_no, r.location_code), {})
+        days[r.posting_date] = days.get(r.posting_date, 0) + float(r.usage_qty)
+    first = date(2026, 6, 30) - timedelta(days=181)
+    for pair, days in list(totals.items())[:200]:
+        r, daily = out[pair], [days.get(first + timedelta(days=i), 0.0) for i in range(182)]
+        level = planning.SERVICE_LEVELS.get((r.abc_class, r.xyz_class), 0.95)
+        assert r.service_level == level and abs(r.daily_std - stdev(daily)) < 1e-6 * max(1, r.daily_std)
+        assert abs(r.safety_stock - NormalDist().inv_cdf(level) * r.daily_std * r.lead_days**0.5) < 1e-6 * max(1, r.safety_stock)
