@@ -132,7 +132,8 @@ def encode_column(text, tokenizer: str | None = None):
         encoder = _encoder(tokenizer)
         return pd.Series([encoder.encode(t or "") for t in texts], dtype=object)
 
-    return encode(text)
+    # Spark would encode anew wherever the ids are used, were the function known to be deterministic.
+    return encode.asNondeterministic()(text)
 
 
 def decode_column(token_ids, tokenizer: str | None = None):
