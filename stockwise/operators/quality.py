@@ -150,30 +150,16 @@ def ledger_value_link_check(values: DataFrame, ledger: DataFrame) -> DataFrame:
     return missing.unionByName(mismatch)
 
 
-def item_customer_reach(ledger: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+def item_customer_reach(ledger: DataFrame) -> DataFrame:
     """Approximate distinct customers per item from ledger sales.
 
-    Items are first counted with HyperLogLog++ (relative standard error
-    ``rsd``), which ships only fixed-size sketches through the shuffle.
-    Items whose estimate is under ``exact_below`` are then counted
-    exactly with a two-level aggregate over just their (item, customer)
-    pairs, so small counts are exact while a large item never has its
-    customers shuffled.
+    One theta sketch per item, of at most 2**14 hashes: exact while an item
+    has fewer customers, and within 1 % (standard error) beyond.  Only
+    sketches are shuffled.
     """
-    sales = ledger.filter(
-        (decode_entry_type("entry_type") == "Sale") & ~is_blank("source_no")
-    ).select("item_no", F.trim("source_no").alias("customer"))
-    approx = sales.groupBy("item_no").agg(F.approx_count_distinct("customer", rsd).alias("approx"))
-    small = approx.filter(F.col("approx") < exact_below).select("item_no")
-    exact = (
-        sales.join(small, "item_no", "left_semi")
-        .groupBy("item_no", "customer")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy("item_no")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    j = approx.join(exact, "item_no", "left")
-    return j.select("item_no", F.coalesce("exact", "approx").cast("double").alias("customers"))
+    sales = ledger.filter((decode_entry_type("entry_type") == "Sale") & ~is_blank("source_no"))
+    reach = sales.groupBy("item_no").agg(F.theta_sketch_agg(F.trim("source_no"), 14).alias("sketch"))
+    return reach.select("item_no", F.theta_sketch_estimate("sketch").cast("double").alias("customers"))
 
 
 def reject_audit_job(spark: SparkSession, root: str) -> DataFrame:

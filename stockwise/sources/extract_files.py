@@ -180,9 +180,10 @@ def read_extract_csv(
     """All complete CSV files of ``entity`` as strings with canonical
     columns, ``file_name`` and ``row_no`` (1-based position in its file).
 
-    Files are read whole (``multiLine``), so quoted line breaks stay in
-    their field and a file's rows keep their order; numbering them is a
-    window over one file, which is already one task.
+    An extract is one file or a folder of part files.  Parts are read whole
+    (``multiLine``), so quoted line breaks stay in their field and rows keep
+    their order.  Rows are numbered within their part, which is already one
+    task, and go on from the parts before it.
     """
     groups: dict[str, list[str]] = {}
     for path in complete_files(spark, folder, entity):
@@ -213,7 +214,12 @@ def read_extract_csv(
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     file_name = F.regexp_extract("_path", r"([^/]+\.csv)(/[^/]*)?$", 1)
-    numbered = out.withColumn("row_no", F.row_number().over(Window.partitionBy("_path").orderBy("_seq")))
+    parts = out.groupBy("_path").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(F.regexp_extract("_path", r"^(.+?\.csv)(/[^/]*)?$", 1)).orderBy("_path")
+    before = F.coalesce(F.sum("_rows").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = parts.select("_path", before.alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_path").orderBy("_seq"))
+    numbered = out.withColumn("_within", within).join(parts, "_path").withColumn("row_no", F.col("_before") + F.col("_within"))
     cols = [c for c in out.columns if c not in ("_path", "_seq")]
     return numbered.select(file_name.alias("file_name"), F.col("row_no").cast("int").alias("row_no"), *cols)
 
@@ -228,7 +234,10 @@ def feed_scan(
 
     ``fields`` maps each output column to its feed field; values are
     trimmed strings, and output ``columns`` with no feed field are blank.
-    Returns (rows, quarantined pages with their raw text).
+    Returns (rows, quarantined pages and records with their raw text): a
+    record that is no JSON object is set aside alone, without its page.
+    Numbers in the other records of such a page lose trailing zeros.  Null
+    records hold nothing and are skipped.
     """
     record = StructType([StructField(f, StringType()) for f in fields.values()])
     page = StructType([StructField("value", ArrayType(record)), StructField("_corrupt", StringType())])
@@ -239,12 +248,16 @@ def feed_scan(
         .json(folder)
         .withColumn("page_file", F.col("_metadata.file_name"))
     )
+    whole = pages.filter(F.col("_corrupt").isNull()).select(F.explode("value").alias("r"))
     # The parsed column is referenced too: Spark refuses a query on the
     # corrupt-record column alone.
-    bad = pages.filter(F.col("_corrupt").isNotNull() & F.col("value").isNull()).select(
-        "page_file", F.col("_corrupt").alias("raw")
-    )
-    rows = pages.filter(F.col("_corrupt").isNull()).select(F.explode("value").alias("r"))
+    broken = pages.filter(F.col("_corrupt").isNotNull() & F.col("value").isNull())
+    broken = broken.select("page_file", "_corrupt", F.from_json("_corrupt", "value array<string>")["value"].alias("texts"))
+    records = broken.select("page_file", F.explode("texts").alias("raw"))
+    is_object = F.col("raw").startswith("{")
+    rescued = records.filter(is_object).select(F.from_json("raw", record).alias("r"))
+    rows = whole.unionByName(rescued).filter(F.col("r").isNotNull())
+    bad = broken.filter(F.col("texts").isNull()).select("page_file", F.col("_corrupt").alias("raw")).unionByName(records.filter(~is_object))
     out_cols = list(columns or fields.keys())
     select = [
         (F.trim(F.col(f"r.{fields[c]}")) if c in fields else F.lit("")).alias(c)

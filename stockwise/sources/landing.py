@@ -13,18 +13,20 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise import DEFAULT_AS_OF
 from stockwise.session import run_dir
 from stockwise.sources import read_table
 from stockwise.sources.extract_files import NO_NULL_TEXT
-from stockwise.sources.storage import list_names, rename
+from stockwise.sources.storage import exists, list_names, partition_value, rename
 
 PART = "_company_part"
 DEFAULT_COMPANY = "C1"
+NO_COMPANY = "none"
 
 
 def export_dated(
@@ -36,15 +38,15 @@ def export_dated(
 ) -> DataFrame:
     """Write ``df`` as one dated CSV extract per company under ``out_dir``.
 
-    Returns (company, file_name, rows).  Frames without a company column
-    are extracted for the live company.  A final name that already exists
-    was completed earlier and is kept as it is.
+    Returns (company, file_name, rows), counted in the written files.
+    Frames without a company column are extracted for the live company;
+    rows with a blank company get a file named for ``NO_COMPANY``.  A
+    rerun on the same day replaces the day's files: the earlier one is
+    kept under a name that ends ``.replaced``, which no reader takes.
     """
     spark = df.sparkSession
     stamp = dt.date.fromisoformat(as_of).strftime("%Y%m%d")
     company = F.col(company_col) if company_col and company_col in df.columns else F.lit(DEFAULT_COMPANY)
-    # The per-company count recomputes the extract, but Catalyst prunes it
-    # to the company column, which is cheaper than caching every column.
     tagged = df.withColumn(PART, company)
     staging = f"{out_dir}/{entity}_{stamp}_{uuid.uuid4().hex}.partial"
     (
@@ -55,22 +57,30 @@ def export_dated(
         .option("ignoreTrailingWhiteSpace", False)
         .csv(staging)
     )
-    counts = {r[PART]: r["rows"] for r in tagged.groupBy(PART).agg(F.count(F.lit(1)).alias("rows")).collect()}
-    written = {n.split("=", 1)[1]: n for n in list_names(spark, staging) if n.startswith(f"{PART}=")}
     out = []
-    for comp in sorted(counts):
-        name = f"{entity}_{comp}_{stamp}.csv"
-        rename(spark, f"{staging}/{written[comp]}", f"{out_dir}/{name}")
-        out.append((comp, name, counts[comp]))
+    for folder in list_names(spark, staging):
+        if not folder.startswith(f"{PART}="):
+            continue
+        comp = partition_value(folder)
+        name = f"{entity}_{NO_COMPANY if comp is None else quote(comp, safe=' ')}_{stamp}.csv"
+        rows = _csv_reader(spark).csv(f"{staging}/{folder}").count()
+        if exists(spark, f"{out_dir}/{name}"):
+            rename(spark, f"{out_dir}/{name}", f"{out_dir}/{name}.{uuid.uuid4().hex}.replaced")
+        if not rename(spark, f"{staging}/{folder}", f"{out_dir}/{name}"):
+            raise FileExistsError(f"{out_dir}/{name} was published by another run meanwhile")
+        out.append((comp, name, rows))
     return spark.createDataFrame(out, "company string, file_name string, rows bigint")
 
 
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("nullValue", NO_NULL_TEXT)
+
+
 def read_landed(spark: SparkSession, out_dir: str, entity: str) -> DataFrame:
     """Read every complete landed file of ``entity`` (never ``.partial``)."""
     names = [n for n in list_names(spark, out_dir) if n.startswith(f"{entity}_") and n.endswith(".csv")]
     paths = [f"{out_dir}/{n}" for n in names]
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-    rows = reader.option("nullValue", NO_NULL_TEXT).csv(paths)
+    rows = _csv_reader(spark).csv(paths)
     return rows.withColumn("file_name", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+\.csv)/[^/]*$", 1))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -45,16 +46,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through a staging name, then rename it."""
+    """Write a small text file through a staging name, then rename it.
+
+    Of several writers of one path, one succeeds; the others get a
+    FileExistsError.
+    """
     staging = f"{path}.{uuid.uuid4().hex}.tmp"
     fs, p = _fs(spark, staging)
     out = fs.create(p, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
     _, final = _fs(spark, path)
-    if fs.exists(final):
+    if fs.exists(final) or not fs.rename(p, final) or fs.exists(p):
         raise FileExistsError(path)
-    fs.rename(p, final)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -80,6 +84,16 @@ def read_json(spark: SparkSession, path: str):
     return json.loads(read_text(spark, path))
 
 
+#: The folder name that stands for a null or empty partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_value(folder: str) -> str | None:
+    """The value in a partition folder's name (``column=value``), unescaped."""
+    value = folder.rstrip("/").rsplit("/", 1)[-1].split("=", 1)[1]
+    return None if value == NULL_PARTITION else unquote(value)
+
+
 class VersionedTable:
     """A table whose readers see one complete version at a time.
 
@@ -98,16 +112,25 @@ class VersionedTable:
         names = list_names(self.spark, f"{self.root}/_versions")
         return sorted(int(n[: -len(".json")]) for n in names if n.endswith(".json") and n[: -len(".json")].isdigit())
 
+    def latest(self) -> int:
+        """Number of the current version; 0 before the first."""
+        return max(self._pointers(), default=0)
+
+    def entry(self, number: int) -> dict | None:
+        return read_json(self.spark, f"{self.root}/_versions/{number:012d}.json") if number else None
+
     def current(self) -> dict | None:
-        nums = self._pointers()
-        if not nums:
-            return None
-        return read_json(self.spark, f"{self.root}/_versions/{nums[-1]:012d}.json")
+        return self.entry(self.latest())
 
     def new_version_dir(self) -> str:
         return f"{self.root}/data/{uuid.uuid4().hex}"
 
-    def commit(self, entry: dict) -> None:
-        nums = self._pointers()
-        nxt = (nums[-1] + 1) if nums else 1
-        write_json(self.spark, f"{self.root}/_versions/{nxt:012d}.json", entry)
+    def commit(self, entry: dict, after: int | None = None) -> None:
+        """Make ``entry`` the current version.
+
+        An entry derived from an earlier version names it in ``after``; if
+        another writer has committed since, FileExistsError is raised and
+        nothing changes.
+        """
+        number = (self.latest() if after is None else after) + 1
+        write_json(self.spark, f"{self.root}/_versions/{number:012d}.json", entry)

@@ -25,12 +25,12 @@ def test_customer_reach_within_five_percent(spark, sf001):
 
 
 def test_customer_reach_sketch_path(spark):
-    # Made-up sales rows: one item with many customers takes the sketch path.
-    rows = [(i, "HOT", "Sale", f"C{i:05d}") for i in range(3000)] + [(9000 + i, "COLD", "1", f"C{i % 7}") for i in range(50)]
+    # Made-up sales rows: one item with more customers than its sketch holds.
+    rows = [(i, "HOT", "Sale", f"C{i:05d}") for i in range(30000)] + [(90000 + i, "COLD", "1", f"C{i % 7}") for i in range(50)]
     led = spark.createDataFrame(rows, "entry_no long, item_no string, entry_type string, source_no string")
-    got = {r["item_no"]: r["customers"] for r in quality.item_customer_reach(led, exact_below=1000).collect()}
+    got = {r["item_no"]: r["customers"] for r in quality.item_customer_reach(led).collect()}
     assert got["COLD"] == 7
-    assert abs(got["HOT"] - 3000) <= 150
+    assert abs(got["HOT"] - 30000) <= 1500
 
 
 def test_lead_time_quantiles_rank_error(spark, sf001):

@@ -1,7 +1,9 @@
 """Second runs: older changes, shipped sources, empty entities and a stop between landing and checkpoint."""
 
+import json
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockwise.operators.backlog import open_supply_keys
@@ -9,7 +11,10 @@ from stockwise.operators.quality import load_document_lines
 from stockwise.operators.state import merge_state
 from stockwise.plans.backlog_refresh import SourceTable, refresh_backlog
 from stockwise.sources import read_table
+from stockwise.sources.extract_files import feed_scan, read_extract_csv
 from stockwise.sources.incremental import KeyCheckpoint, extract_increment
+from stockwise.sources.landing import export_dated, read_landed
+from stockwise.sources.storage import VersionedTable
 
 
 def test_an_older_change_does_not_replace_a_newer_state(spark):
@@ -50,3 +55,53 @@ def test_a_batch_landed_before_a_stop_is_not_landed_again(spark, sf001, tmp_path
     extract_increment(spark, ledger, out, KeyCheckpoint(spark, str(tmp_path / "kept")))
     landed = spark.read.parquet(*(str(p) for p in (tmp_path / "out").glob("company=C1/batch=*")))
     assert landed.count() == ledger.count() and set(landed.columns) == set(ledger.columns)
+
+
+def test_a_version_derived_from_an_older_one_is_refused(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.commit({"n": 1})
+    seen = table.latest()
+    table.commit({"n": 2}, after=seen)
+    with pytest.raises(FileExistsError):
+        table.commit({"n": 3}, after=seen)
+    assert table.current() == {"n": 2}
+
+
+def test_overlapping_refreshes_keep_both_sources(spark, tmp_path):
+    first, second = (SourceTable(spark, str(tmp_path / "t")) for _ in range(2))
+    rows = spark.createDataFrame([("A", 1), ("B", 1), ("C/1 %", 1), (None, 1)], "source_system string, x int")
+    first.load_all(rows)
+    commit = first.versions.commit
+
+    def commit_late(entry, after=None):
+        first.versions.commit = commit
+        second.replace("B", rows.where("source_system = 'B'").withColumn("x", F.lit(2)))
+        commit(entry, after=after)
+
+    first.versions.commit = commit_late
+    first.replace("A", rows.where("source_system = 'A'").withColumn("x", F.lit(3)))
+    assert {r.source_system: r.x for r in first.read().collect()} == {"A": 3, "B": 2, "C/1 %": 1, None: 1}
+
+
+def test_a_rerun_publishes_the_new_rows(spark, tmp_path):
+    out = str(tmp_path / "landing")
+    rows = spark.createDataFrame([("C1", "a"), ("C1", "b"), (None, "c"), ("D/2", "two\nlines")], "company string, v string")
+    export_dated(rows.where("v != 'b'"), "Items", out, "2026-06-30")
+    files = {r.company: (r.file_name, r.rows) for r in export_dated(rows, "Items", out, "2026-06-30").collect()}
+    assert files["C1"] == ("Items_C1_20260630.csv", 2) and files[None] == ("Items_none_20260630.csv", 1) and files["D/2"][1] == 1
+    assert sorted(r.v for r in read_landed(spark, out, "Items").collect()) == ["a", "b", "c", "two\nlines"]
+
+
+def test_rows_are_numbered_across_the_parts_of_a_file(spark, tmp_path):
+    out = str(tmp_path / "landing")
+    export_dated(spark.range(100).selectExpr("'C1' AS company", "id").repartitionByRange(4, "id"), "Items", out, "2026-06-30")
+    back = read_extract_csv(spark, out, "Items", {"id": "id"}).orderBy("row_no").collect()
+    assert [(r.row_no, r.id) for r in back] == [(i + 1, str(i)) for i in range(100)]
+
+
+def test_a_bad_record_costs_only_itself(spark, tmp_path):
+    # Made-up feed page with records that are no objects.
+    (tmp_path / "page.json").write_text(json.dumps({"value": [{"No": " 1 "}, "broken", 7, None, {"No": "2"}]}))
+    rows, bad = feed_scan(spark, str(tmp_path), {"no": "No"})
+    assert sorted(r.no for r in rows.collect()) == ["1", "2"]
+    assert sorted(r.raw for r in bad.collect()) == ["7", "broken"]
