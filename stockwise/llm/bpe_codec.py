@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import struct
+from collections.abc import Iterable
 from os.path import commonprefix
 
 import pandas as pd
@@ -24,13 +25,18 @@ from stockwise.sources.tables import read_table
 REMEMBERED_PIECES = 300_000
 REMEMBERED_PAIRS = 1_000_000
 
+#: Characters of text whose new pieces are learned in one walk.
+LEARNED_TOGETHER = 4_000_000
+
 
 class PrefixEncoder:
     """Encodings of pieces, as packed little-endian 32-bit ids."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.longest = max(map(len, vocabulary.ids))
+        self.longest: dict[bytes, int] = {}  # length of the longest token with each three-byte ending
+        for token in vocabulary.ids:
+            self.longest[token[-3:]] = max(len(token), self.longest.get(token[-3:], 0))
         self.made_from = {merged: (rank, pair) for pair, (rank, merged) in vocabulary.merges.items()}
         self.packed: dict[str, bytes] = {}
         self.apart: dict[tuple[int, int], bool] = {}
@@ -82,18 +88,25 @@ class PrefixEncoder:
         with which it shares its longest prefix, so the walk steps back to the
         end of that prefix and goes on from there.
         """
-        ids, token_bytes = self.vocabulary.ids, self.vocabulary.pieces
+        find, token_bytes = self.vocabulary.ids.get, self.vocabulary.pieces
+        longest, known_apart = self.longest.get, self.apart.get
         last: list[int] = [-1]  # last token of each prefix on the path from the root
         path = b""
         for word, piece in sorted((p.encode(), p) for p in pieces):
             shared = len(commonprefix((path, word)))
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    token = ids.get(word[start:end])
-                    if token is not None and (start == 0 or self.stays_apart(last[start], token)):
-                        last.append(token)
-                        break
+                start = max(0, end - longest(word[max(0, end - 3) : end], 2))
+                while True:
+                    token = find(word[start:end])
+                    if token is not None:
+                        if start == 0:
+                            break
+                        apart = known_apart((last[start], token))
+                        if apart or (apart is None and self.stays_apart(last[start], token)):
+                            break
+                    start += 1
+                last.append(token)
             tokens, end = [], len(word)
             while end:
                 tokens.append(last[end])
@@ -101,18 +114,27 @@ class PrefixEncoder:
             self.packed[piece] = struct.pack(f"<{len(tokens)}I", *reversed(tokens))
             path = word
 
-    def encode(self, text: str) -> bytes:
-        sections = [(section, added, split_pieces(section) if added is None else ()) for section, added in self.vocabulary.sections(text)]
-        new = {p for _, _, pieces in sections for p in pieces if p not in self.packed}
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        """Encode texts; the new pieces of many texts are learned in one walk."""
+        encoded, waiting, size = [], [], 0
+        for text in texts:
+            waiting.append([(added, split_pieces(section) if added is None else []) for section, added in self.vocabulary.sections(text)])
+            size += len(text)
+            if size >= LEARNED_TOGETHER:
+                encoded += self._encode_split(waiting)
+                waiting, size = [], 0
+        return encoded + self._encode_split(waiting)
+
+    def _encode_split(self, texts: list[list[tuple[int | None, list[str]]]]) -> list[bytes]:
+        wanted = set().union(*(pieces for sections in texts for _, pieces in sections))
+        new = wanted.difference(self.packed)
         if len(self.packed) + len(new) > REMEMBERED_PIECES:
             self.packed.clear()
-            new = {p for _, _, pieces in sections for p in pieces}
+            new = wanted
         if new:
             self.learn(new)
-        return b"".join(
-            struct.pack("<I", added) if added is not None else b"".join(map(self.packed.__getitem__, pieces))
-            for _, added, pieces in sections
-        )
+        packed = self.packed.__getitem__
+        return [b"".join(struct.pack("<I", added) if added is not None else b"".join(map(packed, pieces)) for added, pieces in sections) for sections in texts]
 
     def decode(self, packed: bytes) -> str:
         ids = struct.unpack(f"<{len(packed) // 4}I", packed)
@@ -130,7 +152,7 @@ def encode_column(text, tokenizer: str | None = None):
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
         encoder = _encoder(tokenizer)
-        return pd.Series([encoder.encode(t or "") for t in texts], dtype=object)
+        return pd.Series(encoder.encode(t or "" for t in texts), dtype=object)
 
     # Spark would encode anew wherever the ids are used, were the function known to be deterministic.
     return encode.asNondeterministic()(text)

@@ -28,7 +28,7 @@ def ids(text):
 def test_any_text_like_the_library(text):
     assert token_counts.count_text(text) == len(ids(text))
     encoder = bpe_codec._encoder(None)
-    packed = encoder.encode(text)
+    [packed] = encoder.encode([text])
     assert list(struct.unpack(f"<{len(packed) // 4}I", packed)) == ids(text)
     assert encoder.decode(packed) == LIBRARY.decode(ids(text), skip_special_tokens=False)
 
