@@ -138,7 +138,8 @@ def log_weight(spark: SparkSession, text, ratios: np.ndarray):
                 weights.append(STANDARD_LENGTH * total / (len(words) + repeats) if words else None)
             yield pd.Series(weights, dtype="float64")
 
-    return weigh(text)
+    # Spark would weigh anew for each use of the weight, were the function known to be deterministic.
+    return weigh.asNondeterministic()(text)
 
 
 def fit_cut(weights: DataFrame) -> float:
