@@ -7,13 +7,16 @@ their weighted Jaccard similarity.  Samples are banded; documents that agree in
 a band are candidates, and a candidate counts once the similarity of the texts
 themselves is high enough.  Linked documents form a class.
 
-Within a band, documents are compared to one of them, not each to each; those
-unlike it are compared among themselves in the next round.
+Within a band, documents are first compared to one of them, and those unlike it
+among themselves in the next round.  That joins large groups of copies at little
+cost.  Then every two documents of a band that are still in different classes
+are compared, so no candidate is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -31,9 +34,12 @@ SIMILARITY = 0.8
 #: Two documents at the least similarity agree in no band once in 5,000 times.
 BANDS, SAMPLES_IN_BAND = 12, 3
 
-#: Rounds of comparison within bands.
+#: Rounds in which texts are compared to the first of their band, before the rest are compared each to each.
 ROUNDS = 4
 
+#: Texts of a band that one task compares with as many others at a time.
+BLOCK = 512
+
 #: Hash buckets in which document frequencies are counted.
 FREQUENCY_BUCKETS = 1 << 18
 
@@ -159,10 +165,11 @@ def similarity(spark: SparkSession, text, other, weights: np.ndarray):
     return compare(text, other)
 
 
-def link_similar(banded: DataFrame, texts: DataFrame, weights: np.ndarray, folder: str) -> DataFrame:
-    """Links (text_key, other) between texts that agree in a band and are similar.
+def link_to_first(banded: DataFrame, texts: DataFrame, weights: np.ndarray, folder: str) -> DataFrame:
+    """Links (text_key, other) between similar texts, of which one is the first in a band.
 
-    ``banded`` has text_key and band, ``texts`` text_key and text.
+    ``banded`` has text_key and band, ``texts`` text_key and text.  The texts
+    that share a band stay in ``folder``, and so do their bands.
     """
     spark = banded.sparkSession
     links = None
@@ -190,6 +197,80 @@ def link_similar(banded: DataFrame, texts: DataFrame, weights: np.ndarray, folde
     return links
 
 
+def class_links(cell: list[tuple[str, bool, bool, np.ndarray, np.ndarray]]) -> list[tuple[str, str]]:
+    """Pairs of labels that similar texts of a cell join; those that follow from others are left out.
+
+    A text has its label, whether it is among those to compare and those to
+    compare with, its shingles and their weights.
+    """
+    others = [x for x in cell if x[2]]
+    if not others:
+        return []
+    labels = sorted({x[0] for x in cell})
+    number = {label: i for i, label in enumerate(labels)}
+    joined, classes = np.arange(len(labels)), np.array([number[x[0]] for x in others])
+    sizes, totals = np.array([len(x[3]) for x in others]), np.array([x[4].sum() for x in others])
+    grams = np.concatenate([x[3] for x in others])
+    order = grams.argsort()
+    grams, weights, owner = grams[order], np.concatenate([x[4] for x in others])[order], np.repeat(np.arange(len(others)), sizes)[order]
+    links = []
+    for label, compared, _, mine, weight in cell:
+        own = joined[number[label]]
+        if not compared or (joined[classes] == own).all():
+            continue
+        start = np.searchsorted(grams, mine)
+        times = np.searchsorted(grams, mine, "right") - start
+        at = np.repeat(start - np.cumsum(times) + times, times) + np.arange(times.sum())
+        n = np.bincount(owner[at], minlength=len(others))
+        shared = np.bincount(owner[at], np.minimum(weights[at], np.repeat(weight, times)), len(others))
+        alike = np.maximum(n / (len(mine) + sizes - n), shared / (weight.sum() + totals - shared)) >= SIMILARITY
+        for other in np.unique(joined[classes[alike]]):
+            if other != own:
+                links.append((labels[own], labels[other]))
+                joined[joined == other] = own
+    return links
+
+
+def link_classes(banded: DataFrame, labels: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Links (text_key, other) between the labels of classes with similar texts in a common band.
+
+    In each band, the texts outside its largest class are compared to all.
+    Both are cut into blocks, and each two blocks are a cell of their own, so
+    a task's memory does not grow with the band.
+    """
+    members = banded.join(labels, "text_key", "left").withColumn("label", F.coalesce("label", "text_key"))
+    classes = members.groupBy("band", "label").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("text_key")).alias("content"))
+    bands = classes.groupBy("band").agg(F.max(F.struct("n", "label")).alias("largest"), F.sum("n").alias("n"), F.bit_xor("content").alias("content"))
+    # Two texts alone in a band have been compared; bands of the same texts count once.
+    bands = bands.where("n > 2 and largest.n < n").dropDuplicates(["n", "content"])
+    bands = bands.select("band", F.col("largest.label").alias("largest"), F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("rows"), F.ceil(F.col("n") / BLOCK).alias("columns"))
+    placed = members.join(bands, "band").withColumn("outside", F.col("label") != F.col("largest"))
+    placed = placed.withColumns({"in_row": F.expr("pmod(xxhash64(text_key), rows)"), "in_column": F.expr("pmod(xxhash64(text_key), columns)")})
+    along = F.expr("transform(sequence(0L, rows - 1), x -> struct(x as row, in_column as column))")
+    across = F.expr("transform(sequence(0L, columns - 1), x -> struct(in_row as row, x as column))")
+    cells = placed.join(texts, "text_key").withColumn("cell", F.explode(F.when(F.col("outside"), F.array_union(along, across)).otherwise(along)))
+    cells = cells.select(
+        "band", "cell.row", "cell.column", "label", (F.col("outside") & (F.col("cell.row") == F.col("in_row"))).alias("compared"), (F.col("cell.column") == F.col("in_column")).alias("other"), "text"
+    )
+    broadcast = banded.sparkSession.sparkContext.broadcast(weights)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rarity, hashes = broadcast.value, WordHashes()
+
+        def weigh(label: str, compared: bool, other: bool, text: str) -> tuple[str, bool, bool, np.ndarray, np.ndarray]:
+            grams, counts = shingles(hashes.of(text))
+            return label, compared, other, grams, counts * rarity[buckets(grams)]
+
+        found = set()
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for _, cell in groupby(rows, lambda row: row[:3]):
+            found.update(class_links([weigh(*row[3:]) for row in cell]))
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in (0, 1)], ["text_key", "other"])
+
+    key = ["band", "row", "column"]
+    return cells.repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "text_key string, other string")
+
+
 def components(links: DataFrame, folder: str) -> DataFrame:
     """Connected components of links (text_key, other): each key with the least key of its component.
 
@@ -217,6 +298,19 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         labels = moved.drop("before")
 
 
+def similar_classes(banded: DataFrame, texts: DataFrame, weights: np.ndarray, folder: str) -> DataFrame:
+    """Label of the class of each text (text_key, label) that is similar to another one in its bands."""
+    spark = banded.sparkSession
+    labels = components(link_to_first(banded, texts, weights, folder), f"{folder}/first")
+    pairs = spark.read.parquet(f"{folder}/pairs-0")
+    shared = pairs.select("text_key", "band").union(pairs.select("other", "band").distinct())
+    joined = components(link_classes(shared, labels, spark.read.parquet(f"{folder}/texts"), weights), f"{folder}/rest")
+    # A label that is joined may be a text's own key, without a link so far.
+    labels = labels.union(joined.join(labels, "text_key", "leftanti").select("text_key", F.col("text_key").alias("label")))
+    joined = joined.select(F.col("text_key").alias("label"), F.col("label").alias("least"))
+    return labels.join(joined, "label", "left").select("text_key", F.coalesce("least", "label").alias("label"))
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """Class of near duplicates of every row of ``documents`` (doc_id, text).
 
@@ -233,7 +327,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     signatures = spark.read.parquet(f"{folder}/signatures")
     banded = signatures.select("text_key", F.explode("bands").alias("band")).distinct()
     texts = keyed.groupBy("text_key").agg(F.first("text").alias("text"))
-    labels = components(link_similar(banded, texts, weights, folder), folder)
+    labels = similar_classes(banded, texts, weights, folder)
     classes = signatures.select("doc_id", "text_key").join(labels, "text_key", "left").withColumn("label", F.coalesce("label", "text_key"))
     least = classes.groupBy("label").agg(F.min("doc_id").alias("class_id"))
     return classes.join(least, "label").select("doc_id", "text_key", "class_id", F.col("label").alias("class_key"))

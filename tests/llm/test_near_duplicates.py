@@ -39,3 +39,26 @@ def test_odd_rows(spark):
     kept = keep_one_of_each(df)
     assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == [3, 7, 9, 11]
     assert near_duplicate_classes(df.limit(0)).count() == 0
+
+
+def edited(words, places, mark):
+    """``words`` with new ones at some places; each changes five shingles."""
+    return [f"{mark}-{i}" if i in places else word for i, word in enumerate(words)]
+
+
+def assert_similar_share_class(spark, texts):
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicate_classes(df).collect()}
+    pairs = list(similar_pairs(texts))
+    assert pairs and [(i, j) for i, j in pairs if classes[i] != classes[j]] == []
+
+
+def test_text_similar_to_one_member_of_a_group(spark):
+    texts = {}
+    for family in range(25):
+        base = [f"f{family}-{i}" for i in range(404)]
+        group = [edited(base, {6 + 7 * k}, f"copy{k}") for k in range(40)]
+        link = edited(base, range(10, 80, 10), "link")
+        last = edited(link, range(110, 180, 10), "last")  # similar to the link alone
+        texts |= {family * 100 + i: " ".join(words) for i, words in enumerate([*group, link, last])}
+    assert_similar_share_class(spark, texts)
