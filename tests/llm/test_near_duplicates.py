@@ -3,6 +3,9 @@
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from stockwise.llm import near_duplicates
 from stockwise.llm.near_duplicates import keep_one_of_each, near_duplicate_classes
 
 
@@ -62,3 +65,14 @@ def test_text_similar_to_one_member_of_a_group(spark):
         last = edited(link, range(110, 180, 10), "last")  # similar to the link alone
         texts |= {family * 100 + i: " ".join(words) for i, words in enumerate([*group, link, last])}
     assert_similar_share_class(spark, texts)
+
+
+def test_similar_texts_in_a_band_of_many_unlike(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda spark, text, weights: F.array(F.lit(1).cast("long")))
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    common, texts = [f"licence-{i}" for i in range(320)], {}
+    for i in range(60):
+        texts[i] = " ".join(common + [f"own{i}-{k}" for k in range(84)])
+        if i % 5 == 0:
+            texts[100 + i] = " ".join(edited(texts[i].split(), range(10, 80, 10), f"changed{i}"))
+    assert_similar_share_class(spark, texts)
