@@ -28,7 +28,7 @@ PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "key": r"(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|(?:sk|pk|ghp|gho|xox[a-z])[-_][0-9A-Za-z-]{16,})(?![0-9A-Za-z])",
     "hex": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
-    "iban": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
+    "iban": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{4}| (?=[A-Z]{0,3}[0-9])[0-9A-Z]{4}| [A-Z]{4}(?= ?[0-9A-Z]*[0-9])){2,7}(?:[0-9A-Z]{1,3}| (?=[A-Z]{0,2}[0-9])[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "phone": r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4})(?![0-9])",
     "number": r"(?<![\w-])(?:[0-9](?:[ -]?[0-9]){12,18}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])",
@@ -38,7 +38,8 @@ NAME = re.compile(rf"(?:{TITLES})\b\.?((?: [^\W\d_]{{2,}}(?:-[^\W\d_]{{2,}})*){{
 
 #: Every entity has one of these; the rest of a text is not searched.
 SIGN = re.compile("[0-9@]|AKIA|(?:sk|pk|ghp|gho|xox)[-_a-z]")
-STRETCH = re.compile(r"\S*(?: \S*[0-9]\S*)*")
+#: A stretch to search runs over parts with digits and over bank codes of four capitals.
+STRETCH = re.compile(r"\S*(?: (?:\S*[0-9]\S*|[A-Z]{4}(?= )))*")
 
 #: The start or end of an entity that tells its type and stays.
 KEPT = {"email": re.compile(r"\.[\w-]+$"), "phone": re.compile(r"^\+[0-9]{1,3}(?![0-9])"), "key": re.compile(r"^(?:AKIA|[a-z]+[-_])"), "iban": re.compile(r"^[A-Z]{2}")}
@@ -112,6 +113,8 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
     if size < 2:
         return entity
     shape = "".join(classes[c][0] if i in set(free) else c for i, c in enumerate(entity)) if len(free) < 200 else str(len(entity))
+    if kind == "iban":
+        shape = shape.replace(" ", "")  # the same account with or without blanks
     value = Permutation(size, key, f"{kind} {shape}")(value)
     out = list(entity)
     for i in reversed(free):
