@@ -1,11 +1,9 @@
-"""Mix sources to target weights by a low-discrepancy schedule.
+"""Mix sources to target weights, exact to the word.
 
-The mix is a sequence of slots of equally many words.  The golden ratio's
-multiples, taken modulo one, spread the slots evenly over the sources'
-cumulative shares, so every stretch of the mix comes close to the target
-weights.  Within its source, a slot takes the block of its rank: the source's
-documents in shuffled order, cut into blocks of a slot's size.  When the blocks
-run out, they come round again.
+Each source has a target in words.  The mix goes through the source's documents
+in shuffled order, as often as the target holds all of them, and takes the rest
+of the target from the start of that order.  So sources of any size meet their
+targets, however large the others are.
 
 Everything is DataFrame work.  Positions of documents within their source come
 from sums over hash groups, so a source that holds most rows is no task's alone.
@@ -28,14 +26,9 @@ SHARE = 1.5
 #: A source gives at most this many times its own words.
 MOST_REPEATS = 2
 
-#: Slots of the mix, whatever its size; a source's share is met to a few of them.
-SLOTS = 1 << 18
-
 #: Groups in which positions within a source are summed.
 GROUPS = 4096
 
-GOLDEN_RATIO = (5**0.5 - 1) / 2
-
 
 def source_targets(sizes: DataFrame) -> DataFrame:
     """Words that the mix takes from each source.
@@ -63,8 +56,7 @@ def positions(rows: DataFrame, key: str, size: str, group: Column, order: list[C
     """Add ``start``, the sum of ``size`` over the earlier rows of the same ``key``.
 
     Rows are ordered by ``group`` and then by ``order``.  Sums within groups
-    and over groups are taken apart, so no task holds all rows of a key.  The
-    row's ``group`` and its number there (``nth``) identify it.
+    and over groups are taken apart, so no task holds all rows of a key.
     """
     rows = rows.withColumn("group", group)
     within = Window.partitionBy(key, "group").orderBy(*order)
@@ -72,26 +64,10 @@ def positions(rows: DataFrame, key: str, size: str, group: Column, order: list[C
     before_group = Window.partitionBy(key).orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     groups = rows.groupBy(key, "group").agg(F.sum(size).alias("in_group"))
     groups = groups.select(key, "group", F.coalesce(F.sum("in_group").over(before_group), F.lit(0)).alias("before_group"))
-    placed = rows.withColumns({"nth": F.row_number().over(within), "in_order": F.coalesce(F.sum(size).over(before_row), F.lit(0))})
+    placed = rows.withColumn("in_order", F.coalesce(F.sum(size).over(before_row), F.lit(0)))
     return placed.join(groups, [key, "group"]).withColumn("start", F.col("before_group") + F.col("in_order")).drop("before_group", "in_order")
 
 
-def schedule_slots(spark: SparkSession, plan: DataFrame) -> DataFrame:
-    """The slots of the mix: slot, place (of its source) and block (from 0).
-
-    ``plan`` has place, target, upto (the cumulative target), total,
-    block_words and blocks, one row for each source.
-    """
-    bins = 1024  # a slot's point meets only the sources of its bin
-    share = plan.where("target > 0").withColumns({"low": (F.col("upto") - F.col("target")) / F.col("total"), "high": F.col("upto") / F.col("total")})
-    share = share.withColumn("bin", F.explode(F.sequence(F.floor(F.col("low") * bins), F.floor(F.col("high") * bins))))
-    slots = spark.range(SLOTS).select(F.col("id").alias("slot"), (F.col("id") * GOLDEN_RATIO % 1.0).alias("point"))
-    slots = slots.withColumn("bin", F.floor(F.col("point") * bins)).join(share, "bin")
-    slots = slots.where("point >= low and point < high and slot < round(total / block_words)").withColumn("one", F.lit(1))
-    ranked = positions(slots, "place", "one", F.floor(F.col("slot") * GROUPS / SLOTS), [F.col("slot")])
-    return ranked.where(F.col("start") < MOST_REPEATS * F.col("blocks")).select("slot", "place", (F.col("start") % F.col("blocks")).alias("block"))
-
-
 def mix_sources(documents: DataFrame) -> DataFrame:
     """How many words of each document the mix takes.
 
@@ -104,32 +80,13 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     """
     sized = documents.select("doc_id", "source", count_words(F.col("text")).alias("size"))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
-    block_words = F.greatest(F.lit(1), F.ceil(F.col("total") / SLOTS))
-    plan = (
-        targets.withColumn("total", F.sum("target").over(Window.partitionBy()))
-        .withColumn("upto", F.sum("target").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("block_words", block_words)
-        .withColumn("blocks", F.ceil(F.col("source_size") / F.col("block_words")))
-    )
-    times = schedule_slots(documents.sparkSession, plan).groupBy("place", "block").agg(F.count("*").alias("times"))
-
-    sources = plan.select(F.col("source").alias("name"), "place", "source_size", "target", "block_words")
+    sources = targets.select(F.col("source").alias("name"), "place", "source_size", "target")
     placed = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
     shuffled = F.xxhash64("doc_id")
     placed = positions(placed, "place", "size", F.pmod(shuffled, F.lit(GROUPS)), [shuffled, F.col("doc_id"), F.col("size")])
-    first, last = F.expr("start div block_words"), F.expr("(start + size - 1) div block_words")
-    pieces = placed.withColumn("block", F.explode(F.when(F.col("size") > 0, F.sequence(first, last)).otherwise(F.array(F.lit(-1).cast("long")))))
-    overlap = F.least(F.expr("start + size"), F.expr("(block + 1) * block_words")) - F.greatest(F.col("start"), F.expr("block * block_words"))
-    return (
-        pieces.withColumn("words", overlap)
-        .join(times, ["place", "block"], "left")
-        .groupBy("place", "group", "nth")
-        .agg(
-            *(F.first(c).alias(c) for c in ("doc_id", "size", "source_size", "target")),
-            F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).cast("long").alias("taken"),
-        )
-        .drop("place", "group", "nth")
-    )
+    placed = placed.withColumns({"words": F.round("target").cast("long"), "once": F.greatest("source_size", F.lit(1))})
+    taken = F.expr("size * (words div once) + greatest(0, least(size, words % once - start))").cast("long")
+    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:

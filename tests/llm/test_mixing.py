@@ -5,6 +5,8 @@ from collections import defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from stockwise.llm.mixing import mix_sources
 
 
@@ -50,3 +52,13 @@ def test_odd_rows(spark):
     assert all(r.taken <= 2 * r["size"] for r in got)
     assert mix_sources(df.limit(0)).count() == 0
     assert [r.taken for r in mix_sources(df.where("doc_id = 3")).collect()] == [0]
+
+
+def test_small_sources_beside_a_large_one(spark):
+    small = spark.range(40).select("id", F.concat(F.lit("site"), "id").alias("source"), (F.col("id") % 9 + 1).cast("int").alias("n"))
+    large = spark.range(100, 120).select("id", F.lit("large").alias("source"), F.lit(200_000).alias("n"))
+    documents = small.union(large).select(F.col("id").alias("doc_id"), "source", F.expr("repeat('w ', n)").alias("text"))
+    rows = mix_sources(documents).collect()
+    assert len(rows) == 60
+    assert all(r.taken == pytest.approx(r.target, abs=1) for r in rows if r.doc_id < 100)
+    assert sum(r.taken for r in rows if r.doc_id >= 100) == pytest.approx(max(r.target for r in rows), abs=1)
