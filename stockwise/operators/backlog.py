@@ -73,13 +73,11 @@ def order_headers(sales: DataFrame) -> DataFrame:
 
 
 def open_order_lines(sales: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Open order lines (type Order, outstanding > 0), latest extract per
-    line, with header fields and the open amount."""
+    """Open order lines with header fields and the open amount.  The latest
+    extract of each Order line counts; a line that it closes is gone."""
     extra = [c for c in (keep or []) if c not in ("salesperson", "order_date")]
     needed = ["item_no", "location_code", "outstanding_quantity", "qty_on_hand", "line_amount", "quantity", *extra]
-    lines = latest_lines(
-        sales.filter((F.col("document_type") == "Order") & (F.col("outstanding_quantity") > 0)), needed
-    )
+    lines = latest_lines(sales.filter(F.col("document_type") == "Order"), needed).filter(F.col("outstanding_quantity") > 0)
     j = lines.join(order_headers(sales), ["source_system", "document_no"], "left")
     return j.select(
         "source_system",
@@ -387,8 +385,8 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY source_system, document_no, line_no
                                ORDER BY extracted_at DESC, outstanding_quantity DESC, line_amount DESC) AS rn
   FROM (SELECT * REPLACE (trim(document_no) AS document_no) FROM sales_line
-        WHERE document_type = 'Order' AND outstanding_quantity > 0))
-WHERE rn = 1
+        WHERE document_type = 'Order'))
+WHERE rn = 1 AND outstanding_quantity > 0
 """
 
 _HEADERS_SQL = """

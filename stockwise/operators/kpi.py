@@ -1,54 +1,69 @@
-"""KPI trend against goals per location and buyer.
-
-Snapshots are dated KPI actuals per (location, buyer, KPI).  Each joins
-its goal (target and direction, per KPI and optionally per location);
-the status is green when the actual meets the target in the KPI's
-direction, else red, and the change is taken from the previous snapshot
-of the same series.  These rules are this library's design.  The series
-window is partitioned by (location, buyer, KPI), one row per snapshot
-date.
+"""KPI trend: recorded figures against their targets, and how they change.
+
+A figure belongs to a location and buyer, or to the whole company when both
+are null.  It may be recorded again for the same date; the last recording
+counts.  These rules are this library's design.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-HIGHER = "higher"
-LOWER = "lower"
+from stockwise.sources import read_table
+
+SERIES = ["location_code", "buyer", "kpi_key"]
 
 
-def kpi_trend(snapshots: DataFrame, goals: DataFrame, buyers: DataFrame | None = None) -> DataFrame:
-    """One row per (location, buyer, KPI, date) with target, status and
-    change from the prior snapshot.
+def kpi_trend(snapshots: DataFrame) -> DataFrame:
+    """One row per location, buyer, KPI and date.
 
-    ``snapshots``: location_code, buyer, kpi, snapshot_date, actual.
-    ``goals``: kpi, location_code (null for every location), target,
-    direction (higher or lower is better).  ``buyers`` optionally maps
-    buyer codes to names.
+    The target is the figure's own, else the KPI's general goal.  ``status`` is
+    green when the actual reaches it in the KPI's direction, red when not, and
+    null when actual, target or direction is unknown.  ``change`` is taken from
+    the last earlier date with an actual, however long ago; ``previous_date``
+    says which.  A series has one row per date, so its window stays small.
     """
-    specific = goals.filter(F.col("location_code").isNotNull()).select(
-        "kpi", "location_code", F.col("target").alias("t_loc"), F.col("direction").alias("d_loc")
-    )
-    general = goals.filter(F.col("location_code").isNull()).select(
-        "kpi", F.col("target").alias("t_all"), F.col("direction").alias("d_all")
-    )
-    j = snapshots.join(specific, ["kpi", "location_code"], "left").join(general, "kpi", "left")
-    target = F.coalesce("t_loc", "t_all")
-    direction = F.coalesce("d_loc", "d_all", F.lit(HIGHER))
-    meets = F.when(direction == LOWER, F.col("actual") <= target).otherwise(F.col("actual") >= target)
-    w = Window.partitionBy("location_code", "buyer", "kpi").orderBy("snapshot_date")
-    out = j.select(
-        "location_code",
-        "buyer",
-        "kpi",
+    facts = [c for c in ("buyer_name", "actual", "target", "goal_value", "direction")]
+    last = F.max(F.struct("snapshot_id", *facts)).alias("last")
+    rows = snapshots.groupBy(*SERIES, "snapshot_date").agg(last).select(*SERIES, "snapshot_date", *[F.col(f"last.{c}") for c in facts])
+    earlier = Window.partitionBy(*SERIES).orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.when(F.col("actual").isNotNull(), F.struct("snapshot_date", "actual"))
+    previous = F.last(known, ignorenulls=True).over(earlier)
+    target, actual = F.coalesce("target", "goal_value"), F.col("actual")
+    reached = F.when(F.col("direction") == "higher", actual >= target).when(F.col("direction") == "lower", actual <= target)
+    return rows.withColumn("previous", previous).select(
+        *SERIES,
         "snapshot_date",
-        F.col("actual").cast("double").alias("actual"),
+        "buyer_name",
+        actual.cast("double").alias("actual"),
         target.cast("double").alias("target"),
-        direction.alias("direction"),
-        F.when(target.isNull(), F.lit(None)).when(meets, F.lit("green")).otherwise(F.lit("red")).alias("status"),
-        (F.col("actual") - F.lag("actual").over(w)).cast("double").alias("change"),
+        "direction",
+        F.when(reached, F.lit("green")).when(~reached, F.lit("red")).alias("status"),
+        F.col("previous.snapshot_date").alias("previous_date"),
+        (actual - F.col("previous.actual")).cast("double").alias("change"),
     )
-    if buyers is not None:
-        out = out.join(buyers.select("buyer", "buyer_name"), "buyer", "left")
-    return out
+
+
+def kpi_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """The trend of every recorded figure."""
+    return kpi_trend(read_table(spark, root, "kpi_snapshots"))
+
+
+KPI_TREND_SQL = """
+WITH l AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_code, buyer, kpi_key, snapshot_date ORDER BY snapshot_id DESC) AS n
+                 FROM kpi_snapshots) WHERE n = 1
+), t AS (
+  SELECT *, coalesce(target, goal_value) AS goal,
+         (SELECT max(snapshot_date) FROM l p WHERE p.location_code IS NOT DISTINCT FROM l.location_code AND p.buyer IS NOT DISTINCT FROM l.buyer
+            AND p.kpi_key = l.kpi_key AND p.snapshot_date < l.snapshot_date AND p.actual IS NOT NULL) AS previous_date
+  FROM l
+)
+SELECT t.location_code, t.buyer, t.kpi_key, t.snapshot_date, t.buyer_name, CAST(t.actual AS DOUBLE) AS actual, CAST(goal AS DOUBLE) AS target,
+       t.direction, CASE t.direction WHEN 'higher' THEN CASE WHEN t.actual >= goal THEN 'green' WHEN t.actual < goal THEN 'red' END
+                                     WHEN 'lower' THEN CASE WHEN t.actual <= goal THEN 'green' WHEN t.actual > goal THEN 'red' END END AS status,
+       t.previous_date, CAST(t.actual - p.actual AS DOUBLE) AS change
+FROM t LEFT JOIN l p ON p.location_code IS NOT DISTINCT FROM t.location_code AND p.buyer IS NOT DISTINCT FROM t.buyer
+  AND p.kpi_key = t.kpi_key AND p.snapshot_date = t.previous_date
+"""

@@ -481,6 +481,15 @@ FROM ({UPSERT_ITEMS_SQL})
 WHERE lower(trim(item_category_code)) = '' OR lower(trim(CAST(blocked AS VARCHAR))) = 'true'
 """
 
+APPLY_MANUAL_EXCLUSIONS_SQL = f"""
+WITH d AS (SELECT item_no, unnest(decisions) AS d, generate_subscripts(decisions, 1) AS k FROM item_supplement),
+m AS (SELECT item_no, d.location_code AS location_code, arg_max(d, k) AS d FROM d WHERE d IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT DISTINCT l.item_no, l.location_code, e.reason FROM item_ledger l JOIN ({APPLY_EXCLUSIONS_SQL}) e ON l.item_no = e.item_no)
+SELECT item_no, location_code, 'rule' AS source, reason FROM r
+WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.item_no = r.item_no AND m.location_code IS NOT DISTINCT FROM r.location_code)
+UNION ALL SELECT item_no, location_code, 'manual', d.reason FROM m WHERE coalesce(d.excluded, true)
+"""
+
 APPLY_ON_HAND_SQL = f"""
 WITH t AS (
   SELECT item_no, sum(q) AS ledger_qty FROM (

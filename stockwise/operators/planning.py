@@ -3,13 +3,12 @@ stock, replenishment, and aging or overstocked stock.
 
 Several formulas here are this library's design: the usage divisor,
 the outlier rule, the ABC share rule, the XYZ coefficient of variation
-and the replenishment arithmetic; the default parameters (lookback,
-working days, class limits, days of stock) are the planning defaults.
+and the replenishment arithmetic.  Every limit and number of days comes
+from ``PlanningParameters``, which each step takes.
 
-Per (item, location) statistics are ``groupBy`` aggregates joined back
-to the usage rows, never windows over raw ledger rows: a hot item's
-rows are then split across tasks by AQE's skew handling instead of
-landing in one window partition.
+Usage is first added up by (item, location), type and quantity.  Rows of
+equal quantity are outliers or not together, so statistics and totals need
+these sums only, and a hot item's ledger rows never travel.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from stockwise.functions import decode_entry_type, decode_entry_type_sql
 from stockwise.operators.extracts import as_date
 from stockwise.operators.masters import UPSERT_ITEMS_SQL, pack_sizes, upsert_items
 from stockwise.operators.ranking import segmented_rank
+from stockwise.operators.state import PlanningParameters
 from stockwise.sources import read_table
 
 QTY = DecimalType(38, 4)
@@ -30,26 +30,18 @@ EXT = DecimalType(38, 8)
 
 # Usage entry types: sales, and manufacturing consumption.
 USAGE_TYPES = ["Sale", "Consumption", "Assembly Consumption"]
-LOOKBACK_DAYS = 182
-WORKING_DAYS = 252
+DEFAULTS = PlanningParameters()
+LOOKBACK_DAYS = DEFAULTS.ile_lookback_days
 # ADU divisor: the lookback expressed in working days.
-ADU_DIVISOR = LOOKBACK_DAYS * WORKING_DAYS / 365
-OUTLIER_SIGMAS = 2.0
-# Cumulative spend share limits of classes A and B.
-ABC_LIMITS = (0.80, 0.95)
+ADU_DIVISOR = DEFAULTS.working_days_looked_back
 # Coefficient-of-variation limits of classes X and Y.
 XYZ_LIMITS = (0.5, 1.0)
-SAFETY_DAYS = {"A": 10, "B": 15, "C": 20}
-CYCLE_DAYS = {"A": 10, "B": 20, "C": 30}
 DEFAULT_LEAD_DAYS = 5
-ONE_BIN_MAX_ADU = 5
-AGING_DAYS = 180
-OVERSTOCK_YEARS = 2
 
 PAIR = ["item_no", "location_code"]
 
 
-def _pair_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+def pair_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join on (item, location) with a null location matching null."""
     r = right.withColumnRenamed("item_no", "_ri").withColumnRenamed("location_code", "_rl")
     cond = (left["item_no"] == r["_ri"]) & left["location_code"].eqNullSafe(r["_rl"])
@@ -79,9 +71,9 @@ def usage_rows(ledger: DataFrame, start: Column, end: Column) -> DataFrame:
     )
 
 
-def lookback_usage(ledger: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def lookback_usage(ledger: DataFrame, as_of: str = DEFAULT_AS_OF, parameters: PlanningParameters = DEFAULTS) -> DataFrame:
     asof = as_date(as_of)
-    return usage_rows(ledger, F.date_sub(asof, LOOKBACK_DAYS), asof)
+    return usage_rows(ledger, F.date_sub(asof, parameters.ile_lookback_days), asof)
 
 
 def exact_mean_and_deviation(qty: str, n: str = "_n", s1: str = "_s1", s2: str = "_s2"):
@@ -100,44 +92,49 @@ def exact_mean_and_deviation(qty: str, n: str = "_n", s1: str = "_s1", s2: str =
     return aggs, mean, std
 
 
-def usage_with_stats(usage: DataFrame) -> DataFrame:
-    """Usage rows with their pair's mean, sample deviation and outlier flag."""
+def usage_by_quantity(usage: DataFrame, parameters: PlanningParameters = DEFAULTS) -> DataFrame:
+    """Usage rows added up by pair, type and quantity, with their pair's mean,
+    sample deviation and outlier flag."""
     aggs, mean, std = exact_mean_and_deviation("usage_qty")
-    stats = usage.groupBy(*PAIR).agg(*aggs).select(*PAIR, mean.alias("item_mean"), std.alias("item_std_dev"))
-    j = _pair_join(usage, stats)
+    same = usage.groupBy(*PAIR, "entry_type", "usage_qty").agg(*aggs, F.max("posting_date").alias("date_last"))
+    stats = same.groupBy(*PAIR).agg(*[F.sum(c).alias(c) for c in ("_n", "_s1", "_s2")])
+    j = pair_join(same, stats.select(*PAIR, mean.alias("item_mean"), std.alias("item_std_dev")))
     sigma = F.col("item_std_dev")
-    outlier = (sigma > 0) & (F.abs(F.col("usage") - F.col("item_mean")) > OUTLIER_SIGMAS * sigma)
+    outlier = (sigma > 0) & (F.abs(F.col("usage_qty").cast("double") - F.col("item_mean")) > parameters.outlier_std_dev * sigma)
     return j.withColumn("outlier", F.coalesce(outlier, F.lit(False)))
 
 
-def daily_usage(ledger: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Average daily usage per (item, location) over the lookback, with
-    two-sigma outliers excluded and a sales / manufacturing split."""
-    rows = usage_with_stats(lookback_usage(ledger, as_of))
-    kept = F.when(~F.col("outlier"), F.col("usage_qty"))
+def daily_usage(ledger: DataFrame, as_of: str = DEFAULT_AS_OF, parameters: PlanningParameters = DEFAULTS) -> DataFrame:
+    """Average daily usage per (item, location) over the lookback, without
+    outliers, and split into sales and manufacturing."""
+    rows = usage_by_quantity(lookback_usage(ledger, as_of, parameters), parameters)
+    kept = F.when(~F.col("outlier"), F.col("_s1"))
     sale = F.col("entry_type") == "Sale"
+    days = parameters.working_days_looked_back
 
     def total(c):
         return F.coalesce(F.sum(c).cast("double"), F.lit(0.0))
 
     return rows.groupBy(*PAIR).agg(
-        (total(kept) / ADU_DIVISOR).alias("adu"),
+        (total(kept) / days).alias("adu"),
         F.first("item_std_dev").alias("std_dev"),
-        (total(F.when(sale, kept)) / ADU_DIVISOR).alias("adu_sales"),
-        (total(F.when(~sale, kept)) / ADU_DIVISOR).alias("adu_mfg"),
-        F.count(F.lit(1)).alias("tx_count"),
-        F.count_if(F.col("outlier")).alias("outliers_excluded"),
+        (total(F.when(sale, kept)) / days).alias("adu_sales"),
+        (total(F.when(~sale, kept)) / days).alias("adu_mfg"),
+        F.sum("_n").alias("tx_count"),
+        F.coalesce(F.sum(F.when(F.col("outlier"), F.col("_n"))), F.lit(0)).alias("outliers_excluded"),
         total(kept).alias("total_qty_used"),
-        F.max("posting_date").alias("date_last"),
+        F.max("date_last").alias("date_last"),
     )
 
 
-def demand_spikes(ledger: DataFrame, sales: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Usage transactions more than two deviations above their pair's
-    mean; Sale rows carry the customer's name."""
-    rows = usage_with_stats(lookback_usage(ledger, as_of))
-    z = (F.col("usage") - F.col("item_mean")) / F.col("item_std_dev")
-    spikes = rows.filter((F.col("item_std_dev") > 0) & (z > OUTLIER_SIGMAS)).withColumn("z_score", z)
+def demand_spikes(ledger: DataFrame, sales: DataFrame, as_of: str = DEFAULT_AS_OF, parameters: PlanningParameters = DEFAULTS) -> DataFrame:
+    """Usage transactions further above their pair's mean than outliers may
+    be; Sale rows carry the customer's name."""
+    usage = lookback_usage(ledger, as_of, parameters)
+    z = (F.col("usage_qty").cast("double") - F.col("item_mean")) / F.col("item_std_dev")
+    high = usage_by_quantity(usage, parameters).filter((F.col("item_std_dev") > 0) & (z > parameters.outlier_std_dev))
+    high = high.select(*PAIR, F.col("entry_type").alias("_type"), F.col("usage_qty").alias("_qty"), "item_mean", "item_std_dev", z.alias("z_score"))
+    spikes = pair_join(usage, high).filter((F.col("entry_type") == F.col("_type")) & (F.col("usage_qty") == F.col("_qty")))
     names = sales.groupBy("customer_no").agg(F.min("customer_name").alias("name"))
     j = spikes.join(
         names,
@@ -180,17 +177,17 @@ def spike_drilldown(spikes: DataFrame, sales: DataFrame) -> DataFrame:
     return j.select("entry_no", "document_no", "item_no", "so_no", "shipped_qty", F.coalesce("lines", F.lit(0)).alias("lines"))
 
 
-def abc_classes(usage: DataFrame, items: DataFrame) -> DataFrame:
+def abc_classes(usage: DataFrame, items: DataFrame, parameters: PlanningParameters = DEFAULTS) -> DataFrame:
     """ABC class per (item, location) by annualized spend.
 
     The share accumulated before an item (ranked by spend, then item)
-    decides its class: A below 80%, B below 95%, else C.  The running
+    decides its class: by default A below 80%, B below 95%, else C.  The running
     sum is a distributed segmented scan, so a location with very many
     items spans many tasks.
     """
     cost = items.select(F.col("item_no").alias("_ci"), "unit_cost")
     j = usage.join(cost, usage["item_no"] == cost["_ci"], "left")
-    spend = F.col("adu") * WORKING_DAYS * F.coalesce(F.col("unit_cost").cast("double"), F.lit(0.0))
+    spend = F.col("adu") * parameters.working_days_year * F.coalesce(F.col("unit_cost").cast("double"), F.lit(0.0))
     rows = j.select("item_no", "location_code", "adu", spend.alias("annualized_spend"))
     ranked = segmented_rank(
         rows,
@@ -205,8 +202,8 @@ def abc_classes(usage: DataFrame, items: DataFrame) -> DataFrame:
     share = F.col("spend_before") / F.col("_total")
     cls = (
         F.when(F.col("_total") == 0, F.lit("C"))
-        .when(share < ABC_LIMITS[0], F.lit("A"))
-        .when(share < ABC_LIMITS[1], F.lit("B"))
+        .when(share < parameters.abc_a_threshold, F.lit("A"))
+        .when(share < parameters.abc_b_threshold, F.lit("B"))
         .otherwise(F.lit("C"))
     )
     return k.select("item_no", "location_code", "annualized_spend", "abc_rank", cls.alias("abc_class"), "adu")
@@ -243,17 +240,14 @@ def xyz_classes(ledger: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return out.select(*PAIR, "cov", cls.alias("xyz_class"))
 
 
-def _by_class(mapping: dict[str, int]) -> Column:
-    expr = None
-    for k, v in mapping.items():
-        expr = (F.when(F.col("abc_class") == k, F.lit(v)) if expr is None else expr.when(F.col("abc_class") == k, F.lit(v)))
-    return expr
+def _by_class(a: float, b: float, c: float) -> Column:
+    return F.when(F.col("abc_class") == "A", F.lit(a)).when(F.col("abc_class") == "B", F.lit(b)).when(F.col("abc_class") == "C", F.lit(c))
 
 
-def safety_stock(abc: DataFrame) -> DataFrame:
+def safety_stock(abc: DataFrame, parameters: PlanningParameters = DEFAULTS) -> DataFrame:
     """Safety stock as days of average usage by ABC class (method
     ``days``)."""
-    days = _by_class(SAFETY_DAYS)
+    days = _by_class(parameters.ss_days_a, parameters.ss_days_b, parameters.ss_days_c)
     return abc.select(
         *PAIR, "abc_class", days.cast("int").alias("ss_days"), (F.col("adu") * days).cast("double").alias("safety_stock"), "adu"
     )
@@ -310,8 +304,8 @@ def service_level_safety_stock(
         F.col("item_no").alias("_li"),
         F.regexp_extract(F.trim(F.col("lead_time_calc")), r"^([0-9]+)D$", 1).try_cast("int").alias("_lt"),
     )
-    j = _pair_join(abc.select(*PAIR, "abc_class"), xyz.select(*PAIR, "xyz_class"), "left")
-    j = _pair_join(j, daily, "left").join(lead, F.col("item_no") == F.col("_li"), "left")
+    j = pair_join(abc.select(*PAIR, "abc_class"), xyz.select(*PAIR, "xyz_class"), "left")
+    j = pair_join(j, daily, "left").join(lead, F.col("item_no") == F.col("_li"), "left")
     lead_days = F.when(F.col("_lt") > 0, F.col("_lt")).otherwise(F.lit(DEFAULT_LEAD_DAYS))
     cell = F.concat(F.col("abc_class"), F.coalesce("xyz_class", F.lit("Z")))
     z = F.element_at(z_map, cell)
@@ -327,68 +321,81 @@ def service_level_safety_stock(
     )
 
 
-def replenishment_plan(safety: DataFrame, items: DataFrame) -> DataFrame:
-    """Reorder point, order quantity (whole packs, at least 1), maximum
-    and bin system per (item, location)."""
+def replenishment_plan(
+    safety: DataFrame, items: DataFrame, parameters: PlanningParameters = DEFAULTS, packs: DataFrame | None = None
+) -> DataFrame:
+    """Reorder point, order quantity (whole packs, at least the floor),
+    maximum and bin system per (item, location).  ``packs`` has item_no and
+    pack, by default the items' own order multiples."""
     lead = items.select(
         F.col("item_no").alias("_li"),
         F.regexp_extract(F.trim(F.col("lead_time_calc")), r"^([0-9]+)D$", 1).alias("_lt"),
     )
-    packs = pack_sizes(items).select(F.col("item_no").alias("_pi"), "pack")
+    packs = (pack_sizes(items) if packs is None else packs).select(F.col("item_no").alias("_pi"), "pack")
     j = safety.join(lead, safety["item_no"] == lead["_li"], "left").join(packs, F.col("item_no") == F.col("_pi"), "left")
     n = F.col("_lt").try_cast("int")
     lead_days = F.when(n > 0, n).otherwise(F.lit(DEFAULT_LEAD_DAYS))
-    cycle = _by_class(CYCLE_DAYS)
+    cycle = _by_class(parameters.order_freq_a, parameters.order_freq_b, parameters.order_freq_c)
     pack = F.coalesce(F.col("pack").cast("double"), F.lit(1.0))
     rop = F.col("adu") * lead_days + F.col("safety_stock")
-    qty = F.greatest(F.ceil(F.col("adu") * cycle / pack) * pack, F.lit(1.0))
+    qty = F.greatest(F.ceil(F.col("adu") * cycle / pack) * pack, F.lit(float(parameters.min_order_qty_floor)))
     return j.select(
         *PAIR,
         lead_days.cast("int").alias("lead_days"),
         rop.cast("double").alias("reorder_point"),
         qty.cast("double").alias("order_qty"),
         (rop + qty).cast("double").alias("max_qty"),
-        F.when(F.col("adu") <= ONE_BIN_MAX_ADU, F.lit("1-bin")).otherwise(F.lit("2-bin")).alias("system_type"),
+        F.when(F.col("adu") <= parameters.one_bin_adu_threshold, F.lit("1-bin")).otherwise(F.lit("2-bin")).alias("system_type"),
     )
 
 
-# Stocking recommendations, in order of precedence after an override.
+# Stocking recommendations.
 ADVICE_DO_NOT_STOCK = "Do not stock"
 ADVICE_CONTRACT = "Stock (contract)"
 ADVICE_STOCK = "Stock"
 ADVICE_NO_DEMAND = "Review (no usage)"
-SUPPLEMENT_FLAGS = ["returnable", "non_cancellable", "contract", "drop_ship", "no_space"]
-
 
-def _flag(c: str) -> Column:
-    return F.coalesce(F.col(c), F.lit(False))
 
+def stocking_advice(pairs: DataFrame, usage: DataFrame, supplement: DataFrame) -> DataFrame:
+    """Whether to stock each (item, location) of ``pairs``, and why.
 
-def stocking_advice(plan: DataFrame, supplement: DataFrame) -> DataFrame:
-    """Recommendation per (item, location): a manual override wins; then
-    drop-ship or no space means do not stock; then a contract item is
-    stocked; then usage decides.  ``flags`` lists the supplement flags
-    that are set.  (This library's rule.)"""
-    sup = supplement.select(
-        F.col("item_no").alias("_si"), F.col("location_code").alias("_sl"), *SUPPLEMENT_FLAGS, "customer_count", "override"
+    A manual override wins; its first letter alone is written large, so that
+    spellings agree.  Then items that are drop-shipped only or have no space
+    are not stocked, those under a customer contract are, and else usage
+    decides.  ``flags`` lists what is known of the item that speaks for care.
+    ``supplement`` has a row per item; facts it lacks count as not set.  (This
+    library's rule.)
+    """
+    facts = supplement.select(
+        F.col("item_no").alias("_si"), "returnable", "non_cancellable", "customer_contract", "drop_ship_only",
+        (~F.col("space_available")).alias("no_space"), "customer_count", F.trim("stocking_override").alias("_override"),
     )
-    j = plan.join(sup, (F.col("item_no") == F.col("_si")) & F.col("location_code").eqNullSafe(F.col("_sl")), "left")
+    j = pair_join(pairs.select(*PAIR).distinct(), usage.select(*PAIR, "adu"), "left").join(facts, F.col("item_no") == F.col("_si"), "left")
+
+    def is_set(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(False))
+
+    override = F.concat(F.upper(F.substring("_override", 1, 1)), F.lower(F.expr("substring(_override, 2)")))
     advice = (
-        F.when(F.coalesce(F.trim("override"), F.lit("")) != "", F.trim("override"))
-        .when(_flag("drop_ship") | _flag("no_space"), F.lit(ADVICE_DO_NOT_STOCK))
-        .when(_flag("contract"), F.lit(ADVICE_CONTRACT))
+        F.when(F.coalesce("_override", F.lit("")) != "", override)
+        .when(is_set("drop_ship_only") | is_set("no_space"), F.lit(ADVICE_DO_NOT_STOCK))
+        .when(is_set("customer_contract"), F.lit(ADVICE_CONTRACT))
         .when(F.col("adu") > 0, F.lit(ADVICE_STOCK))
         .otherwise(F.lit(ADVICE_NO_DEMAND))
     )
-    flags = F.array_compact(F.array(*[F.when(_flag(c), F.lit(c)) for c in SUPPLEMENT_FLAGS]))
+    flags = [F.when(~F.coalesce("returnable", F.lit(True)), F.lit("not_returnable"))]
+    flags += [F.when(is_set(c), F.lit(c)) for c in ("non_cancellable", "customer_contract", "drop_ship_only", "no_space")]
     return j.select(
-        *PAIR, "adu", advice.alias("recommendation"), F.array_join(flags, ",").alias("flags"),
-        F.coalesce("customer_count", F.lit(0)).alias("customer_count"),
+        *PAIR, F.coalesce("adu", F.lit(0.0)).alias("adu"), advice.alias("recommendation"),
+        F.array_join(F.array_compact(F.array(*flags)), ",").alias("flags"), F.coalesce("customer_count", F.lit(0)).alias("customer_count"),
     )
 
 
-def aging_overstock(ledger: DataFrame, usage: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Positive stock idle for 180 days or above twice annual usage.
+def aging_overstock(
+    ledger: DataFrame, usage: DataFrame, as_of: str = DEFAULT_AS_OF, parameters: PlanningParameters = DEFAULTS
+) -> DataFrame:
+    """Positive stock, flagged when idle for long (by default 180 days) or
+    above a multiple of annual usage (by default twice).
 
     Balance and last movement come from one aggregate over the ledger.
     Stock with no usage is overstock with a null ratio.
@@ -396,8 +403,8 @@ def aging_overstock(ledger: DataFrame, usage: DataFrame, as_of: str = DEFAULT_AS
     pairs = ledger.groupBy(*PAIR).agg(
         F.sum("quantity").cast(QTY).alias("qty_on_hand"), F.max("posting_date").alias("date_last_movement")
     ).filter(F.col("qty_on_hand") > 0)
-    annual = usage.select(*PAIR, (F.col("adu") * WORKING_DAYS).alias("annual"))
-    j = _pair_join(pairs, annual, "left")
+    annual = usage.select(*PAIR, (F.col("adu") * parameters.working_days_year).alias("annual"))
+    j = pair_join(pairs, annual, "left")
     a = F.coalesce(F.col("annual"), F.lit(0.0))
     qty = F.col("qty_on_hand").cast("double")
     days = F.datediff(as_date(as_of), F.col("date_last_movement"))
@@ -406,9 +413,9 @@ def aging_overstock(ledger: DataFrame, usage: DataFrame, as_of: str = DEFAULT_AS
         "qty_on_hand",
         "date_last_movement",
         days.alias("days_idle"),
-        (days >= AGING_DAYS).alias("aging_flag"),
+        (days >= parameters.aging_no_movement_days).alias("aging_flag"),
         F.when(a != 0, qty / a).alias("overstock_ratio"),
-        ((a == 0) | (qty > OVERSTOCK_YEARS * a)).alias("overstock_flag"),
+        ((a == 0) | (qty > parameters.aging_overstock_multiplier * a)).alias("overstock_flag"),
     )
 
 
@@ -475,6 +482,12 @@ def replenishment_plan_job(spark: SparkSession, root: str, as_of: str = DEFAULT_
     return replenishment_plan(safety_stock(abc_classes(daily_usage(ledger, as_of), items)), items)
 
 
+def stocking_advice_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Advice for every item at every location where the ledger holds it."""
+    ledger = read_table(spark, root, "item_ledger")
+    return stocking_advice(ledger, daily_usage(ledger, as_of), read_table(spark, root, "item_supplement"))
+
+
 def aging_overstock_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     ledger = read_table(spark, root, "item_ledger")
     return aging_overstock(ledger, daily_usage(ledger, as_of), as_of)
@@ -485,36 +498,44 @@ def dead_stock_value_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
     return dead_stock_value(aging_overstock(ledger, daily_usage(ledger, as_of), as_of), items)
 
 
-_USAGE_SQL = f"""
+def _usage_sql(p: PlanningParameters) -> str:
+    return f"""
 SELECT entry_no, company, item_no, location_code, posting_date, document_no, source_no, quantity,
        {decode_entry_type_sql('entry_type')} AS entry_type, CAST(-quantity AS DOUBLE) AS usage
 FROM item_ledger
 WHERE {decode_entry_type_sql('entry_type')} IN ('Sale', 'Consumption', 'Assembly Consumption')
-  AND posting_date > DATE '{DEFAULT_AS_OF}' - INTERVAL {LOOKBACK_DAYS} DAY AND posting_date <= DATE '{DEFAULT_AS_OF}'
+  AND posting_date > DATE '{DEFAULT_AS_OF}' - INTERVAL {p.ile_lookback_days} DAY AND posting_date <= DATE '{DEFAULT_AS_OF}'
   AND quantity IS NOT NULL
 """
 
-_STATS_SQL = f"""
-WITH u AS ({_USAGE_SQL}),
+
+def _stats_sql(p: PlanningParameters) -> str:
+    return f"""
+WITH u AS ({_usage_sql(p)}),
 s AS (SELECT item_no, location_code, avg(usage) AS item_mean, stddev_samp(usage) AS item_std_dev FROM u GROUP BY 1, 2)
 SELECT u.*, s.item_mean, s.item_std_dev,
-       coalesce(s.item_std_dev > 0 AND abs(u.usage - s.item_mean) > 2 * s.item_std_dev, false) AS outlier
+       coalesce(s.item_std_dev > 0 AND abs(u.usage - s.item_mean) > {p.outlier_std_dev} * s.item_std_dev, false) AS outlier
 FROM u JOIN s ON u.item_no = s.item_no AND u.location_code IS NOT DISTINCT FROM s.location_code
 """
 
-DAILY_USAGE_SQL = f"""
+
+def daily_usage_sql(p: PlanningParameters = DEFAULTS) -> str:
+    return f"""
 SELECT item_no, location_code,
-       coalesce(sum(usage) FILTER (WHERE NOT outlier), 0) / {ADU_DIVISOR!r} AS adu,
+       coalesce(sum(usage) FILTER (WHERE NOT outlier), 0) / {p.working_days_looked_back!r} AS adu,
        any_value(item_std_dev) AS std_dev,
-       coalesce(sum(usage) FILTER (WHERE NOT outlier AND entry_type = 'Sale'), 0) / {ADU_DIVISOR!r} AS adu_sales,
-       coalesce(sum(usage) FILTER (WHERE NOT outlier AND entry_type <> 'Sale'), 0) / {ADU_DIVISOR!r} AS adu_mfg,
+       coalesce(sum(usage) FILTER (WHERE NOT outlier AND entry_type = 'Sale'), 0) / {p.working_days_looked_back!r} AS adu_sales,
+       coalesce(sum(usage) FILTER (WHERE NOT outlier AND entry_type <> 'Sale'), 0) / {p.working_days_looked_back!r} AS adu_mfg,
        count(*) AS tx_count, count(*) FILTER (WHERE outlier) AS outliers_excluded,
        coalesce(sum(usage) FILTER (WHERE NOT outlier), 0) AS total_qty_used, max(posting_date) AS date_last
-FROM ({_STATS_SQL}) GROUP BY 1, 2
+FROM ({_stats_sql(p)}) GROUP BY 1, 2
 """
 
+
+DAILY_USAGE_SQL = daily_usage_sql()
+
 DEMAND_SPIKES_SQL = f"""
-WITH s AS ({_STATS_SQL}),
+WITH s AS ({_stats_sql(DEFAULTS)}),
 n AS (SELECT customer_no, min(customer_name) AS name FROM sales_line GROUP BY 1)
 SELECT entry_no, company, item_no, location_code, posting_date, document_no, quantity, item_mean, item_std_dev,
        (usage - item_mean) / item_std_dev AS z_score, n.name AS customer_name
@@ -531,18 +552,19 @@ SELECT s.entry_no, s.document_no, s.item_no, sh.so_no, sh.shipped_qty, coalesce(
 FROM s LEFT JOIN sh ON trim(s.document_no) = sh.ship_no AND s.item_no = sh.item_no
 """
 
-def _abc_sql() -> str:
+
+def _abc_sql(p: PlanningParameters = DEFAULTS) -> str:
     return f"""
-WITH u AS ({DAILY_USAGE_SQL}),
+WITH u AS ({daily_usage_sql(p)}),
 i AS ({UPSERT_ITEMS_SQL}),
-r AS (SELECT u.item_no, u.location_code, u.adu, u.adu * 252 * coalesce(CAST(i.unit_cost AS DOUBLE), 0) AS annualized_spend
+r AS (SELECT u.item_no, u.location_code, u.adu, u.adu * {p.working_days_year} * coalesce(CAST(i.unit_cost AS DOUBLE), 0) AS annualized_spend
       FROM u LEFT JOIN i ON u.item_no = i.item_no),
 k AS (SELECT *, CAST(row_number() OVER w AS INTEGER) AS abc_rank,
              coalesce(sum(annualized_spend) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
              sum(annualized_spend) OVER (PARTITION BY location_code) AS total
       FROM r WINDOW w AS (PARTITION BY location_code ORDER BY annualized_spend DESC, item_no ASC))
 SELECT item_no, location_code, annualized_spend, abc_rank,
-       CASE WHEN total = 0 THEN 'C' WHEN before / total < 0.8 THEN 'A' WHEN before / total < 0.95 THEN 'B' ELSE 'C' END AS abc_class,
+       CASE WHEN total = 0 THEN 'C' WHEN before / total < {p.abc_a_threshold} THEN 'A' WHEN before / total < {p.abc_b_threshold} THEN 'B' ELSE 'C' END AS abc_class,
        adu
 FROM k
 """
@@ -558,24 +580,28 @@ FROM ({_abc_sql()})
 """
 
 
-def _replenishment_sql() -> str:
+ORDER_MULTIPLE_SQL = f"SELECT item_no, CASE WHEN order_multiple > 0 THEN order_multiple END AS pack FROM ({UPSERT_ITEMS_SQL})"
+
+
+def replenishment_plan_sql(p: PlanningParameters = DEFAULTS, packs: str = ORDER_MULTIPLE_SQL) -> str:
     return f"""
-WITH s AS (SELECT *, adu * CASE abc_class WHEN 'A' THEN 10 WHEN 'B' THEN 15 ELSE 20 END AS safety_stock,
-                  CASE abc_class WHEN 'A' THEN 10 WHEN 'B' THEN 20 ELSE 30 END AS cycle FROM ({_abc_sql()})),
+WITH s AS (SELECT *, adu * CASE abc_class WHEN 'A' THEN {p.ss_days_a} WHEN 'B' THEN {p.ss_days_b} ELSE {p.ss_days_c} END AS safety_stock,
+                  CASE abc_class WHEN 'A' THEN {p.order_freq_a} WHEN 'B' THEN {p.order_freq_b} ELSE {p.order_freq_c} END AS cycle
+           FROM ({_abc_sql(p)})),
 i AS ({UPSERT_ITEMS_SQL}),
 j AS (SELECT s.*, CASE WHEN TRY_CAST(regexp_extract(trim(i.lead_time_calc), '^([0-9]+)D$', 1) AS INTEGER) > 0
                        THEN TRY_CAST(regexp_extract(trim(i.lead_time_calc), '^([0-9]+)D$', 1) AS INTEGER) ELSE 5 END AS lead_days,
-             coalesce(CAST(CASE WHEN i.order_multiple > 0 THEN i.order_multiple ELSE 1 END AS DOUBLE), 1.0) AS pack
-      FROM s LEFT JOIN i ON s.item_no = i.item_no)
+             coalesce(CAST(k.pack AS DOUBLE), 1.0) AS pack
+      FROM s LEFT JOIN i ON s.item_no = i.item_no LEFT JOIN ({packs}) k ON s.item_no = k.item_no)
 SELECT item_no, location_code, CAST(lead_days AS INTEGER) AS lead_days, adu * lead_days + safety_stock AS reorder_point,
-       greatest(ceil(adu * cycle / pack) * pack, 1.0) AS order_qty,
-       adu * lead_days + safety_stock + greatest(ceil(adu * cycle / pack) * pack, 1.0) AS max_qty,
-       CASE WHEN adu <= 5 THEN '1-bin' ELSE '2-bin' END AS system_type
+       greatest(ceil(adu * cycle / pack) * pack, {float(p.min_order_qty_floor)}) AS order_qty,
+       adu * lead_days + safety_stock + greatest(ceil(adu * cycle / pack) * pack, {float(p.min_order_qty_floor)}) AS max_qty,
+       CASE WHEN adu <= {p.one_bin_adu_threshold} THEN '1-bin' ELSE '2-bin' END AS system_type, abc_class, safety_stock, adu
 FROM j
 """
 
 
-REPLENISHMENT_PLAN_SQL = _replenishment_sql()
+REPLENISHMENT_PLAN_SQL = f"SELECT * EXCLUDE (abc_class, safety_stock, adu) FROM ({replenishment_plan_sql()})"
 
 XYZ_CLASSES_SQL = f"""
 WITH u AS (
@@ -595,22 +621,47 @@ SELECT item_no, location_code, CASE WHEN mean > 0 THEN sd / mean END AS cov,
 FROM s
 """
 
-AGING_OVERSTOCK_SQL = f"""
+
+def aging_overstock_sql(p: PlanningParameters = DEFAULTS) -> str:
+    return f"""
 WITH p AS (SELECT item_no, location_code, CAST(sum(quantity) AS DECIMAL(38,4)) AS qty_on_hand,
                   max(posting_date) AS date_last_movement
            FROM item_ledger GROUP BY 1, 2 HAVING sum(quantity) > 0),
-u AS ({DAILY_USAGE_SQL}),
-j AS (SELECT p.*, coalesce(u.adu * 252, 0) AS annual
+u AS ({daily_usage_sql(p)}),
+j AS (SELECT p.*, coalesce(u.adu * {p.working_days_year}, 0) AS annual
       FROM p LEFT JOIN u ON p.item_no = u.item_no AND p.location_code IS NOT DISTINCT FROM u.location_code)
 SELECT item_no, location_code, qty_on_hand, date_last_movement,
        CAST(datediff('day', date_last_movement, DATE '{DEFAULT_AS_OF}') AS INTEGER) AS days_idle,
-       datediff('day', date_last_movement, DATE '{DEFAULT_AS_OF}') >= 180 AS aging_flag,
+       datediff('day', date_last_movement, DATE '{DEFAULT_AS_OF}') >= {p.aging_no_movement_days} AS aging_flag,
        CASE WHEN annual <> 0 THEN CAST(qty_on_hand AS DOUBLE) / annual END AS overstock_ratio,
-       (annual = 0 OR CAST(qty_on_hand AS DOUBLE) > 2 * annual) AS overstock_flag
+       (annual = 0 OR CAST(qty_on_hand AS DOUBLE) > {p.aging_overstock_multiplier} * annual) AS overstock_flag
 FROM j
 """
 
 
+AGING_OVERSTOCK_SQL = aging_overstock_sql()
+
+
+def stocking_advice_sql(p: PlanningParameters = DEFAULTS) -> str:
+    return f"""
+WITH p AS (SELECT DISTINCT item_no, location_code FROM item_ledger), u AS ({daily_usage_sql(p)})
+SELECT p.item_no, p.location_code, coalesce(u.adu, 0) AS adu,
+       CASE WHEN coalesce(trim(s.stocking_override), '') <> ''
+            THEN upper(trim(s.stocking_override)[1]) || lower(trim(s.stocking_override)[2:])
+            WHEN s.drop_ship_only OR NOT s.space_available THEN 'Do not stock' WHEN s.customer_contract THEN 'Stock (contract)'
+            WHEN u.adu > 0 THEN 'Stock' ELSE 'Review (no usage)' END AS recommendation,
+       concat_ws(',', CASE WHEN NOT s.returnable THEN 'not_returnable' END, CASE WHEN s.non_cancellable THEN 'non_cancellable' END,
+                 CASE WHEN s.customer_contract THEN 'customer_contract' END, CASE WHEN s.drop_ship_only THEN 'drop_ship_only' END,
+                 CASE WHEN NOT s.space_available THEN 'no_space' END) AS flags,
+       coalesce(s.customer_count, 0) AS customer_count
+FROM p LEFT JOIN u ON p.item_no = u.item_no AND p.location_code IS NOT DISTINCT FROM u.location_code
+LEFT JOIN item_supplement s ON p.item_no = s.item_no
+"""
+
+
+STOCKING_ADVICE_SQL = stocking_advice_sql()
+
+
 def _dead_stock_sql() -> str:
     return f"""
 WITH a AS ({AGING_OVERSTOCK_SQL}), i AS ({UPSERT_ITEMS_SQL}),

@@ -86,15 +86,20 @@ def purchase_exceptions_by_vendor(status: DataFrame) -> DataFrame:
     )
 
 
-def vendor_returns(receipts: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Item lines returned to vendors in the last two years."""
+def returned_lines(receipts: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Receipt lines of items sent back to vendors in the last two years."""
     cutoff = F.add_months(as_date(as_of), -24)
     return receipts.filter(
         (F.col("doc_kind") == "return")
         & (F.col("type") == 2)
         & (F.col("quantity") > 0)
         & (F.col("posting_date") > cutoff)
-    ).select(
+    )
+
+
+def vendor_returns(receipts: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Item lines returned to vendors in the last two years."""
+    return returned_lines(receipts, as_of).select(
         F.col("document_no").alias("return_no"),
         "vendor_no",
         "posting_date",
@@ -263,6 +268,50 @@ def supplier_scorecard(olt: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
+def vendor_location_scorecard(
+    olt: DataFrame, header: DataFrame, po_lines: DataFrame, receipts: DataFrame, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Monthly scorecard per vendor and location: deliveries by the month they
+    came, orders by the month they were placed, returns by the month they left.
+
+    Each fact is added up on its own, and the sums are stacked and gathered by
+    key, so a month with only one of them has its row too.  A null location
+    counts as blank.
+    """
+    key = ["vendor_no", "location_code", "period_start"]
+
+    def sums(rows: DataFrame, date: str, *aggregates) -> DataFrame:
+        month = F.trunc(date, "month").alias("period_start")
+        return rows.groupBy("vendor_no", F.coalesce("location_code", F.lit("")).alias("location_code"), month).agg(*aggregates)
+
+    delivered = sums(
+        olt, "actual_receipt_date", F.count_distinct("po_no").alias("total_orders"), F.count(F.lit(1)).alias("total_lines"),
+        F.count_if("on_time").alias("on_time"), F.count("on_time").alias("promised"), F.avg("days_variance").alias("avg_days_variance"),
+        F.sum("qty_received").alias("delivered_qty"),
+    )
+    headers = header.filter((F.col("document_type") == 1) & (F.col("order_date") > F.add_months(as_date(as_of), -24))).select("po_no", "vendor_no", "order_date")
+    lines = po_lines.filter((F.col("document_type") == 1) & (F.col("type") == 2)).select("po_no", "location_code", "quantity", "qty_received")
+    ordered = sums(lines.join(headers, "po_no"), "order_date", F.sum("quantity").alias("ordered_qty"), F.sum("qty_received").alias("filled_qty"))
+    returned = sums(returned_lines(receipts, as_of), "posting_date", F.sum("quantity").alias("return_qty"))
+
+    stacked = delivered.unionByName(ordered, allowMissingColumns=True).unionByName(returned, allowMissingColumns=True)
+    one = stacked.groupBy(*key).agg(*[F.max(c).alias(c) for c in stacked.columns if c not in key])
+
+    def percent(part: str, whole: str):
+        return F.when(F.col(whole) != 0, 100.0 * F.coalesce(part, F.lit(0)).cast("double") / F.col(whole).cast("double"))
+
+    return one.select(
+        *key,
+        F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
+        F.coalesce("total_lines", F.lit(0)).alias("total_lines"),
+        percent("on_time", "promised").alias("otd_pct"),
+        "avg_days_variance",
+        percent("filled_qty", "ordered_qty").alias("fill_rate_pct"),
+        F.coalesce("return_qty", F.lit(0)).cast(QTY).alias("return_qty"),
+        percent("return_qty", "delivered_qty").alias("return_pct"),
+    )
+
+
 def lead_time_quantiles(olt: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile lead time per vendor.
 
@@ -326,6 +375,12 @@ def supplier_scorecard_job(spark: SparkSession, root: str, as_of: str = DEFAULT_
     return supplier_scorecard(load_observed_lead_times(spark, root, as_of), read_table(spark, root, "receipt_line"))
 
 
+def vendor_location_scorecard_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    olt = load_observed_lead_times(spark, root, as_of)
+    tables = (read_table(spark, root, t) for t in ("purchase_header", "purchase_line", "receipt_line"))
+    return vendor_location_scorecard(olt, *tables, as_of)
+
+
 def approx_lead_time_quantiles_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return lead_time_quantiles(load_observed_lead_times(spark, root, as_of))
 
@@ -456,3 +511,31 @@ SELECT coalesce(recv.vendor_no, rets.vendor_no) AS vendor_no,
        CASE WHEN coalesce(qty_received, 0) <> 0 THEN 100.0 * CAST(coalesce(return_qty, 0) AS DOUBLE) / CAST(qty_received AS DOUBLE) END AS return_pct
 FROM recv FULL JOIN rets ON recv.vendor_no = rets.vendor_no AND recv.period_start = rets.period_start
 """
+
+VENDOR_LOCATION_SCORECARD_SQL = f"""
+WITH d AS (
+  SELECT vendor_no, coalesce(location_code, '') AS location_code, date_trunc('month', actual_receipt_date)::DATE AS period_start,
+         count(DISTINCT po_no) AS total_orders, count(*) AS total_lines, count(*) FILTER (WHERE on_time) AS good, count(on_time) AS rated,
+         avg(days_variance) AS avg_days_variance, sum(qty_received) AS received
+  FROM ({OBSERVED_LEAD_TIME_LOAD_SQL}) GROUP BY 1, 2, 3
+), o AS (
+  SELECT h.vendor_no, coalesce(l.location_code, '') AS location_code, date_trunc('month', h.order_date)::DATE AS period_start,
+         sum(l.quantity) AS quantity, sum(l.qty_received) AS filled
+  FROM purchase_line l JOIN purchase_header h ON h.po_no = l.po_no AND h.document_type = l.document_type
+  WHERE l.document_type = 1 AND l.type = 2 AND h.order_date > DATE '{DEFAULT_AS_OF}' - INTERVAL 2 YEAR GROUP BY 1, 2, 3
+), r AS (
+  SELECT vendor_no, coalesce(location_code, '') AS location_code, date_trunc('month', posting_date)::DATE AS period_start, sum(quantity) AS quantity
+  FROM receipt_line WHERE doc_kind = 'return' AND type = 2 AND quantity > 0 AND posting_date > DATE '{DEFAULT_AS_OF}' - INTERVAL 2 YEAR
+  GROUP BY 1, 2, 3
+), k AS (
+  SELECT vendor_no, location_code, period_start FROM d UNION SELECT vendor_no, location_code, period_start FROM o
+  UNION SELECT vendor_no, location_code, period_start FROM r
+)
+SELECT k.vendor_no, k.location_code, k.period_start, coalesce(total_orders, 0) AS total_orders, coalesce(total_lines, 0) AS total_lines,
+       CASE WHEN rated > 0 THEN 100.0 * CAST(good AS DOUBLE) / rated END AS otd_pct, avg_days_variance,
+       CASE WHEN o.quantity <> 0 THEN 100.0 * CAST(o.filled AS DOUBLE) / CAST(o.quantity AS DOUBLE) END AS fill_rate_pct,
+       CAST(coalesce(r.quantity, 0) AS DECIMAL(38,4)) AS return_qty,
+       CASE WHEN received <> 0 THEN 100.0 * CAST(coalesce(r.quantity, 0) AS DOUBLE) / CAST(received AS DOUBLE) END AS return_pct
+FROM k LEFT JOIN d USING (vendor_no, location_code, period_start) LEFT JOIN o USING (vendor_no, location_code, period_start)
+LEFT JOIN r USING (vendor_no, location_code, period_start)
+"""

@@ -12,7 +12,7 @@ which aggregates map-side.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,30 +79,48 @@ def merge_state(
     """Keyed upsert of user state.  The latest change of each key (by
     ``order``) replaces the stored row and stamps ``stamp`` with ``at``
     (default: the change's first order column); keys without changes keep
-    their rows, and so do keys whose stored stamp is later than the change.
+    their rows, and so do keys whose stored row was changed later.  The time
+    of a change, its first order column, is stored with the row and is what
+    decides; only state without that column is judged by ``stamp``.
     Applying the same changes twice equals applying them once."""
-    keys = list(keys)
+    keys, changed = list(keys), list(order)[0]
     latest = last_row_wins(changes, keys, order)
-    stamped = latest.withColumn(stamp, at if at is not None else F.col(list(order)[0]))
-    if stamp in state.columns:
-        stored = state.groupBy(*keys).agg(F.max(stamp).alias("_stored"))
-        stamped = stamped.join(stored, keys, "left").filter(F.col("_stored").isNull() | (F.col("_stored") <= F.col(stamp))).drop("_stored")
+    stamped = latest.withColumn(stamp, at if at is not None else F.col(changed))
+    known = changed if changed in state.columns else stamp if stamp in state.columns else None
+    if known:
+        stored = state.groupBy(*keys).agg(F.max(known).alias("_stored"))
+        stamped = stamped.join(stored, keys, "left").filter(F.col("_stored").isNull() | (F.col("_stored") <= F.col(changed))).drop("_stored")
     kept = state.join(stamped.select(*keys), keys, "left_anti")
     return kept.unionByName(stamped, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
 class PlanningParameters:
-    """Planning parameters read from a parameters table."""
+    """What steers planning; see ``DEFAULT_PARAMETERS`` for each one's meaning."""
 
     abc_a_threshold: float = 0.80
     abc_b_threshold: float = 0.95
+    order_freq_a: int = 10
+    order_freq_b: int = 20
+    order_freq_c: int = 30
+    ss_days_a: int = 10
+    ss_days_b: int = 15
+    ss_days_c: int = 20
     working_days_year: int = 252
     outlier_std_dev: float = 2.0
+    min_order_qty_floor: float = 1.0
+    one_bin_adu_threshold: float = 5.0
     ile_lookback_days: int = 182
     aging_no_movement_days: int = 180
     aging_overstock_multiplier: float = 2.0
-    one_bin_adu_threshold: float = 5.0
+
+    @property
+    def working_days_looked_back(self) -> float:
+        return self.ile_lookback_days * self.working_days_year / 365
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The parameters as name and value, to store with what they produced."""
+        return spark.createDataFrame([(name, str(value)) for name, value in asdict(self).items()], "name string, value string")
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "PlanningParameters":

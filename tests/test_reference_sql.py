@@ -14,7 +14,7 @@ QUERIES = {
     "purchasing": [
         "po_line_status", "purchase_exceptions_by_vendor", "vendor_returns", "latest_po_archive",
         "observed_lead_times", "backfill_receipt_location", "load_lead_times",
-        "supplier_scorecard",
+        "supplier_scorecard", "vendor_location_scorecard",
     ],
     "spend": [
         "receipt_duplication_factor", "receipt_spend", "dedup_receipt_spend", "ledger_purchase_spend",
@@ -23,7 +23,7 @@ QUERIES = {
     "masters": [
         "cleanse_item_extract", "cleanse_vendor_extract", "latest_snapshot_rows", "active_item_extract",
         "active_vendor_extract", "item_vendor_catalog", "pack_sizes",
-        "apply_exclusions", "apply_on_hand", "discover_locations",
+        "apply_exclusions", "apply_manual_exclusions", "apply_on_hand", "discover_locations",
     ],
     "backlog": [
         "open_order_lines", "open_supply_keys", "backlog_status", "order_summary", "supply_shortage",
@@ -31,8 +31,13 @@ QUERIES = {
     ],
     "planning": [
         "daily_usage", "demand_spikes", "spike_drilldown", "abc_classes", "xyz_classes", "safety_stock",
-        "replenishment_plan", "aging_overstock", "dead_stock_value",
+        "replenishment_plan", "aging_overstock", "dead_stock_value", "stocking_advice",
     ],
+    "ordering": ["purchase_proposal"],
+    "stock_history": ["inventory_turns"],
+    "pacing": ["daily_from_mtd", "month_end_projection"],
+    "kpi": ["kpi_trend"],
+    "feeds": ["payables_aging", "vendor_invoice_extract"],
     "quality": [
         "reject_audit",
         "load_document_lines", "table_profile", "ledger_value_link_check",
@@ -45,12 +50,13 @@ WRITE_QUERIES = {
         "warehouse_live_build", "warehouse_history_build", "live_history_merge", "monthly_history_rollup",
         "publish_warehouse",
     ],
+    "plans.planning_table": ["item_calculator"],
     "plans.backlog_refresh": ["backlog_refresh", "replace_source_rows"],
     "sources.landing": ["dated_extract_export", "erp_extract_landing"],
     "sources.incremental": ["incremental_ledger_extract"],
     "plans.loads": [
         "upsert_items", "upsert_vendors", "merge_review_state", "observed_lead_time_load", "quarantine_ledger_rows",
-        "load_ledger_batches", "load_purchase_values",
+        "load_ledger_batches", "load_purchase_values", "sales_feed_load",
     ],
     "streaming.streams": [
         "ledger_stream_on_hand", "ledger_stream_monthly_demand", "review_stream_state", "sales_feed_stream_backlog",
