@@ -49,27 +49,31 @@ def quarantine_reason(ledger: DataFrame) -> Column:
 
 
 def quarantine_ledger_rows(ledger: DataFrame) -> DataFrame:
-    """Every ledger row with a null reason when accepted, else the first
-    failed check."""
-    return ledger.select(
-        "entry_no", "company", decode_entry_type("entry_type").alias("entry_type"), quarantine_reason(ledger).alias("reason")
-    )
+    """Every ledger row, whole, with a null reason when accepted, else the
+    first failed check."""
+    return ledger.withColumns({"entry_type": decode_entry_type("entry_type"), "reason": quarantine_reason(ledger)})
+
+
+#: What a reader of loaded ledger rows or purchase values usually wants.
+LEDGER_COLUMNS = ["entry_no", "company", "posting_date", "entry_type", "item_no", "location_code", "quantity", "batch_id"]
+PURCHASE_VALUE_COLUMNS = ["entry_no", "company", "posting_date", "item_no", "source_no", "cost_amount_actual"]
 
 
 def load_ledger_batches(ledger: DataFrame) -> DataFrame:
-    """Accepted ledger rows, typed, with default company and the batch id
-    (the extract file's date stamp as yyyyMMdd)."""
-    company = F.when(is_blank("company"), F.lit(DEFAULT_COMPANY)).otherwise(F.col("company"))
-    return ledger.filter(~ledger_rejected(ledger)).select(
-        "entry_no",
-        company.alias("company"),
-        "posting_date",
-        decode_entry_type("entry_type").alias("entry_type"),
-        "item_no",
-        "location_code",
-        "quantity",
-        F.date_format(file_stamp("extract_file"), "yyyyMMdd").alias("batch_id"),
-    )
+    """Accepted ledger rows with all their columns, the entry type decoded,
+    the default company filled in, and the batch id (the extract file's date
+    stamp as yyyyMMdd)."""
+    return ledger.filter(~ledger_rejected(ledger)).withColumns({
+        "company": F.when(is_blank("company"), F.lit(DEFAULT_COMPANY)).otherwise(F.col("company")),
+        "entry_type": decode_entry_type("entry_type"),
+        "batch_id": F.date_format(file_stamp("extract_file"), "yyyyMMdd"),
+    })
+
+
+def refused_rows(rows: DataFrame) -> DataFrame:
+    """Ledger or value rows without an item or a posting date, whole, with the reason."""
+    reason = F.when(is_blank("item_no"), F.lit(REASON_ITEM)).when(F.col("posting_date").isNull(), F.lit(REASON_DATE))
+    return rows.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
 def purchase_value_accepted(values: DataFrame) -> Column:
@@ -79,10 +83,8 @@ def purchase_value_accepted(values: DataFrame) -> Column:
 
 
 def load_purchase_values(values: DataFrame) -> DataFrame:
-    """Purchase value entries with an item and a posting date."""
-    return values.filter(purchase_value_accepted(values)).select(
-        "entry_no", "company", "posting_date", "item_no", "source_no", "cost_amount_actual"
-    )
+    """Purchase value entries with an item and a posting date, with all their columns."""
+    return values.filter(purchase_value_accepted(values))
 
 
 def load_document_lines(po_lines: DataFrame, sales: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -81,14 +81,14 @@ def merge_state(
     (default: the change's first order column); keys without changes keep
     their rows, and so do keys whose stored row was changed later.  The time
     of a change, its first order column, is stored with the row and is what
-    decides; only state without that column is judged by ``stamp``.
+    decides; a stored row without one is judged by ``stamp``.
     Applying the same changes twice equals applying them once."""
     keys, changed = list(keys), list(order)[0]
     latest = last_row_wins(changes, keys, order)
     stamped = latest.withColumn(stamp, at if at is not None else F.col(changed))
-    known = changed if changed in state.columns else stamp if stamp in state.columns else None
-    if known:
-        stored = state.groupBy(*keys).agg(F.max(known).alias("_stored"))
+    times = [F.col(c) for c in (changed, stamp) if c in state.columns]
+    if times:
+        stored = state.groupBy(*keys).agg(F.max(F.coalesce(*times)).alias("_stored"))
         stamped = stamped.join(stored, keys, "left").filter(F.col("_stored").isNull() | (F.col("_stored") <= F.col(changed))).drop("_stored")
     kept = state.join(stamped.select(*keys), keys, "left_anti")
     return kept.unionByName(stamped, allowMissingColumns=True)

@@ -5,9 +5,10 @@ the frozen legacy companies, ``merge_live_history`` consolidates both,
 ``build_rollup`` summarises the history by month, and ``publish_tables``
 writes any set of tables as one new version with a manifest.
 
-Every table is written once by a distributed Parquet write; its row
-count is observed during that write, and only the manifest, one row per
-table, passes through the driver.
+Every table is written once by a distributed Parquet write and counted from
+the written files' own statistics; only the manifest, one row per table,
+passes through the driver.  Versions never change once written, so a
+consolidated version points to the folders of the builds it joins.
 A rerun writes a new version and switches to it, never appending.
 """
 
@@ -15,22 +16,23 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockwise import DEFAULT_AS_OF
 from stockwise.functions import decode_entry_type, is_blank
-from stockwise.functions.files import file_stamp, is_partial
 from stockwise.operators.extracts import LIVE_COMPANIES, as_date
 from stockwise.operators.inventory import monthly_demand, monthly_value
-from stockwise.operators.masters import discover_locations, upsert_items, upsert_vendors
+from stockwise.operators.masters import discover_locations, upsert_items, upsert_vendors, with_arrival
 from stockwise.operators.quality import (
     DEFAULT_COMPANY,
     load_ledger_batches,
     load_purchase_values,
+    refused_rows,
     reject_audit,
 )
 from stockwise.session import run_dir
@@ -54,7 +56,7 @@ def publish_tables(
     target: str,
     as_of: str = DEFAULT_AS_OF,
     legacy_copies: Sequence[str] = (),
-    extra: Mapping[str, object] | Callable[[], Mapping[str, object]] | None = None,
+    extra: Mapping[str, object] | None = None,
     partition_by: Mapping[str, Sequence[str]] | None = None,
     sorting: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
@@ -75,24 +77,20 @@ def publish_tables(
     for name, df in tables.items():
         cols = layout.get(name, [])
         order = [*cols, *(sorting or {}).get(name, [])]
-        # The row count is observed during the write: no second pass.
-        seen = Observation(f"rows_{name}")
-        counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-        writer = (counted.sortWithinPartitions(*order) if order else counted).write
+        writer = (df.sortWithinPartitions(*order) if order else df).write
         writer = writer.partitionBy(*cols) if cols else writer
         writer.parquet(f"{vdir}/{name}")
         schemas[name] = df.schema.json()
-        counts[name] = int(seen.get["rows"])
+        counts[name] = _read(spark, f"{vdir}/{name}", schemas[name]).count()
     for name in legacy_copies:
         if name in tables:
             _read(spark, f"{vdir}/{name}", schemas[name]).write.parquet(f"{vdir}/legacy_{name}")
             counts[f"legacy_{name}"] = counts[name]
             schemas[f"legacy_{name}"] = schemas[name]
     built_at = dt.datetime.now(dt.timezone.utc).isoformat()
-    details = extra() if callable(extra) else (extra or {})
     versions.commit(
         {"dir": vdir, "tables": counts, "schemas": schemas, "partitions": layout, "as_of": as_of,
-         "built_at": built_at, **details}
+         "built_at": built_at, **(extra or {})}
     )
     day = dt.date.fromisoformat(as_of)
     return spark.createDataFrame([(n, c, day) for n, c in counts.items()], MANIFEST_SCHEMA)
@@ -103,8 +101,16 @@ def current_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     entry = VersionedTable(spark, target).current()
     if entry is None:
         raise FileNotFoundError(f"no published version under {target}")
-    schemas = entry.get("schemas", {})
-    return {name: _read(spark, f"{entry['dir']}/{name}", schemas.get(name)) for name in entry["tables"]}
+    return {name: _stored(spark, entry, name) for name in entry["tables"]}
+
+
+def _folders(entry: dict, name: str) -> list[str]:
+    return entry.get("folders", {}).get(name) or [f"{entry['dir']}/{name}"]
+
+
+def _stored(spark: SparkSession, entry: dict, name: str) -> DataFrame:
+    parts = [_read(spark, folder, entry.get("schemas", {}).get(name)) for folder in _folders(entry, name)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _read(spark: SparkSession, path: str, schema_json: str | None) -> DataFrame:
@@ -120,15 +126,15 @@ LEDGER_LAYOUT = {"ledger": ["company"], "purchase_values": ["company"]}
 LEDGER_SORT = {"ledger": ["posting_date", "entry_no"], "purchase_values": ["posting_date", "entry_no"]}
 
 
-def _counts(manifest: DataFrame, rejected: Mapping[str, int], names: Sequence[str]) -> DataFrame:
-    spark = manifest.sparkSession
+def _counts(manifest: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rows written and rejected per table; rejected rows are in a table of their own."""
     rows = {r["table_name"]: r["rows"] for r in manifest.collect()}
-    return spark.createDataFrame([(n, rows[n], int(rejected.get(n, 0))) for n in names], BUILD_SCHEMA)
+    return manifest.sparkSession.createDataFrame([(n, rows[n], rows.get(f"{n}_rejected", 0)) for n in names], BUILD_SCHEMA)
 
 
-def _complete_file_blank_keys(raw: DataFrame, key: str) -> Column:
-    complete = ~is_partial("file_name") & file_stamp("file_name").isNotNull()
-    return F.count_if(complete & is_blank(key))
+def _without_key(raw: DataFrame, key: str) -> DataFrame:
+    """Rows of complete extract files that name no item or vendor."""
+    return with_arrival(raw).filter(is_blank(key)).withColumn("reason", F.lit(f"missing {key}"))
 
 
 def build_live(
@@ -149,34 +155,22 @@ def build_live(
     table."""
     window = F.col("posting_date") > F.add_months(as_date(as_of), -12 * years)
     led = ledger.filter(company_of().isin(list(live)))
-    val = values.filter(company_of().isin(list(live)))
-    purchase = decode_entry_type("ile_entry_type") == "Purchase"
+    val = values.filter(company_of().isin(list(live)) & (decode_entry_type("ile_entry_type") == "Purchase"))
+    in_question = window | F.col("posting_date").isNull()
     tables = {
         "locations": discover_locations(locations, ledger),
+        "items": upsert_items(items_raw),
+        "items_rejected": _without_key(items_raw, "item_no"),
+        "vendors": upsert_vendors(vendors_raw),
+        "vendors_rejected": _without_key(vendors_raw, "vendor_no"),
         "ledger": load_ledger_batches(led.filter(window)),
+        "ledger_rejected": refused_rows(led.filter(in_question)),
+        "ledger_reject_audit": reject_audit(led),
+        "purchase_values": load_purchase_values(val.filter(window)),
+        "purchase_values_rejected": refused_rows(val.filter(in_question)),
     }
-    # Reject counts are observed on the passes that write the tables, so
-    # no source table is read a second time just to count.
-    obs = {n: Observation(f"rejected_{n}") for n in ("items", "vendors", "ledger", "purchase_values")}
-    tables["items"] = upsert_items(
-        items_raw.observe(obs["items"], _complete_file_blank_keys(items_raw, "item_no").alias("n"))
-    )
-    tables["vendors"] = upsert_vendors(
-        vendors_raw.observe(obs["vendors"], _complete_file_blank_keys(vendors_raw, "vendor_no").alias("n"))
-    )
-    led_missing = F.col("posting_date").isNull() | (window & is_blank("item_no"))
-    tables["ledger_reject_audit"] = reject_audit(led.observe(obs["ledger"], F.count_if(led_missing).alias("n")))
-    val_seen = val.observe(obs["purchase_values"], F.count_if(purchase & led_missing).alias("n"))
-    tables["purchase_values"] = load_purchase_values(val_seen.filter(window))
-
-    def rejected() -> dict[str, int]:
-        return {"locations": 0, **{n: int(o.get["n"]) for n, o in obs.items()}}
-
-    manifest = publish_tables(
-        spark, tables, target, as_of, extra=lambda: {"kind": "live", "rejected": rejected()},
-        partition_by=LEDGER_LAYOUT, sorting=LEDGER_SORT,
-    )
-    return _counts(manifest, rejected(), ["items", "vendors", "locations", "ledger", "purchase_values"])
+    manifest = publish_tables(spark, tables, target, as_of, extra={"kind": "live"}, partition_by=LEDGER_LAYOUT, sorting=LEDGER_SORT)
+    return _counts(manifest, ["items", "vendors", "locations", "ledger", "purchase_values"])
 
 
 def build_history(
@@ -187,55 +181,51 @@ def build_history(
     legacy: Sequence[str] = LEGACY_COMPANIES,
     as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Frozen build of the legacy companies' whole history: accepted
-    ledger rows, purchase values and a reject audit per batch."""
+    """Frozen build of the legacy companies' whole history: accepted ledger
+    rows and purchase values, the rejected ones, and an audit per batch."""
     led = ledger.filter(company_of().isin(list(legacy)))
-    val = values.filter(company_of().isin(list(legacy)))
-    missing = F.col("posting_date").isNull() | is_blank("item_no")
-    purchase = decode_entry_type("ile_entry_type") == "Purchase"
-    tables = {"ledger": load_ledger_batches(led)}
-    obs = {n: Observation(f"rejected_{n}") for n in ("ledger", "purchase_values")}
-    tables["ledger_reject_audit"] = reject_audit(led.observe(obs["ledger"], F.count_if(missing).alias("n")))
-    tables["purchase_values"] = load_purchase_values(
-        val.observe(obs["purchase_values"], F.count_if(purchase & missing).alias("n"))
-    )
-
-    def rejected() -> dict[str, int]:
-        return {n: int(o.get["n"]) for n, o in obs.items()}
-
-    manifest = publish_tables(
-        spark, tables, target, as_of, extra=lambda: {"kind": "history", "rejected": rejected()},
-        partition_by=LEDGER_LAYOUT, sorting=LEDGER_SORT,
-    )
-    return _counts(manifest, rejected(), ["ledger", "purchase_values"])
+    val = values.filter(company_of().isin(list(legacy)) & (decode_entry_type("ile_entry_type") == "Purchase"))
+    tables = {
+        "ledger": load_ledger_batches(led),
+        "ledger_rejected": refused_rows(led),
+        "ledger_reject_audit": reject_audit(led),
+        "purchase_values": load_purchase_values(val),
+        "purchase_values_rejected": refused_rows(val),
+    }
+    manifest = publish_tables(spark, tables, target, as_of, extra={"kind": "history"}, partition_by=LEDGER_LAYOUT, sorting=LEDGER_SORT)
+    return _counts(manifest, ["ledger", "purchase_values"])
 
 
-def _live_wins(live: DataFrame | None, hist: DataFrame | None, key: str) -> DataFrame | None:
-    if live is None:
-        return hist
-    if hist is None:
-        return live
-    return live.unionByName(hist.join(live.select(key), key, "left_anti"), allowMissingColumns=True)
+CONSOLIDATED = ("items", "vendors", "locations", "ledger", "purchase_values")
 
 
-def merge_live_history(spark: SparkSession, live_target: str, history_target: str, target: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Consolidate the current live and historical versions: ledger and
-    purchase values appended (every row kept), items and locations with
-    live rows winning.  Returns the consolidated ledger as written."""
-    live = current_tables(spark, live_target)
-    hist = current_tables(spark, history_target)
-    tables = {
-        "ledger": live["ledger"].unionByName(hist["ledger"]),
-        "purchase_values": live["purchase_values"].unionByName(hist["purchase_values"]),
-    }
-    for name, key in (("items", "item_no"), ("locations", "location_code")):
-        merged = _live_wins(live.get(name), hist.get(name), key)
-        if merged is not None:
-            tables[name] = merged
-    publish_tables(
-        spark, tables, target, as_of, extra={"kind": "merge", "live": live_target, "history": history_target},
-        partition_by=LEDGER_LAYOUT, sorting=LEDGER_SORT,
-    )
+def merge_live_history(
+    spark: SparkSession, live_target: str, history_target: str, target: str, as_of: str = DEFAULT_AS_OF, mode: str = "merge"
+) -> DataFrame:
+    """Consolidate the current live and historical versions, either of which
+    may be missing.
+
+    Ledger and purchase values hold the rows of both, repeats kept; items,
+    vendors and locations are the live ones, or the historical ones without
+    live data.  Nothing is copied: the new version names the folders of both
+    builds.  Returns the consolidated ledger.
+    """
+    live, history = (VersionedTable(spark, t).current() for t in (live_target, history_target))
+    sides = {name: side for name, side in (("live", live), ("history", history)) if side}
+    if not sides:
+        raise FileNotFoundError(f"no published version under {live_target} or {history_target}")
+    entry = {"dir": None, "tables": {}, "schemas": {}, "folders": {}, "sides": {}, "as_of": as_of, "kind": "merge", "mode": mode}
+    for name in CONSOLIDATED:
+        having = {side: version for side, version in sides.items() if name in version["tables"]}
+        if name not in LEDGER_LAYOUT:
+            having = dict(list(having.items())[:1])
+        if having:
+            entry["folders"][name] = [folder for version in having.values() for folder in _folders(version, name)]
+            entry["schemas"][name] = next(iter(having.values()))["schemas"][name]
+            entry["sides"][name] = {side: version["tables"][name] for side, version in having.items()}
+            entry["tables"][name] = sum(entry["sides"][name].values())
+    versions = VersionedTable(spark, target)
+    versions.commit({**entry, "built_at": dt.datetime.now(dt.timezone.utc).isoformat()})
     return current_tables(spark, target)["ledger"].select(
         "company", "entry_no", "posting_date", "entry_type", "item_no", "location_code", "quantity"
     )
@@ -281,9 +271,12 @@ BUILD_MODES = ("historical", "live", "full", "merge")
 def build_warehouse(spark: SparkSession, root: str, target: str, mode: str = "full", as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Build the warehouse under ``target``: ``historical`` rebuilds the
     frozen legacy tables, ``live`` the live company, ``full`` both, and
-    ``merge`` neither; every mode ends by merging the current live and
-    historical versions into ``<target>/combined``.  Returns the
-    consolidated ledger."""
+    ``merge`` neither; the other side stays as stored.  Every mode ends by
+    consolidating both sides under ``<target>/combined``.
+
+    Returns, per consolidated table, the rows from each side, and the total
+    quantity or cost as a control figure.
+    """
     if mode not in BUILD_MODES:
         raise ValueError(f"unknown build mode {mode!r}; expected one of {BUILD_MODES}")
     ledger, values = read_table(spark, root, "item_ledger"), read_table(spark, root, "value_entry")
@@ -291,7 +284,19 @@ def build_warehouse(spark: SparkSession, root: str, target: str, mode: str = "fu
         build_history(spark, ledger, values, f"{target}/history", as_of=as_of)
     if mode in ("live", "full"):
         live_build_at(spark, root, f"{target}/live", as_of)
-    return merge_live_history(spark, f"{target}/live", f"{target}/history", f"{target}/combined", as_of)
+    merge_live_history(spark, f"{target}/live", f"{target}/history", f"{target}/combined", as_of, mode)
+    stored, sides = current_tables(spark, f"{target}/combined"), VersionedTable(spark, f"{target}/combined").current()["sides"]
+    controls = {"ledger": "quantity", "purchase_values": "cost_amount_actual"}
+    rows = []
+    for name, rows_by_side in sides.items():
+        total = stored[name].agg(F.sum(controls[name]).cast("decimal(38,4)")).first()[0] if name in controls else None
+        rows.append((name, rows_by_side.get("live", 0), rows_by_side.get("history", 0), sum(rows_by_side.values()), total))
+    return spark.createDataFrame(rows, "table_name string, live_rows bigint, history_rows bigint, total_rows bigint, control_total decimal(38,4)")
+
+
+def build_warehouse_job(spark: SparkSession, root: str, mode: str = "full", as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Build a new warehouse and summarise it."""
+    return build_warehouse(spark, root, run_dir(spark, "warehouse"), mode, as_of)
 
 
 def warehouse_live_build_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -418,7 +423,23 @@ WITH c AS (
 SELECT table_name, rows, DATE '{DEFAULT_AS_OF}' AS as_of FROM c
 UNION ALL SELECT 'legacy_' || table_name, rows, DATE '{DEFAULT_AS_OF}' FROM c WHERE table_name IN ('items', 'locations')
 """
-    return live_sql, history_sql, merge_sql, rollup_sql, publish_sql
+    values = f"""
+SELECT {_company_sql()} AS company, cost_amount_actual FROM value_entry
+WHERE {purchase} AND NOT {blank_item} AND posting_date IS NOT NULL AND (({live} AND {window}) OR {legacy})
+"""
+    build_sql = f"""
+WITH l AS (SELECT * FROM ({live_sql})),
+s AS (
+  SELECT 'ledger' AS table_name, company, quantity AS figure FROM ({merge_sql})
+  UNION ALL SELECT 'purchase_values', company, cost_amount_actual FROM ({values})
+)
+SELECT table_name, rows_written AS live_rows, CAST(0 AS BIGINT) AS history_rows, rows_written AS total_rows, CAST(NULL AS DECIMAL(38,4)) AS control_total
+FROM l WHERE table_name IN ('items', 'vendors', 'locations')
+UNION ALL
+SELECT table_name, count(*) FILTER (WHERE company = 'C1'), count(*) FILTER (WHERE company <> 'C1'), count(*), CAST(sum(figure) AS DECIMAL(38,4))
+FROM s GROUP BY 1
+"""
+    return live_sql, history_sql, merge_sql, rollup_sql, publish_sql, build_sql
 
 
 (
@@ -427,4 +448,5 @@ UNION ALL SELECT 'legacy_' || table_name, rows, DATE '{DEFAULT_AS_OF}' FROM c WH
     LIVE_HISTORY_MERGE_SQL,
     MONTHLY_HISTORY_ROLLUP_SQL,
     PUBLISH_WAREHOUSE_SQL,
+    BUILD_WAREHOUSE_SQL,
 ) = _reference_sql()

@@ -72,7 +72,6 @@ def extract_increment(
     out_dir: str,
     checkpoint: KeyCheckpoint,
     batch_size: int = 10_000_000,
-    max_batches: int | None = None,
 ) -> list[str]:
     """Extract rows above each company's checkpoint; returns the batch
     folders committed by this run.
@@ -81,9 +80,8 @@ def extract_increment(
     (``(entry_no − checkpoint − 1) // batch_size``), so the ledger is
     scanned once however many batches there are.  Batches are then
     committed in key order: renamed from staging to their final name,
-    and only then recorded in the checkpoint.  ``max_batches`` stops
-    committing early, as an interruption would; the next run writes the
-    rest again from the checkpoint.
+    and only then recorded in the checkpoint.  After an interruption, the
+    next run goes on from the checkpoint.
     """
     tops = {r["company"]: r["top"] for r in ledger.groupBy("company").agg(F.max("entry_no").alias("top")).collect()}
     marks = {c: max(checkpoint.get(c), landed_top(spark, out_dir, c)) for c in tops}
@@ -113,8 +111,6 @@ def extract_increment(
         lo = pending[company]
         batch = 0
         while lo < tops[company]:
-            if max_batches is not None and len(done) >= max_batches:
-                return done
             hi = min(lo + batch_size, tops[company])
             final = f"{out_dir}/company={company}/{_batch_name(lo, hi)}"
             src = written.get((company, batch))

@@ -18,13 +18,26 @@ def _multiset(df, cols):
 
 def test_incremental_extract_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
     ledger = read_table(spark, sf001, "item_ledger").filter(F.col("company").isin("C1", "C2"))
-    ckpt = KeyCheckpoint(spark, str(tmp_path / "ckpt"))
-    out = str(tmp_path / "out")
-    first = extract_increment(spark, ledger, out, ckpt, batch_size=4000, max_batches=2)
-    assert len(first) == 2
-    second = extract_increment(spark, ledger, out, ckpt, batch_size=4000)
+
+    class Interrupted(KeyCheckpoint):
+        """Fails on its third record, when that batch has landed already."""
+
+        left = 2
+
+        def advance(self, *args):
+            if not self.left:
+                raise RuntimeError("interrupted")
+            self.left -= 1
+            super().advance(*args)
+
+    out, folder = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    with pytest.raises(RuntimeError):
+        extract_increment(spark, ledger, out, Interrupted(spark, folder), batch_size=4000)
+    ckpt = KeyCheckpoint(spark, folder)
+    assert len(extract_increment(spark, ledger, out, ckpt, batch_size=4000)) >= 1
+    landed = [f"{out}/{company}/{batch}" for company in list_names(spark, out) if company.startswith("company=") for batch in list_names(spark, f"{out}/{company}")]
     cols = ["company", "entry_no", "item_no", "quantity"]
-    assert _multiset(read_batches(spark, first + second), cols) == _multiset(ledger, cols)
+    assert _multiset(read_batches(spark, landed), cols) == _multiset(ledger, cols)
     assert extract_increment(spark, ledger, out, ckpt, batch_size=4000) == []
     top = ledger.filter("company = 'C1'").agg(F.max("entry_no")).first()[0]
     assert ckpt.get("C1") == top
@@ -72,17 +85,66 @@ def test_publish_switches_versions_atomically(spark, tmp_path):
     assert cur["items"].count() == 1 and "legacy_items" not in cur
 
 
-def test_build_modes_end_in_the_same_merge(spark, sf001, tmp_path):
+def test_a_mode_rebuilds_only_the_sides_it_names(spark, sf001, tmp_path):
     from stockwise.plans.warehouse import build_warehouse
+    from stockwise.sources.storage import VersionedTable
 
     target = str(tmp_path / "wh")
-    full = build_warehouse(spark, sf001, target, "full").count()
-    assert build_warehouse(spark, sf001, target, "merge").count() == full
-    assert build_warehouse(spark, sf001, target, "live").count() == full
+    summary = lambda mode: {r.table_name: r.asDict() for r in build_warehouse(spark, sf001, target, mode).collect()}
+    builds = lambda: [VersionedTable(spark, f"{target}/{side}").latest() for side in ("live", "history", "combined")]
+    live = summary("live")
+    assert builds() == [1, 0, 1] and all(r["history_rows"] == 0 for r in live.values())
+    both = summary("historical")
+    assert builds() == [1, 1, 2] and both["ledger"]["live_rows"] == live["ledger"]["live_rows"] and both["ledger"]["history_rows"] > 0
+    assert both["items"] == live["items"] and both["items"]["control_total"] is None
+    assert summary("merge") == both and builds() == [1, 1, 3]
+    assert summary("full") == both and builds() == [2, 2, 4]
+    assert not list_names(spark, f"{target}/combined/data")  # nothing is copied
+    assert VersionedTable(spark, f"{target}/combined").current()["mode"] == "full"
     with pytest.raises(ValueError):
         build_warehouse(spark, sf001, target, "nightly")
 
 
+def test_reports_run_on_the_stored_ledger(spark, sf001, tmp_path):
+    from stockwise.operators.planning import demand_spikes
+    from stockwise.plans.warehouse import build_warehouse
+
+    build_warehouse(spark, sf001, str(tmp_path), "full")
+    stored = current_tables(spark, f"{tmp_path}/combined")
+    raw, sales = read_table(spark, sf001, "item_ledger"), read_table(spark, sf001, "sales_line")
+    assert set(raw.columns) <= set(stored["ledger"].columns)
+    assert set(read_table(spark, sf001, "value_entry").columns) <= set(stored["purchase_values"].columns)
+    loadable = raw.filter("coalesce(trim(item_no), '') <> ''")
+    spikes = _multiset(demand_spikes(stored["ledger"], sales), ["entry_no", "company", "z_score", "quantity"])
+    assert spikes and spikes == _multiset(demand_spikes(loadable, sales), ["entry_no", "company", "z_score", "quantity"])
+
+
+def test_landed_text_survives(spark, sf001, tmp_path):
+    from stockwise.plans.landed_warehouse import build_from_landed, land_extracts, live_extracts, read_latest
+
+    extracts = live_extracts(spark, sf001)
+    # Made-up descriptions with everything that could break a text file.
+    odd = ["007", ' "quoted", twice "" ', "line\nbreak", "win\r\ndows", "back\\slash\\", "¾ Größe Ø 日本", "#1", "'", "", None, "a,b;c\t"]
+    items = extracts["items"].withColumn("k", F.monotonically_increasing_id() % len(odd)).drop("description")
+    rows = spark.createDataFrame(list(enumerate(odd)), "k long, description string")
+    items = items.join(rows, "k").drop("k")
+    items.write.parquet(f"{tmp_path}/items")
+    extracts["items"] = spark.read.parquet(f"{tmp_path}/items")
+    landed = land_extracts(extracts, f"{tmp_path}/landing")
+    columns = ["item_no", "row_no", "description", "unit_cost", "blocked", "last_date_modified", "lead_time_calc"]
+    assert landed["items"] == extracts["items"].count()
+    as_text = lambda df: sorted(map(repr, df.select(*columns).collect()))
+    assert as_text(read_latest(spark, f"{tmp_path}/landing", "items")) == as_text(extracts["items"])
+    assert as_text(read_latest(spark, f"{tmp_path}/landing", "ledger").selectExpr(*(f"{c} as {d}" for c, d in zip(["item_no", "entry_no", "location_code", "quantity", "drop_shipment", "posting_date", "extracted_at"], columns)))) == as_text(
+        extracts["ledger"].selectExpr(*(f"{c} as {d}" for c, d in zip(["item_no", "entry_no", "location_code", "quantity", "drop_shipment", "posting_date", "extracted_at"], columns)))
+    )
+    build_from_landed(spark, f"{tmp_path}/landing", f"{tmp_path}/warehouse")
+    tables = current_tables(spark, f"{tmp_path}/warehouse")
+    assert tables["items"].groupBy("item_no").count().filter("count > 1").isEmpty()
+    blank = "coalesce(trim(location_code), '') = ''"
+    assert tables["lead_times"].filter(blank).count() < extracts["lead_times"].filter(blank).count()
+
+
 def test_company_union_tags_and_windows_live_rows(spark):
     import datetime as dt
 

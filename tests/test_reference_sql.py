@@ -48,8 +48,9 @@ QUERIES = {
 WRITE_QUERIES = {
     "plans.warehouse": [
         "warehouse_live_build", "warehouse_history_build", "live_history_merge", "monthly_history_rollup",
-        "publish_warehouse",
+        "publish_warehouse", "build_warehouse",
     ],
+    "plans.landed_warehouse": ["landed_warehouse_build"],
     "plans.planning_table": ["item_calculator"],
     "plans.backlog_refresh": ["backlog_refresh", "replace_source_rows"],
     "sources.landing": ["dated_extract_export", "erp_extract_landing"],

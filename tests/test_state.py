@@ -41,6 +41,20 @@ def test_merge_state_is_idempotent_and_keeps_untouched_keys(spark):
     assert last_row_wins(changes, ["document_no"], ["changed_at"]).count() == 1
 
 
+def test_an_older_change_never_wins(spark):
+    t = dt.datetime
+    state = spark.createDataFrame([("D1", "newest", t(2026, 3, 1))], "document_no string, answer string, updated_at timestamp")
+    change = lambda answer, day: spark.createDataFrame([("D1", answer, day)], "document_no string, answer string, changed_at timestamp")
+    now = F.lit(t(2026, 6, 1))
+    old = merge_state(state, change("old", t(2026, 2, 1)), ["document_no"], ["changed_at"], at=now)
+    assert [r.answer for r in old.collect()] == ["newest"]
+    # What was stamped in June was changed in April, so a change of May is newer.
+    april = merge_state(state, change("april", t(2026, 4, 1)), ["document_no"], ["changed_at"], at=now)
+    may = merge_state(april, change("may", t(2026, 5, 1)), ["document_no"], ["changed_at"], at=now)
+    assert [(r.answer, r.updated_at) for r in may.collect()] == [("may", t(2026, 6, 1))]
+    assert [r.answer for r in merge_state(may, change("april", t(2026, 4, 1)), ["document_no"], ["changed_at"], at=now).collect()] == ["may"]
+
+
 def test_on_hand_last_mode_takes_last_location(spark):
     items = spark.createDataFrame([("A", D(0))], "item_no string, qty_on_hand decimal(18,4)")
     qoh = spark.createDataFrame([("A", "00", D(5), 1), ("A", "01", D(7), 2)], "item_no string, location_code string, qty_on_hand decimal(18,4), seq int")
