@@ -11,22 +11,27 @@ from __future__ import annotations
 
 import functools
 import struct
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from os.path import commonprefix
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.llm.bpe_vocab import Vocabulary, load_vocabulary, split_pieces
+from stockwise.llm.words import portions
 from stockwise.sources.tables import read_table
 
 #: Pieces and token pairs remembered in each Python worker; when full, the memory starts anew.
-REMEMBERED_PIECES = 300_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PIECES = 200_000
+REMEMBERED_PAIRS = 300_000
+
+#: Longer pieces are encoded each time, so that what is remembered stays small.
+LONGEST_REMEMBERED = 64
 
 #: Characters of text whose new pieces are learned in one walk.
-LEARNED_TOGETHER = 4_000_000
+LEARNED_TOGETHER = 1_000_000
 
 
 class PrefixEncoder:
@@ -134,11 +139,16 @@ class PrefixEncoder:
         if new:
             self.learn(new)
         packed = self.packed.__getitem__
-        return [b"".join(struct.pack("<I", added) if added is not None else b"".join(map(packed, pieces)) for added, pieces in sections) for sections in texts]
+        encoded = [b"".join(struct.pack("<I", added) if added is not None else b"".join(map(packed, pieces)) for added, pieces in sections) for sections in texts]
+        for piece in [p for p in new if len(p) > LONGEST_REMEMBERED]:
+            del self.packed[piece]
+        return encoded
+
 
-    def decode(self, packed: bytes) -> str:
-        ids = struct.unpack(f"<{len(packed) // 4}I", packed)
-        return b"".join(map(self.vocabulary.pieces.__getitem__, ids)).decode("utf-8", errors="replace")
+def decode_ids(packed: bytes, vocabulary: Vocabulary) -> str:
+    """The text that packed ids stand for."""
+    ids = struct.unpack(f"<{len(packed) // 4}I", packed)
+    return b"".join(map(vocabulary.pieces.__getitem__, ids)).decode("utf-8", errors="replace")
 
 
 @functools.cache
@@ -163,8 +173,8 @@ def decode_column(token_ids, tokenizer: str | None = None):
 
     @F.pandas_udf("string")
     def decode(packed: pd.Series) -> pd.Series:
-        encoder = _encoder(tokenizer)
-        return pd.Series([None if p is None else encoder.decode(p) for p in packed], dtype=object)
+        vocabulary = load_vocabulary(tokenizer)
+        return pd.Series([None if p is None else decode_ids(p, vocabulary) for p in packed], dtype=object)
 
     return decode(token_ids)
 
@@ -183,10 +193,27 @@ def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFr
     return encoded.withColumn("text", decode_column(F.col("token_ids"), tokenizer))
 
 
+def round_trip(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """doc_id, ``token_ids`` and the ``text`` that they stand for, in one step.
+
+    It gives what ``decode_documents(encode_documents(documents))`` does, with
+    one Python worker a task instead of two, and few texts in it at a time.
+    """
+
+    def go_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer)
+        for rows in portions(batches):
+            packed = encoder.encode(t or "" for t in rows["text"].to_pylist())
+            texts = [decode_ids(p, encoder.vocabulary) for p in packed]
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(packed, pa.binary()), pa.array(texts, pa.string())], ["doc_id", "token_ids", "text"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(go_round, f"doc_id {kind}, token_ids binary, text string")
+
+
 def round_trip_digests_job(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded text."""
-    encoded = encode_documents(read_table(spark, root, "documents").select("doc_id", "text"))
-    return decode_documents(encoded).select(
+    return round_trip(read_table(spark, root, "documents")).select(
         "doc_id",
         F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

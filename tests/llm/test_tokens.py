@@ -30,7 +30,7 @@ def test_any_text_like_the_library(text):
     encoder = bpe_codec._encoder(None)
     [packed] = encoder.encode([text])
     assert list(struct.unpack(f"<{len(packed) // 4}I", packed)) == ids(text)
-    assert encoder.decode(packed) == LIBRARY.decode(ids(text), skip_special_tokens=False)
+    assert bpe_codec.decode_ids(packed, encoder.vocabulary) == LIBRARY.decode(ids(text), skip_special_tokens=False)
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,8 @@ def test_round_trip_of_odd_rows(odd):
         assert bytes(row.token_ids) == struct.pack(f"<{len(ids(row.text))}I", *ids(row.text))
     texts = sorted(r.text for r in bpe_codec.decode_documents(encoded).collect())
     assert texts == sorted(r.text or "" for r in odd.collect())
+    together = lambda df: sorted(map(repr, df.select("doc_id", "token_ids", "text").collect()))
+    assert together(bpe_codec.round_trip(odd)) == together(bpe_codec.decode_documents(encoded))
 
 
 def test_empty_table(odd):
