@@ -215,8 +215,10 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     find_stretches(documents).write.parquet(f"{folder}/stretches")
     found = spark.read.parquet(f"{folder}/stretches")
     samples = found.groupBy("sample").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+    # Written, so that Spark can split the join at samples that very many texts share.
     again = samples.where("n > 1").select("sample", (F.col("low") != F.col("high")).alias("differ"), (F.col("n") > MANY_STRETCHES).alias("many"))
-    found.join(again, "sample").write.parquet(f"{folder}/again")
+    again.write.parquet(f"{folder}/samples")
+    found.join(spark.read.parquet(f"{folder}/samples"), "sample").write.parquet(f"{folder}/again")
     again = spark.read.parquet(f"{folder}/again")
 
     place = F.min(F.struct("doc_no", "text_no", "start", "length", "many")).alias("place")
@@ -228,8 +230,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     indexed = cut.where("not many").drop("many").repartition("sample").sortWithinPartitions("sample", "whole").mapInArrow(_index_by_sample, "sample long, whole long, edges array<int>")
     strings = cut.where("many").dropDuplicates(["sample", "whole"]).mapInArrow(_single_strings, "sample long, whole long, at int, string long")
-    twice = strings.groupBy("sample", "string").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    one_by_one = strings.join(twice, ["sample", "string"]).groupBy("sample", "whole").agg(F.flatten(F.collect_list(F.array("at", F.col("at") + LENGTH))).alias("edges"))
+    strings.groupBy("sample", "string").agg(F.count("*").alias("n")).where("n > 1").select("sample", "string").write.parquet(f"{folder}/twice")
+    one_by_one = strings.join(spark.read.parquet(f"{folder}/twice"), ["sample", "string"]).groupBy("sample", "whole").agg(F.flatten(F.collect_list(F.array("at", F.col("at") + LENGTH))).alias("edges"))
     partly = indexed.union(one_by_one)
 
     throughout = F.array(F.col("start"), F.col("start") + F.col("length"))
