@@ -7,7 +7,8 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from stockwise.llm.mixing import mix_sources
+from stockwise.llm import mixing
+from stockwise.llm.mixing import mix_sources, mixed_documents, schedule
 
 
 def targets(sizes):
@@ -62,3 +63,31 @@ def test_small_sources_beside_a_large_one(spark):
     assert len(rows) == 60
     assert all(r.taken == pytest.approx(r.target, abs=1) for r in rows if r.doc_id < 100)
     assert sum(r.taken for r in rows if r.doc_id >= 100) == pytest.approx(max(r.target for r in rows), abs=1)
+
+
+def test_every_stretch_of_the_schedule_holds_each_source_near_its_weight(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOT_WORDS", 100)
+    words = {0: 30_000, 1: 9_950, 2: 60_010, 3: 1, 4: 0}
+    rows = schedule(spark.createDataFrame(list(words.items()), "place int, words long")).collect()
+    in_order = [r.place for r in sorted(rows, key=lambda r: r.slot)]
+    assert sorted(r.slot for r in rows) == list(range(300 + 100 + 601 + 1))  # every slot is taken once
+    for place, blocks in {0: 300, 1: 100, 2: 601, 3: 1}.items():
+        own = sorted((r.slot, r.block) for r in rows if r.place == place)
+        assert [block for _, block in own] == list(range(blocks))  # the n-th slot takes the n-th block
+        for length in (20, 100, 500):
+            for start in range(0, len(in_order) - length, 7):
+                assert abs(in_order[start : start + length].count(place) - length * blocks / len(in_order)) < 4
+
+
+def test_documents_come_in_the_order_of_their_slots(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOT_WORDS", 50)
+    rows = [(i, "w " * (i % 7 + 1), "ab"[i % 3 == 0], "x") for i in range(600)] + [(None, "one", "a", "x"), (601, None, "a", "x"), (602, " ", None, "x")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, copy string").selectExpr("*", "1 as slot", "2 as mixed_id")
+    mixed = mixed_documents(documents).collect()
+    assert mixed_documents(documents).columns == documents.columns
+    slots = {r.doc_id: r for r in mix_sources(documents).collect()}
+    times = {i: sum(r.doc_id == i for r in mixed) for i in slots}
+    assert all(abs(times[i] * r["size"] - r.taken) <= r["size"] / 2 for i, r in slots.items()) and times[601] == times[602] == 0
+    firsts = list(dict.fromkeys(r.doc_id for r in mixed if times[r.doc_id] == 1))
+    assert [slots[i].first_slot for i in firsts] == sorted(slots[i].first_slot for i in firsts)
+    assert mixed_documents(documents.limit(0)).count() == 0
