@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm.words import WordHashes, spread, window_hashes
+from stockwise.llm.words import WordHashes, portions, spread, window_hashes
 from stockwise.session import run_dir
 from stockwise.sources.tables import read_table
 
@@ -86,7 +86,7 @@ def build_index(hashes: DataFrame) -> BlockIndex:
 
 def _reference_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
-    for batch in batches:
+    for batch in portions(batches):
         rows = [window_hashes(hashes.of(t), BLOCK)[::BLOCK] for t in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays([pa.array([np.unique(np.concatenate(rows)).tobytes()] if rows else [], pa.binary())], ["hashes"])
 
@@ -98,7 +98,7 @@ def repeated_anchors(documents: DataFrame) -> BlockIndex:
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in portions(batches):
             rows = [np.zeros(0, np.uint64)]
             for text in batch["text"].to_pylist():
                 rolling = window_hashes(hashes.of(text), BLOCK)
@@ -125,7 +125,7 @@ def repeated_starts(documents: DataFrame, anchors: BlockIndex, groups: int) -> D
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in portions(batches):
             out: list[tuple] = []
             for doc_no, text_no, text in zip(*(batch[c].to_pylist() for c in ("doc_no", "text_no", "text"))):
                 rolling = window_hashes(hashes.of(text), BLOCK)
