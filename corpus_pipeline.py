@@ -13,7 +13,7 @@ from stockwise.llm.bpe_codec import encode_documents
 from stockwise.llm.importance import select_by_importance
 from stockwise.llm.mixing import mixed_documents
 from stockwise.llm.near_duplicates import keep_one_of_each
-from stockwise.llm.surrogates import mask_documents
+from stockwise.llm.surrogates import mask_documents, secret_key
 from stockwise.session import run_dir
 from stockwise.sources.tables import read_table
 
@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
-    masked = mask_documents(docs, "surrogate key").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    masked = mask_documents(docs, secret_key(spark)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked.select(docs.columns)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import re
+import secrets
 from hashlib import blake2b
 
 import pandas as pd
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 
 from stockwise.sources.tables import read_table
 
+#: Spark setting that holds the secret key.  With one key, runs give the same surrogates.
+KEY_SETTING = "spark.stockwise.surrogates.key"
+
 #: Titles that precede a name, in the languages of the documents.
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra|Don|Doña|Господин|Госпожа|Κύριος|Κυρία"
 
@@ -151,6 +155,11 @@ def mask_text(text: str | None, key: bytes) -> tuple[str | None, int]:
     return text, found
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The key in the setting ``KEY_SETTING``, or a random one for this run."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
 def mask_documents(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with surrogates for the personal data in ``text``, and n_entities.
 
@@ -158,7 +167,7 @@ def mask_documents(documents: DataFrame, key: str) -> DataFrame:
     replaced).  A null or empty text stays as it is.  Whoever has the key can
     tell which surrogate an entity gets, so keep it apart from the result.
     """
-    secret = key.encode()
+    secret = blake2b(key.encode()).digest()  # a key of any length
 
     @F.pandas_udf("masked string, n_entities int")
     def mask(texts: pd.Series) -> pd.DataFrame:
@@ -168,6 +177,6 @@ def mask_documents(documents: DataFrame, key: str) -> DataFrame:
     return masked.withColumns({"text": F.col("n_entities.masked"), "n_entities": F.col("n_entities.n_entities")})
 
 
-def mask_documents_job(spark: SparkSession, root: str, key: str = "surrogate key") -> DataFrame:
+def mask_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """All documents with personal data replaced."""
-    return mask_documents(read_table(spark, root, "documents").select("doc_id", "text"), key)
+    return mask_documents(read_table(spark, root, "documents").select("doc_id", "text"), secret_key(spark))
