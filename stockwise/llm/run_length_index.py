@@ -53,7 +53,7 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes, size, factor = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), 1, MULTIPLIER
     while size < SAMPLE:
         hashes = hashes[:-size] * factor + hashes[size:]
-        size, factor = 2 * size, factor * factor
+        size, factor = 2 * size, np.uint64(int(factor) ** 2 % 2**64)
     hashes = spread(hashes)
     # The upper half of a hash decides, then the place.
     least, size, window = (hashes & ~PLACE) | np.arange(len(hashes), dtype=np.uint64), 1, LENGTH - SAMPLE + 1
