@@ -396,7 +396,7 @@ SELECT source_system, trim(document_no) AS document_no,
 FROM sales_line WHERE document_type = 'Order' GROUP BY 1, 2
 """
 
-def _open_lines_sql(extra: str = "") -> str:
+def open_lines_sql(extra: str = "") -> str:
     return f"""
 SELECT l.source_system, l.document_no, l.line_no, trim(l.item_no) AS item_no, trim(l.location_code) AS location_code,
        l.outstanding_quantity, l.qty_on_hand,
@@ -409,7 +409,7 @@ FROM ({_LATEST_OPEN_SQL}) l LEFT JOIN ({_HEADERS_SQL}) h
 """
 
 
-OPEN_ORDER_LINES_SQL = _open_lines_sql()
+OPEN_ORDER_LINES_SQL = open_lines_sql()
 
 OPEN_SUPPLY_KEYS_SQL = """
 WITH s AS (
@@ -437,7 +437,7 @@ def _status_sql(extra: str = "") -> str:
     return f"""
 SELECT l.source_system, l.document_no, l.line_no, l.item_no, l.location_code, l.outstanding_quantity,
        l.open_amount, {_STATUS_EXPR} AS status{extra.replace(", ", ", l.")}
-FROM ({_open_lines_sql(extra.replace(", ", ", l."))}) l LEFT JOIN ({OPEN_SUPPLY_KEYS_SQL}) k
+FROM ({open_lines_sql(extra.replace(", ", ", l."))}) l LEFT JOIN ({OPEN_SUPPLY_KEYS_SQL}) k
   ON l.item_no = k.item_no AND l.location_code = k.location_code
 """
 

@@ -22,9 +22,10 @@ EXT = DecimalType(38, 8)
 QTY = DecimalType(38, 4)
 
 
-def po_line_status(header: DataFrame, line: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def po_line_status(header: DataFrame, line: DataFrame, as_of: str = DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Order item lines of the last two years with promise, lateness,
-    confirmation and received-not-invoiced value.
+    confirmation and received-not-invoiced value, then the columns of
+    ``line`` named in ``keep``.
 
     A promise due on ``as_of`` is already late (with 0 days), and days
     late ignore whether anything is still outstanding.
@@ -57,6 +58,7 @@ def po_line_status(header: DataFrame, line: DataFrame, as_of: str = DEFAULT_AS_O
         (F.col("vendor_order_no").isNull() | (F.col("vendor_order_no") == "")).alias("unconfirmed"),
         qty_rni.alias("qty_rni"),
         (qty_rni * F.col("direct_unit_cost")).cast(EXT).alias("rni_value"),
+        *keep,
     )
 
 

@@ -34,7 +34,9 @@ QUERIES = {
         "replenishment_plan", "aging_overstock", "dead_stock_value", "stocking_advice",
     ],
     "ordering": ["purchase_proposal"],
+    "promising": ["order_promising"],
     "stock_history": ["inventory_turns"],
+    "valuation": ["fifo_stock_valuation"],
     "pacing": ["daily_from_mtd", "month_end_projection"],
     "kpi": ["kpi_trend"],
     "feeds": ["payables_aging", "vendor_invoice_extract"],
@@ -52,6 +54,7 @@ WRITE_QUERIES = {
     ],
     "plans.landed_warehouse": ["landed_warehouse_build"],
     "plans.planning_table": ["item_calculator"],
+    "plans.kpi_recording": ["kpi_recording"],
     "plans.backlog_refresh": ["backlog_refresh", "replace_source_rows"],
     "sources.landing": ["dated_extract_export", "erp_extract_landing"],
     "sources.incremental": ["incremental_ledger_extract"],
