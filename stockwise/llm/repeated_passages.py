@@ -35,9 +35,6 @@ BLOCK = 10
 INDEX_BITS, SLICES = 1 << 28, 256
 SLICE_BITS = INDEX_BITS // SLICES
 
-#: Words of the corpus for each group of windows that is matched at a time.
-WORDS_IN_GROUP = 1 << 20
-
 LAST_ID = np.iinfo(np.int64).max
 
 
@@ -115,56 +112,43 @@ def repeated_anchors(documents: DataFrame) -> BlockIndex:
     return build_index(hits.select("hash").mapInArrow(pack, "hashes binary"))
 
 
-def repeated_starts(documents: DataFrame, anchors: BlockIndex, groups: int) -> DataFrame:
-    """Starts of the runs of ``WINDOW`` words that also start earlier: doc_no, text_no and starts (packed).
-
-    ``documents`` has doc_no, text_no and text; earlier means a smaller doc_no,
-    then text_no, then start.
-    """
+def anchored_windows(documents: DataFrame, anchors: BlockIndex) -> DataFrame:
+    """The runs of ``WINDOW`` words that hold an anchor, a row each: two hashes
+    (run and check), doc_no, text_no and start."""
     shared = documents.sparkSession.sparkContext.broadcast(anchors)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in portions(batches):
-            out: list[tuple] = []
-            for doc_no, text_no, text in zip(*(batch[c].to_pylist() for c in ("doc_no", "text_no", "text"))):
+            rows, run, check, start = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+            for text in batch["text"].to_pylist():
                 rolling = window_hashes(hashes.of(text), BLOCK)
-                if len(rolling) <= BLOCK:
-                    continue
                 anchored = np.concatenate([[0], np.cumsum(shared.value.has(rolling))])
-                starts = np.flatnonzero(anchored[BLOCK + 1 :] > anchored[: -BLOCK - 1])  # a run has an anchor within
+                starts = np.flatnonzero(anchored[BLOCK + 1 :] > anchored[: -BLOCK - 1]) if len(rolling) > BLOCK else start[0]
                 first, second = rolling[starts], rolling[starts + BLOCK]
-                run, check = spread(first * np.uint64(3) + second), (spread(first + second * np.uint64(5)) >> np.uint64(32)).astype(np.uint32)
-                group = (run % np.uint64(groups)).astype(np.int64)
-                order = np.argsort(group, kind="stable")
-                numbers, at = np.unique(group[order], return_index=True)
-                for number, part in zip(numbers.tolist(), np.split(order, at[1:])):
-                    out.append((number, doc_no, text_no, run[part].tobytes(), check[part].tobytes(), starts[part].astype(np.uint32).tobytes()))
-            columns = list(zip(*out)) or [[]] * 6
-            kinds = [pa.int64()] * 3 + [pa.binary()] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["group", "doc_no", "text_no", "runs", "checks", "starts"])
-
-    def match(table: pa.Table) -> pa.Table:
-        run, check, start = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("runs", np.uint64), ("checks", np.uint32), ("starts", np.uint32)))
-        sizes = [len(b) // 4 for b in table["starts"].to_pylist()]
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        doc_no, text_no = table["doc_no"].to_numpy(), table["text_no"].to_numpy()
-        order = np.lexsort((start, text_no[row], doc_no[row], check, run))
-        same = np.zeros(len(order), bool)
-        same[1:] = (run[order][1:] == run[order][:-1]) & (check[order][1:] == check[order][:-1])
-        # A repeated row of the table is no earlier occurrence of itself.
-        head = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
-        itself = (doc_no[row[order]] == doc_no[row[head]]) & (text_no[row[order]] == text_no[row[head]]) & (start[order] == start[head])
-        repeated = np.zeros(len(order), bool)
-        repeated[order] = same & ~itself
-        kept = np.flatnonzero(repeated)
-        rows, at = np.unique(row[kept], return_index=True)
-        parts = np.split(start[kept], at[1:]) if len(rows) else []
-        return pa.table([pa.array(doc_no[rows]), pa.array(text_no[rows]), pa.array([p.tobytes() for p in parts], pa.binary())], ["doc_no", "text_no", "starts"])
-
-    schema = "group long, doc_no long, text_no long, runs binary, checks binary, starts binary"
-    found = documents.select("doc_no", "text_no", "text").mapInArrow(windows, schema)
-    return found.groupBy("group").applyInArrow(match, "doc_no long, text_no long, starts binary")
+                rows.append(len(starts))
+                run.append(spread(first * np.uint64(3) + second))
+                check.append((spread(first + second * np.uint64(5)) >> np.uint64(32)).astype(np.uint32))
+                start.append(starts)
+            at = np.repeat(np.arange(len(rows)), rows)
+            columns = [np.concatenate(run).view(np.int64), np.concatenate(check).view(np.int32), batch["doc_no"].to_numpy()[at], batch["text_no"].to_numpy()[at], np.concatenate(start).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "check", "doc_no", "text_no", "start"])
+
+    return documents.select("doc_no", "text_no", "text").mapInArrow(windows, "run long, check int, doc_no long, text_no long, start int")
+
+
+def repeated_starts(windows: DataFrame) -> DataFrame:
+    """Starts of the windows that also start earlier, by doc_no and text_no.
+
+    Earlier means a smaller doc_no, then text_no, then start.  The first place
+    of each window is found by a minimum, which Spark takes before it shuffles,
+    so a passage that many documents share stays small.
+    """
+    place = F.struct("doc_no", "text_no", "start")
+    first = windows.groupBy("run", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # A repeated row of the table is no earlier occurrence of itself.
+    later = windows.join(first, ["run", "check"]).where(place != F.col("first"))
+    return later.groupBy("doc_no", "text_no").agg(F.collect_set("start").alias("starts"))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -179,22 +163,21 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     spark, folder = documents.sparkSession, run_dir(documents.sparkSession, "repeated_passages")
     numbered = documents.select("doc_id", "text", F.coalesce("doc_id", F.lit(int(LAST_ID))).cast("long").alias("doc_no"), F.xxhash64("text").alias("text_no"))
-    n_words = numbered.agg(F.sum(F.length("text"))).first()[0] or 0
-    starts = repeated_starts(numbered, repeated_anchors(numbered), max(1, n_words // 6 // WORDS_IN_GROUP))
-    starts.groupBy("doc_no", "text_no").agg(F.collect_list("starts").alias("starts")).write.parquet(f"{folder}/starts")
+    anchored_windows(numbered, repeated_anchors(numbered)).write.parquet(f"{folder}/windows")
+    repeated_starts(spark.read.parquet(f"{folder}/windows")).write.parquet(f"{folder}/starts")
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
     def remove(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, packed in zip(texts, starts):
+        for text, found in zip(texts, starts):
             words = (text or "").encode().split()
-            if packed is None:
+            if found is None:
                 rows.append((len(words), 0, b" ".join(words).decode()))
                 continue
             edges = np.zeros(len(words) + 1, np.int64)
-            at = np.unique(np.frombuffer(b"".join(packed), np.uint32))
-            np.add.at(edges, at, 1)
-            np.add.at(edges, at + WINDOW, -1)
+            at = np.asarray(found, np.int64)
+            edges[at] += 1
+            edges[at + WINDOW] -= 1
             kept = [w for w, covered in zip(words, np.cumsum(edges).tolist()) if not covered]
             rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
