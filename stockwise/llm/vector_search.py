@@ -4,7 +4,8 @@ Vectors are grouped by their nearest pivot.  A group's pivot, size and radius
 bound every inner product with its members from below and above.  A query goes
 only to groups whose upper bound reaches the k-th best score that the lower
 bounds already promise; groups are searched on their own, large ones in parts,
-and the best of their answers are the query's answer.
+and the best of their answers are the query's answer.  A task holds one part at
+a time and lets the queries pass by, so its memory doesn't grow with their number.
 """
 
 from __future__ import annotations
@@ -68,6 +69,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     query_id, rank (from 1), vec_id and score; equal scores go by vec_id.  A
     query is no candidate of its own.  With fewer candidates than k, all are
     returned; other columns are ignored; empty tables give an empty result.
+    Rows that share a vec_id are taken for copies and count once.
     """
     spark = candidates.sparkSession
     chosen = candidates.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toPandas().drop_duplicates("vec_id")
@@ -85,10 +87,13 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
             yield batch.assign(group=group, distance=distance)
 
     grouped = candidates.select("vec_id", "vector").mapInPandas(assign, "vec_id long, vector array<long>, group int, distance double")
-    summary = grouped.groupBy("group").agg(F.count("*").alias("n"), F.max("distance").alias("radius")).toPandas()
+    # Copies don't count, so a group promises as many answers as its ids have different remainders; k + 1 are enough.
+    remainder = F.pmod(F.xxhash64("vec_id"), F.lit(64 * (k + 1)))
+    summary = grouped.groupBy("group").agg(F.count("*").alias("n"), F.count_distinct(remainder).alias("ids"), F.max("distance").alias("radius")).toPandas()
     sizes, radii = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
-    sizes[summary.group], radii[summary.group] = summary.n, summary.radius
-    parts = -(-sizes // PART_ROWS)
+    sizes[summary.group], radii[summary.group] = summary.ids, summary.radius
+    parts = np.zeros(len(pivots), np.int64)
+    parts[summary.group] = -(-summary.n // PART_ROWS)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,28 +105,42 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
                 for part in range(parts[group_no]):
                     yield sent.assign(group=group_no, part=part)
 
-    def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+    def best_of(ids: np.ndarray, vectors: np.ndarray, asked: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
-        if len(rows) and len(asked):
-            rows = rows.sort_values("vec_id")
-            ids, vectors = rows.vec_id.to_numpy(), np.array(rows.vector.tolist(), np.int64)
-            for start in range(0, len(asked), QUERY_ROWS):
-                block = asked.iloc[start : start + QUERY_ROWS]
-                scores = inner_products(np.array(block.vector.tolist(), np.int64), vectors)
-                for query_id, row in zip(block.vec_id, scores):
-                    row, other = row[ids != query_id], ids[ids != query_id]
-                    if len(row) > k:
-                        least = np.partition(row, -k)[-k]
-                        above, equal = np.flatnonzero(row > least), np.flatnonzero(row == least)
-                        best = np.concatenate([above, equal[: k - len(above)]])
-                        row, other = row[best], other[best]
-                    found.append(pd.DataFrame({"query_id": query_id, "vec_id": other, "score": row}))
+        for start in range(0, len(asked), QUERY_ROWS):
+            block = asked.iloc[start : start + QUERY_ROWS]
+            scores = inner_products(np.array(block.vector.tolist(), np.int64), vectors)
+            for query_id, row in zip(block.vec_id, scores):
+                row, other = row[ids != query_id], ids[ids != query_id]
+                if len(row) > k:
+                    least = np.partition(row, -k)[-k]
+                    above, equal = np.flatnonzero(row > least), np.flatnonzero(row == least)
+                    best = np.concatenate([above, equal[: k - len(above)]])
+                    row, other = row[best], other[best]
+                found.append(pd.DataFrame({"query_id": query_id, "vec_id": other, "score": row}))
         return pd.concat(found, ignore_index=True)
 
-    n_parts = F.element_at(F.array(*(F.lit(max(1, int(p))) for p in parts)) if len(parts) else F.array(F.lit(1)), F.col("group") + 1)
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows come sorted: of each part first the candidates, then the queries."""
+        current, held, ready = None, [], None
+        for batch in batches:
+            for (group, part, asking), rows in batch.groupby(["group", "part", "asking"]):
+                if (group, part) != current:
+                    current, held, ready = (group, part), [], None
+                if not asking:
+                    held.append(rows)
+                elif held:
+                    if ready is None:
+                        members = pd.concat(held).drop_duplicates("vec_id").sort_values("vec_id")
+                        ready = members.vec_id.to_numpy(), np.array(members.vector.tolist(), np.int64)
+                    yield best_of(*ready, rows)
+
+    n_parts = F.element_at(F.array(*(F.lit(max(1, int(p))) for p in parts)), F.col("group") + 1)
     rows = grouped.withColumn("part", F.pmod(F.xxhash64("vec_id"), n_parts).cast("int")).drop("distance")
-    asked = queries.select("vec_id", "vector").mapInPandas(send, "vec_id long, vector array<long>, group int, part int")
-    answers = rows.groupBy("group", "part").cogroup(asked.groupBy("group", "part")).applyInPandas(search, "query_id long, vec_id long, score long")
+    asked = queries.select("vec_id", "vector").dropDuplicates(["vec_id"]).mapInPandas(send, "vec_id long, vector array<long>, group int, part int")
+    both = rows.withColumn("asking", F.lit(False)).unionByName(asked.withColumn("asking", F.lit(True)))
+    dealt = both.repartition("group", "part").sortWithinPartitions("group", "part", "asking")
+    answers = dealt.mapInPandas(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return answers.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

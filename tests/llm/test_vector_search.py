@@ -30,3 +30,11 @@ def test_ties_and_odd_vectors(spark):
     assert got == brute_force(df.collect(), lambda i: i % 10 == 0, 4)
     assert top_k(vectors.limit(0), vectors.limit(0)).count() == 0
     assert top_k(vectors.where("vec_id = 1"), vectors.where("vec_id < 3")).count() == 2
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(i, [i % 7 - 3.0, i % 5 - 2.0]) for i in range(40)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    thrice = quantised(once.union(once).union(once.where("vec_id < 9")))
+    got = list(map(tuple, top_k(thrice.where("vec_id % 10 = 0"), thrice, 4).collect()))
+    assert len(got) == 16 and set(got) == brute_force(once.collect(), lambda i: i % 10 == 0, 4)
