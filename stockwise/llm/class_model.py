@@ -2,13 +2,14 @@
 
 Words belong to classes.  The probability of a word is that of its class after
 the class of the word before, times that of the word within its class.  The
-exchange algorithm finds the classes of frequent words: each word moves to the
-class that makes the training text most likely, again and again.  Rarer words
-have classes by their last letter.
+exchange algorithm finds the classes: a word moves to the class that makes the
+training text most likely.  The most frequent words do so first, again and
+again, while all others have a class by their last letter.  Then every other
+word, however rare, moves in the same way, judged by all its neighbours.
 
 Counts cover all training documents.  The most frequent words, a bounded
-number, are broadcast with their counts; for all others, documents and counts
-meet in a join.
+number, are broadcast with their classes and counts; for all others, documents
+and words meet in a join.
 """
 
 from __future__ import annotations
@@ -22,23 +23,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm.words import REMEMBERED_WORDS
+from stockwise.llm.words import REMEMBERED_WORDS, portions
 from stockwise.session import run_dir
 from stockwise.sources.tables import read_table
 
-#: Frequent words whose classes are found by exchange, and their classes.
+#: Frequent words that are exchanged first, and the classes they form.
 EXCHANGED_WORDS, EXCHANGED_CLASSES = 3_000, 48
 
-#: Classes of all other words, by last letter.
+#: Classes by last letter, where all other words start.
 ENDING_CLASSES = 16
 CLASSES = EXCHANGED_CLASSES + ENDING_CLASSES
 
-#: Times that all words are looked at; each time, half of them may move.
+#: Times that all frequent words are looked at; each time, half of them may move.
 SWEEPS = 8
 
-#: Frequent words whose counts are broadcast.
+#: Frequent words whose classes and counts are broadcast.
 BROADCAST_WORDS = 100_000
 
+#: Neighbours that a Python worker gathers before it counts them.
+GATHERED = 4_000_000
+
 #: Added to each count of a word, and weight of a class's own frequency against its transitions.
 SMOOTHING, PRIOR = 0.5, 20.0
 
@@ -60,16 +64,9 @@ def ending_class(word: bytes) -> int:
     return EXCHANGED_CLASSES + zlib.crc32(word[-1:]) % ENDING_CLASSES
 
 
-def words_in_classes(counts: DataFrame, exchanged: dict[bytes, int]) -> np.ndarray:
-    """How many distinct words each class has; ``exchanged`` gives the classes found by exchange."""
-    ending = F.crc32(F.expr("substring(word, -1, 1)")) % ENDING_CLASSES
-    sizes = np.zeros(CLASSES)
-    for row in counts.groupBy(ending.cast("int").alias("ending")).count().collect():
-        sizes[EXCHANGED_CLASSES + row["ending"]] = row["count"]
-    for word, number in exchanged.items():
-        sizes[ending_class(word)] -= 1
-        sizes[number] += 1
-    return sizes
+def ending_class_of(word: Column) -> Column:
+    """``ending_class`` of a column of words."""
+    return (EXCHANGED_CLASSES + F.crc32(F.substring(word, -1, 1)) % ENDING_CLASSES).cast("int")
 
 
 def count_tokens(training: DataFrame) -> DataFrame:
@@ -152,6 +149,146 @@ def exchange_classes(pairs: np.ndarray, n_words: int) -> np.ndarray:
     return classes
 
 
+def count_contexts(training: DataFrame, exchanged: dict[bytes, int]) -> DataFrame:
+    """The classes next to each word that is not in ``exchanged``: word, sides and times.
+
+    A side is the class of the word after, or ``CLASSES`` more than that of the word before.
+    """
+
+    class Numbers(dict):
+        """Classes of exchanged words; numbers from ``CLASSES`` on for others."""
+
+        def __init__(self):
+            super().__init__(exchanged)
+            self.words, self.classes = [], list(range(CLASSES))
+
+        def __missing__(self, word: bytes) -> int:
+            number = self[word] = len(self.classes)
+            self.words.append(word)
+            self.classes.append(ending_class(word))
+            return number
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, gathered = Numbers(), []
+
+        def rows() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate([np.zeros(0, np.int64), *gathered]), return_counts=True)
+            words = pa.array(numbers.words, pa.binary()).take(pa.array(keys // (2 * CLASSES)))
+            return pa.RecordBatch.from_arrays([words, pa.array(keys % (2 * CLASSES), pa.int32()), pa.array(n, pa.int64())], ["word", "side", "n"])
+
+        for batch in portions(batches):
+            for text in batch["text"].to_pylist():
+                found = [END, *tokens(text)]
+                at = np.fromiter(map(numbers.__getitem__, found), np.int64, len(found))
+                classes = np.fromiter(map(numbers.classes.__getitem__, at), np.int64, len(found))
+                places = (at - CLASSES) * 2 * CLASSES
+                gathered.append((places[:-1] + classes[1:])[at[:-1] >= CLASSES])
+                gathered.append((places[1:] + CLASSES + classes[:-1])[at[1:] >= CLASSES])
+            if sum(map(len, gathered)) > GATHERED:
+                yield rows()
+                numbers, gathered = Numbers(), []
+        yield rows()
+
+    sides = training.select("text").mapInArrow(count, "word binary, side int, n long").repartition("word")
+    sides = sides.groupBy("word", "side").agg(F.sum("n").alias("n"))
+    return sides.groupBy("word").agg(F.collect_list(F.struct("side", "n")).alias("x")).select("word", F.col("x.side").alias("sides"), F.col("x.n").alias("times"))
+
+
+def place_words(training: DataFrame, exchanged: dict[bytes, int], transitions: np.ndarray) -> DataFrame:
+    """Move every word that is not in ``exchanged`` from its class by last letter to its best class.
+
+    ``transitions`` counts the pairs of classes before the moves.  Returns word and class.
+    """
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        beside = np.concatenate([transitions.T, transitions])
+        for batch in portions(batches, 2_000):
+            own = np.array([ending_class(w) for w in batch["word"].to_pylist()])
+            lengths = batch["sides"].value_lengths().to_numpy()
+            row, start = np.repeat(np.arange(len(own)), lengths), np.cumsum(lengths) - lengths
+            sides, n = batch["sides"].flatten().to_numpy(), batch["times"].flatten().to_numpy().astype(float)
+            # Counts of each class beside each neighbour, without the word itself.
+            rest = beside[sides]
+            rest[np.arange(len(row)), own[row]] -= n
+            rest = np.maximum(rest, 0)
+            gain = np.add.reduceat(_entropy(rest + n[:, None]) - _entropy(rest), start)
+            for axis, here in (1, sides < CLASSES), (0, sides >= CLASSES):
+                moved = np.add.reduceat(n * here, start)
+                total = np.tile(transitions.sum(axis=axis), (len(own), 1))
+                total[np.arange(len(own)), own] -= moved
+                gain -= _entropy(total + moved[:, None]) - _entropy(total)
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(gain.argmax(axis=1), pa.int32())], ["word", "class"])
+
+    return count_contexts(training, exchanged).mapInArrow(place, "word binary, class int")
+
+
+def encode(documents: DataFrame, lexicon: dict[bytes, tuple[int, int]]) -> DataFrame:
+    """Each document as a path of classes, as far as the words are in ``lexicon`` (class and count).
+
+    The path starts with the end of a document before.  Other words are in
+    ``rare``, with how often they occur; the path has their place there, from
+    ``CLASSES`` on.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(lexicon)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {word: c for word, (c, _) in shared.value.items()}
+        logs = {word: float(np.log10(n + SMOOTHING)) for word, (_, n) in shared.value.items()}
+        kinds = [pa.int64(), pa.float64(), pa.list_(pa.int32()), pa.list_(pa.binary()), pa.list_(pa.int64())]
+        for batch in portions(batches):
+            out = []
+            for text in batch["text"].to_pylist():
+                found = tokens(text)
+                rare = Counter(w for w in found if w not in known)
+                place = {word: CLASSES + i for i, word in enumerate(rare)}
+                path = [known[w] if w in known else place[w] for w in found]
+                out.append((len(found), sum(logs[w] for w in found if w in logs), np.array([path[-1], *path], np.int32), list(rare), list(rare.values())))
+            columns = [pa.array(c, t) for c, t in zip(zip(*out), kinds)]
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], *columns], ["row", "doc_id", "n_tokens", "word_logs", "path", "rare", "times"])
+
+    schema = "row long, doc_id long, n_tokens long, word_logs double, path array<int>, rare array<binary>, times array<long>"
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return rows.mapInArrow(walk, schema)
+
+
+def unseen_classes(words: DataFrame) -> np.ndarray:
+    """The class of unseen words for each last letter: where most words are that end so and were seen once."""
+    classes = np.arange(EXCHANGED_CLASSES, CLASSES)
+    once = words.where((F.col("n") == 1) & F.col("class").isNotNull())
+    for row in sorted(once.groupBy(ending_class_of(F.col("word")).alias("ending"), "class").count().collect(), key=lambda r: (r["count"], r["class"])):
+        classes[row["ending"] - EXCHANGED_CLASSES] = row["class"]
+    return classes
+
+
+def class_steps(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of classes in a row in all paths of a batch, as first and second, and where each path's pairs start."""
+    lengths, n_rare = (batch[c].value_lengths().fill_null(0).to_numpy().astype(np.int64) for c in ("path", "rare_classes"))
+    path, rare = batch["path"].flatten().to_numpy(), batch["rare_classes"].flatten().to_numpy()
+    known = path < CLASSES
+    place = path + np.repeat(np.cumsum(n_rare) - n_rare, lengths) - CLASSES
+    classes = path.copy()
+    classes[~known] = rare[place[~known]]
+    ends = np.cumsum(lengths)
+    inside = np.delete(np.arange(len(path)), ends - 1)
+    return classes[inside], classes[inside + 1], ends - lengths - np.arange(len(lengths))
+
+
+def count_transitions(paths: DataFrame) -> np.ndarray:
+    """How often each class follows each class."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            first, second, _ = class_steps(batch)
+            totals += np.bincount(first * CLASSES + second, minlength=len(totals))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(totals))), pa.array(totals)], ["pair", "n"])
+
+    transitions = np.zeros(CLASSES * CLASSES)
+    for row in paths.select("path", "rare_classes").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        transitions[row["pair"]] = row["n"]
+    return transitions.reshape(CLASSES, CLASSES)
+
+
 def score_documents(documents: DataFrame) -> DataFrame:
     """Log10 probability of every document under the class model and under word counts.
 
@@ -162,56 +299,59 @@ def score_documents(documents: DataFrame) -> DataFrame:
     columns are ignored; an empty table gives an empty result.
     """
     spark, folder = documents.sparkSession, run_dir(documents.sparkSession, "class_model")
-    training = documents.where(~held_out(F.col("doc_id")))
-    count_tokens(training).write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
-    frequent = counts.orderBy(F.desc("n"), "word").limit(BROADCAST_WORDS).toPandas()
-    words = [bytes(w) for w in frequent.word]
-    exchanged = words[:EXCHANGED_WORDS]
-    pairs = count_neighbours(training, exchanged)
-    classes = exchange_classes(pairs, len(exchanged))
 
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    training = documents.where(~held_out(F.col("doc_id")))
+    counts = stored(count_tokens(training), "counts")
+    first = [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(EXCHANGED_WORDS).collect()]
+    pairs = count_neighbours(training, first)
+    classes = exchange_classes(pairs, len(first))
+    exchanged = {word: int(c) for word, c in zip(first, classes)}
     transitions = np.zeros((CLASSES, CLASSES))
     np.add.at(transitions, (classes[pairs[0]], classes[pairs[1]]), pairs[2])
+    placed = place_words(training, exchanged, transitions)
+    words = stored(counts.join(placed, "word", "left"), "words")
+
+    frequent = words.orderBy(F.desc("n"), "word").limit(BROADCAST_WORDS).toArrow().to_pydict()
+    lexicon = {w: (exchanged.get(w, c), n) for w, c, n in zip(frequent["word"], frequent["class"], frequent["n"])}
+    encoded = stored(encode(documents, lexicon), "encoded")
+    unseen = unseen_classes(words)
+    unseen_class = F.element_at(F.array(*(F.lit(int(c)) for c in unseen)), ending_class_of(F.col("word")) - EXCHANGED_CLASSES + 1)
+    rare = encoded.select("row", F.posexplode(F.arrays_zip("rare", "times")).alias("place", "x")).select("row", "place", F.col("x.rare").alias("word"), "x.times")
+    # Words are counted where they are; those never seen in training have no count.
+    rare = rare.join(words, "word", "left").groupBy("row").agg(
+        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_logs"),
+        F.sum(F.when(F.col("n").isNull(), F.col("times")).otherwise(0)).alias("unseen"),
+        F.sort_array(F.collect_list(F.struct("place", F.coalesce("class", unseen_class).alias("class")))).alias("rare_classes"),
+    )
+    paths = encoded.drop("rare", "times").join(rare.withColumn("rare_classes", F.col("rare_classes.class")), "row", "left")
+    paths = stored(paths, "paths")
+
+    transitions = count_transitions(paths.where(~held_out(F.col("doc_id"))))
     in_class = transitions.sum(axis=0)
     n_tokens, distinct = int(in_class.sum()), counts.count()
-    class_of = {word: int(c) for word, c in zip(exchanged, classes)}
-    # Words that a class may hold.  Unseen words have classes by ending, so each of those leaves room for one.
-    room = words_in_classes(counts, class_of) + (np.arange(CLASSES) >= EXCHANGED_CLASSES)
+    # Words that a class may hold.  Unseen words have classes by last letter, so each of those leaves room for one.
+    room = np.bincount([*unseen, *exchanged.values()], minlength=CLASSES).astype(float)
+    for row in words.where(F.col("class").isNotNull()).groupBy("class").count().collect():
+        room[row["class"]] += row["count"]
     share = np.where(room > 0, in_class + SMOOTHING, 0)
     following = (transitions + PRIOR * share / share.sum()) / (transitions.sum(axis=1, keepdims=True) + PRIOR)
     steps = np.log10(np.maximum(following, 1e-300)) - np.log10(in_class + SMOOTHING * np.maximum(room, 1))
-    known = {word: (class_of.get(word, ending_class(word)), int(n)) for word, n in zip(words, frequent.n)}
-    model = spark.sparkContext.broadcast((known, steps))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, steps = model.value
-        logs = {word: (c, float(np.log10(n + SMOOTHING))) for word, (c, n) in known.items()}
-        end = logs.get(END, (ending_class(END), 0.0))[0]
         for batch in batches:
-            out = []
-            for text in batch["text"].to_pylist():
-                found = tokens(text)
-                rare = Counter(w for w in found if w not in logs)
-                passed = np.fromiter((logs[w][0] if w in logs else ending_class(w) for w in found), np.int64, len(found))
-                total = float(steps[np.concatenate([[end], passed[:-1]]), passed].sum())
-                out.append((len(found), sum(logs[w][1] for w in found if w in logs), total, list(rare), list(rare.values())))
-            columns = list(zip(*out)) or [[]] * 5
-            kinds = [pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, kinds))], ["row", "doc_id", "n_tokens", "word_logs", "steps", "rare", "times"])
-
-    schema = "row long, doc_id long, n_tokens long, word_logs double, steps double, rare array<binary>, times array<long>"
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows.mapInArrow(score, schema).write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select("row", F.col("x.rare").alias("word"), "x.times")
-    # Words are counted where they are; those never seen in training have no count.
-    rare = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_logs"),
-        F.sum(F.when(F.col("n").isNull(), F.col("times")).otherwise(0)).alias("unseen"),
-    )
+            if batch.num_rows:
+                first, second, starts = class_steps(batch)
+                total = np.add.reduceat(steps[first, second], starts)
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(total)], [*kept, "steps"])
+
+    kept = ["doc_id", "n_tokens", "word_logs", "rare_logs", "unseen"]
+    scored = paths.select(*kept, "path", "rare_classes").mapInArrow(score, "doc_id long, n_tokens long, word_logs double, rare_logs double, unseen long, steps double")
     logs = F.col("word_logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return scored.drop("rare", "times").join(rare, "row", "left").select(
+    return scored.select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
         "n_tokens",

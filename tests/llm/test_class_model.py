@@ -5,9 +5,10 @@ import zlib
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 
-from stockwise.llm.class_model import ENDING_CLASSES, ending_class, score_documents
+from stockwise.llm.class_model import CLASSES, ENDING_CLASSES, ending_class, place_words, score_documents
 
 
 def words(text):
@@ -55,3 +56,20 @@ def test_probabilities_add_up(spark):
     rows = spark.createDataFrame([*zip(old, training), *zip(new, texts)], "doc_id long, text string")
     scores = [r.score for r in score_documents(rows).collect() if r.held_out]
     assert len(scores) == len(texts) and 0.9999 < sum(10**s for s in scores) <= 1
+
+
+def test_words_of_any_frequency_join_words_used_alike(spark):
+    # Made-up texts: nouns stand between "the" and "runs", verbs between "they" and "home", each seen twice.
+    nouns, verbs = ([f"{kind}{i}{e}" for i, e in enumerate("abcdefghij")] for kind in ("noun", "verb"))
+    texts = ["the dog runs", "they walk home"] * 50 + [f"the {n} runs" for n in nouns] * 2 + [f"they {v} home" for v in verbs] * 2
+    exchanged = {w: i for i, w in enumerate([b"the", b"runs", b"they", b"home", b" ", b"dog", b"walk"])}
+    transitions = Counter()
+    for text in texts:
+        path = [exchanged.get(w.encode(), ending_class(w.encode())) for w in [" ", *words(text)]]
+        transitions.update(zip(path, path[1:]))
+    table = np.zeros((CLASSES, CLASSES))
+    for pair, n in transitions.items():
+        table[pair] = n
+    placed = place_words(spark.createDataFrame([(t,) for t in texts], "text string"), exchanged, table)
+    found = {bytes(r["word"]).decode(): r["class"] for r in placed.collect()}
+    assert found == {n: exchanged[b"dog"] for n in nouns} | {v: exchanged[b"walk"] for v in verbs}
