@@ -1,9 +1,8 @@
 """Incremental ledger extraction above a stored checkpoint.
 
 Per company, the checkpoint is the largest ``entry_no`` already
-extracted.  A run extracts the rows above it in key batches of
-``batch_size`` entry numbers: one scan of the ledger writes every batch
-to a staging folder, then each batch is renamed to its final name, and
+extracted.  A run extracts the rows above it in key batches: one scan of
+the ledger writes every batch to a staging folder, then each batch is renamed to its final name, and
 only then is the checkpoint advanced by creating a new marker file.  A
 run stopped at any
 point resumes from the last committed batch: a batch that was renamed
@@ -18,7 +17,7 @@ from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.session import run_dir
@@ -76,50 +75,51 @@ def extract_increment(
     """Extract rows above each company's checkpoint; returns the batch
     folders committed by this run.
 
-    One distributed write tags every pending row with its key batch
-    (``(entry_no − checkpoint − 1) // batch_size``), so the ledger is
-    scanned once however many batches there are.  Batches are then
-    committed in key order: renamed from staging to their final name,
-    and only then recorded in the checkpoint.  After an interruption, the
-    next run goes on from the checkpoint.
+    A batch is a range of ``batch_size`` entry numbers, or a longer one where
+    numbers are sparse, so that the number of batches follows that of the rows
+    and not the gaps between their keys.  One distributed write tags every
+    pending row with its batch, so the ledger is scanned alike however many
+    batches there are.  Batches are then committed in key order: renamed from
+    staging to their final name, and only then recorded in the checkpoint.
+    After an interruption, the next run goes on from the checkpoint.
     """
     tops = {r["company"]: r["top"] for r in ledger.groupBy("company").agg(F.max("entry_no").alias("top")).collect()}
-    marks = {c: max(checkpoint.get(c), landed_top(spark, out_dir, c)) for c in tops}
+    marks = {}
+    for c in tops:
+        recorded, landed = checkpoint.get(c), landed_top(spark, out_dir, c)
+        if landed > recorded:
+            checkpoint.advance(c, landed)
+        marks[c] = max(recorded, landed)
     pending = {c: marks[c] for c in tops if marks[c] < tops[c]}
     if not pending:
         return []
-    start = F.create_map(*[x for c, m in pending.items() for x in (F.lit(c), F.lit(m))])
-    mark = F.element_at(start, F.col("company"))
     # One plain term for each company, which Spark pushes down to the scan.
-    above = reduce(or_, ((F.col("company") == c) & (F.col("entry_no") > m) for c, m in pending.items()))
-    rows = ledger.filter(above).select(
+    above = ledger.filter(reduce(or_, ((F.col("company") == c) & (F.col("entry_no") > m) for c, m in pending.items())))
+    widths = {}
+    for r in above.groupBy("company").count().collect():
+        span, batches = tops[r["company"]] - pending[r["company"]], -(-r["count"] // batch_size)
+        widths[r["company"]] = max(batch_size, -(-span // batches))
+
+    def of_company(values: dict[str, int]) -> Column:
+        return F.element_at(F.create_map(*[F.lit(x) for c in pending for x in (c, values[c])]), F.col("company")).cast("long")
+
+    rows = above.select(
         "*",
         F.col("company").alias("_company"),
-        F.floor((F.col("entry_no") - mark - 1) / F.lit(batch_size)).cast("long").alias("_batch"),
+        F.call_function("div", F.col("entry_no") - of_company(pending) - 1, of_company(widths)).alias("_batch"),
     )
     staging = f"{out_dir}/_staging/{uuid.uuid4().hex}"
     rows.sortWithinPartitions("_company", "_batch", "entry_no").write.partitionBy("_company", "_batch").parquet(staging)
-    written = {}
-    for cdir in list_names(spark, staging):
-        if cdir.startswith("_company="):
-            company = unquote(cdir.split("=", 1)[1])
-            for bdir in list_names(spark, f"{staging}/{cdir}"):
-                if bdir.startswith("_batch="):
-                    written[(company, int(bdir.split("=", 1)[1]))] = f"{staging}/{cdir}/{bdir}"
     done: list[str] = []
-    for company in sorted(pending):
-        lo = pending[company]
-        batch = 0
-        while lo < tops[company]:
-            hi = min(lo + batch_size, tops[company])
+    for company, cdir in sorted((unquote(n.split("=", 1)[1]), n) for n in list_names(spark, staging) if n.startswith("_company=")):
+        folders = [n for n in list_names(spark, f"{staging}/{cdir}") if n.startswith("_batch=")]
+        for batch, bdir in sorted((int(n.split("=", 1)[1]), n) for n in folders):
+            lo = pending[company] + batch * widths[company]
+            hi = min(lo + widths[company], tops[company])
             final = f"{out_dir}/company={company}/{_batch_name(lo, hi)}"
-            src = written.get((company, batch))
-            if src is not None:
-                rename(spark, src, final)
-            if exists(spark, final):
-                done.append(final)
+            rename(spark, f"{staging}/{cdir}/{bdir}", final)
+            done.append(final)
             checkpoint.advance(company, hi)
-            lo, batch = hi, batch + 1
     return done
 
 

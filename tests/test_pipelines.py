@@ -43,6 +43,16 @@ def test_incremental_extract_resumes_without_loss_or_repeats(spark, sf001, tmp_p
     assert ckpt.get("C1") == top
 
 
+def test_gaps_between_ledger_keys_cost_no_batches(spark, sf001, tmp_path):
+    ledger = read_table(spark, sf001, "item_ledger").filter("company = 'C1'").withColumn("entry_no", F.col("entry_no") + F.when(F.col("entry_no") % 2 == 0, 10**15).otherwise(0))
+    checkpoint = KeyCheckpoint(spark, str(tmp_path / "ckpt"))
+    paths = extract_increment(spark, ledger, str(tmp_path / "out"), checkpoint, batch_size=4000)
+    cols = ["company", "entry_no", "item_no", "quantity"]
+    assert _multiset(read_batches(spark, paths), cols) == _multiset(ledger, cols)
+    assert len(list_names(spark, str(tmp_path / "ckpt" / "C1"))) == len(paths) <= 3
+    assert checkpoint.get("C1") == ledger.agg(F.max("entry_no")).first()[0]
+
+
 def test_source_replacement_keeps_other_sources_and_refuses_empty(spark, sf001, tmp_path):
     sales = read_table(spark, sf001, "sales_line")
     table = SourceTable(spark, str(tmp_path / "t"))
