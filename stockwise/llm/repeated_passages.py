@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm.words import WordHashes, portions, spread, window_hashes
+from stockwise.llm.words import hash_all_words, spread, text_portions, window_hashes
 from stockwise.session import run_dir
 from stockwise.sources.tables import read_table
 
@@ -38,6 +38,9 @@ SLICE_BITS = INDEX_BITS // SLICES
 #: Words of the corpus for each group of windows that is matched at a time.
 WORDS_IN_GROUP = 1 << 20
 
+#: Windows that a task gathers before it deals them out to the groups.
+WINDOWS_AT_ONCE = 1 << 18
+
 LAST_ID = np.iinfo(np.int64).max
 
 
@@ -84,11 +87,22 @@ def build_index(hashes: DataFrame) -> BlockIndex:
     return BlockIndex(bits)
 
 
+def _blocks(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the runs of ``BLOCK`` words in several texts put together; for
+    each, its text, its place there and the words left from there on.  A run
+    with fewer words left than it has reaches into the next text."""
+    hashes, counts = hash_all_words(texts)
+    rolling = window_hashes(hashes, BLOCK)
+    text = np.repeat(np.arange(len(counts)), counts)[: len(rolling)]
+    place = np.arange(len(rolling)) - (np.cumsum(counts) - counts)[text]
+    return rolling, text, place, counts[text] - place
+
+
 def _reference_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
-    for batch in portions(batches):
-        rows = [window_hashes(hashes.of(t), BLOCK)[::BLOCK] for t in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([pa.array([np.unique(np.concatenate(rows)).tobytes()] if rows else [], pa.binary())], ["hashes"])
+    for batch in text_portions(batches):
+        rolling, _, place, left = _blocks(batch["text"].to_pylist())
+        blocks = np.unique(rolling[(place % BLOCK == 0) & (left >= BLOCK)])
+        yield pa.RecordBatch.from_arrays([pa.array([blocks.tobytes()], pa.binary())], ["hashes"])
 
 
 def repeated_anchors(documents: DataFrame) -> BlockIndex:
@@ -97,13 +111,9 @@ def repeated_anchors(documents: DataFrame) -> BlockIndex:
     blocks = spark.sparkContext.broadcast(build_index(documents.select("text").mapInArrow(_reference_blocks, "hashes binary")))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in portions(batches):
-            rows = [np.zeros(0, np.uint64)]
-            for text in batch["text"].to_pylist():
-                rolling = window_hashes(hashes.of(text), BLOCK)
-                rows.append(rolling[blocks.value.has(rolling)])
-            found, times = np.unique(np.concatenate(rows), return_counts=True)
+        for batch in text_portions(batches):
+            rolling, _, _, left = _blocks(batch["text"].to_pylist())
+            found, times = np.unique(rolling[blocks.value.has(rolling) & (left >= BLOCK)], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["hash", "n"])
 
     hits = documents.select("text").mapInArrow(probe, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")
@@ -115,56 +125,89 @@ def repeated_anchors(documents: DataFrame) -> BlockIndex:
     return build_index(hits.select("hash").mapInArrow(pack, "hashes binary"))
 
 
+#: Windows of several texts in a row: the texts by doc_no and text_no, how many
+#: windows each has, and columns with a value for each window; all packed.
+PACKED = {"doc_nos": np.int64, "text_nos": np.int64, "counts": np.uint32, "starts": np.uint32, "runs": np.uint64, "checks": np.uint32}
+
+
+def _deal(group: np.ndarray, text: np.ndarray, doc_nos: np.ndarray, text_nos: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """A packed row for each group; ``group``, ``text`` (a place in doc_nos and text_nos) and ``values`` have an entry for each window."""
+    order = np.lexsort((text, group))
+    group, text = group[order], text[order]
+    new_group = np.append(True, group[1:] != group[:-1])[: len(group)]
+    firsts = np.flatnonzero(new_group | np.append(True, text[1:] != text[:-1])[: len(group)])
+    at = np.flatnonzero(new_group)
+    by_text = {"doc_nos": doc_nos[text[firsts]], "text_nos": text_nos[text[firsts]], "counts": np.diff(np.append(firsts, len(group)))}
+    columns = {"group": pa.array(group[at], pa.int64())}
+    for cuts, arrays in ((np.searchsorted(firsts, at), by_text), (at, {k: v[order] for k, v in values.items()})):
+        for name, array in arrays.items():
+            parts = np.split(array.astype(PACKED[name]), cuts[1:]) if len(cuts) else []
+            columns[name] = pa.array([p.tobytes() for p in parts], pa.binary())
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def _unpack(table: pa.Table) -> dict[str, np.ndarray]:
+    """The columns of packed rows put together, and ``text``, each window's place in doc_nos and text_nos."""
+    columns = {c: np.frombuffer(b"".join(table[c].to_pylist()), PACKED[c]) for c in table.column_names if c in PACKED}
+    return columns | {"text": np.repeat(np.arange(len(columns["counts"])), columns["counts"])}
+
+
 def repeated_starts(documents: DataFrame, anchors: BlockIndex, groups: int) -> DataFrame:
-    """Starts of the runs of ``WINDOW`` words that also start earlier: doc_no, text_no and starts (packed).
+    """Starts of the runs of ``WINDOW`` words that also start earlier: doc_no, text_no and starts (packed), a row for each text that has any.
 
     ``documents`` has doc_no, text_no and text; earlier means a smaller doc_no,
-    then text_no, then start.
+    then text_no, then start.  Windows go to groups by their words and come back
+    in groups by their text, many in a row each way.
     """
     shared = documents.sparkSession.sparkContext.broadcast(anchors)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in portions(batches):
-            out: list[tuple] = []
-            for doc_no, text_no, text in zip(*(batch[c].to_pylist() for c in ("doc_no", "text_no", "text"))):
-                rolling = window_hashes(hashes.of(text), BLOCK)
-                if len(rolling) <= BLOCK:
-                    continue
-                anchored = np.concatenate([[0], np.cumsum(shared.value.has(rolling))])
-                starts = np.flatnonzero(anchored[BLOCK + 1 :] > anchored[: -BLOCK - 1])  # a run has an anchor within
-                first, second = rolling[starts], rolling[starts + BLOCK]
-                run, check = spread(first * np.uint64(3) + second), (spread(first + second * np.uint64(5)) >> np.uint64(32)).astype(np.uint32)
-                group = (run % np.uint64(groups)).astype(np.int64)
-                order = np.argsort(group, kind="stable")
-                numbers, at = np.unique(group[order], return_index=True)
-                for number, part in zip(numbers.tolist(), np.split(order, at[1:])):
-                    out.append((number, doc_no, text_no, run[part].tobytes(), check[part].tobytes(), starts[part].astype(np.uint32).tobytes()))
-            columns = list(zip(*out)) or [[]] * 6
-            kinds = [pa.int64()] * 3 + [pa.binary()] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["group", "doc_no", "text_no", "runs", "checks", "starts"])
+        def deal() -> pa.RecordBatch:
+            doc_no, text_no, text, start, run, check = map(np.concatenate, zip(*waiting))
+            return _deal((run % np.uint64(groups)).astype(np.int64), text, doc_no, text_no, starts=start, runs=run, checks=check)
+
+        waiting, texts, size = [], 0, 0
+        for batch in text_portions(batches):
+            rolling, text, place, left = _blocks(batch["text"].to_pylist())
+            anchored = np.concatenate([[0], np.cumsum(shared.value.has(rolling) & (left >= BLOCK))])
+            at = np.flatnonzero(left >= WINDOW)
+            at = at[anchored[at + BLOCK + 1] > anchored[at]]  # a run has an anchor within
+            first, second = rolling[at], rolling[at + BLOCK]
+            run, check = spread(first * np.uint64(3) + second), (spread(first + second * np.uint64(5)) >> np.uint64(32)).astype(np.uint32)
+            waiting.append((batch["doc_no"].to_numpy(), batch["text_no"].to_numpy(), (text[at] + texts).astype(np.uint32), place[at].astype(np.uint32), run, check))
+            texts, size = texts + batch.num_rows, size + len(at)
+            if size >= WINDOWS_AT_ONCE:
+                yield deal()
+                waiting, texts, size = [], 0, 0
+        if waiting:
+            yield deal()
 
     def match(table: pa.Table) -> pa.Table:
-        run, check, start = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("runs", np.uint64), ("checks", np.uint32), ("starts", np.uint32)))
-        sizes = [len(b) // 4 for b in table["starts"].to_pylist()]
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        doc_no, text_no = table["doc_no"].to_numpy(), table["text_no"].to_numpy()
-        order = np.lexsort((start, text_no[row], doc_no[row], check, run))
+        found = _unpack(table)
+        run, check, start, text = (found[c] for c in ("runs", "checks", "starts", "text"))
+        doc_no, text_no = found["doc_nos"][text], found["text_nos"][text]
+        order = np.lexsort((start, text_no, doc_no, check, run))
         same = np.zeros(len(order), bool)
         same[1:] = (run[order][1:] == run[order][:-1]) & (check[order][1:] == check[order][:-1])
         # A repeated row of the table is no earlier occurrence of itself.
         head = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
-        itself = (doc_no[row[order]] == doc_no[row[head]]) & (text_no[row[order]] == text_no[row[head]]) & (start[order] == start[head])
-        repeated = np.zeros(len(order), bool)
-        repeated[order] = same & ~itself
-        kept = np.flatnonzero(repeated)
-        rows, at = np.unique(row[kept], return_index=True)
-        parts = np.split(start[kept], at[1:]) if len(rows) else []
-        return pa.table([pa.array(doc_no[rows]), pa.array(text_no[rows]), pa.array([p.tobytes() for p in parts], pa.binary())], ["doc_no", "text_no", "starts"])
+        itself = (doc_no[order] == doc_no[head]) & (text_no[order] == text_no[head]) & (start[order] == start[head])
+        kept = np.sort(order[same & ~itself])
+        home = spread(found["doc_nos"].view(np.uint64) * np.uint64(3) + found["text_nos"].view(np.uint64)) % np.uint64(groups)
+        return pa.Table.from_batches([_deal(home.astype(np.int64)[text[kept]], text[kept], found["doc_nos"], found["text_nos"], starts=start[kept])])
+
+    def gather(table: pa.Table) -> pa.Table:
+        found = _unpack(table)
+        start, doc_no, text_no = found["starts"], found["doc_nos"][found["text"]], found["text_nos"][found["text"]]
+        order = np.lexsort((start, text_no, doc_no))
+        start, doc_no, text_no = start[order], doc_no[order], text_no[order]
+        at = np.flatnonzero(np.append(True, (doc_no[1:] != doc_no[:-1]) | (text_no[1:] != text_no[:-1])))
+        return pa.table({"doc_no": doc_no[at], "text_no": text_no[at], "starts": pa.array([p.tobytes() for p in np.split(start, at[1:])], pa.binary())})
 
-    schema = "group long, doc_no long, text_no long, runs binary, checks binary, starts binary"
-    found = documents.select("doc_no", "text_no", "text").mapInArrow(windows, schema)
-    return found.groupBy("group").applyInArrow(match, "doc_no long, text_no long, starts binary")
+    packed = "group long, doc_nos binary, text_nos binary, counts binary, starts binary"
+    found = documents.select("doc_no", "text_no", "text").mapInArrow(windows, f"{packed}, runs binary, checks binary")
+    by_text = found.groupBy("group").applyInArrow(match, packed)
+    return by_text.groupBy("group").applyInArrow(gather, "doc_no long, text_no long, starts binary")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -181,7 +224,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     numbered = documents.select("doc_id", "text", F.coalesce("doc_id", F.lit(int(LAST_ID))).cast("long").alias("doc_no"), F.xxhash64("text").alias("text_no"))
     n_words = numbered.agg(F.sum(F.length("text"))).first()[0] or 0
     starts = repeated_starts(numbered, repeated_anchors(numbered), max(1, n_words // 6 // WORDS_IN_GROUP))
-    starts.groupBy("doc_no", "text_no").agg(F.collect_list("starts").alias("starts")).write.parquet(f"{folder}/starts")
+    starts.write.parquet(f"{folder}/starts")
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
     def remove(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
@@ -192,7 +235,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 rows.append((len(words), 0, b" ".join(words).decode()))
                 continue
             edges = np.zeros(len(words) + 1, np.int64)
-            at = np.unique(np.frombuffer(b"".join(packed), np.uint32))
+            at = np.unique(np.frombuffer(packed, np.uint32))
             np.add.at(edges, at, 1)
             np.add.at(edges, at + WINDOW, -1)
             kept = [w for w, covered in zip(words, np.cumsum(edges).tolist()) if not covered]

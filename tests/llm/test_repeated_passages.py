@@ -3,9 +3,12 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from stockwise.llm.repeated_passages import WINDOW, remove_repeats
+from stockwise.llm import repeated_passages
+from stockwise.llm.repeated_passages import WINDOW, remove_repeats, repeated_anchors, repeated_starts
+from stockwise.llm.words import hash_all_words
 
 
 def brute_force(rows):
@@ -39,3 +42,21 @@ def test_odd_rows(spark):
     twice = remove_repeats(df.where("doc_id = 1").union(df.where("doc_id = 1"))).collect()
     assert [r.n_removed for r in twice] == [0, 0]
     assert remove_repeats(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("groups", [1, 13])
+def test_a_row_for_each_text(spark, monkeypatch, groups):
+    monkeypatch.setattr(repeated_passages, "WINDOWS_AT_ONCE", 50)
+    passage = " ".join(f"p{i}" for i in range(60))
+    documents = spark.createDataFrame([(i, 0, f"x{i} " * (i % 3) + passage) for i in range(9)] + [(9, 0, "alone")], "doc_no long, text_no long, text string").coalesce(1)
+    rows = repeated_starts(documents, repeated_anchors(documents), groups).collect()
+    assert {r.doc_no: np.frombuffer(r.starts, np.uint32).tolist() for r in rows} == {i: [i % 3 + k for k in range(41)] for i in range(1, 9)}
+    assert len(rows) == 8
+
+
+def test_word_hashes():
+    texts = ["a b a", None, "", "\x00a a\x00\x0b\x1ca\u00a0b\r\n", "ab ba " + "ab" * 40 + " " + "ba" * 40 + " b", "\t"]
+    hashes, counts = hash_all_words(texts)
+    words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
+    assert counts.tolist() == [len(w) for w in words]
+    assert len(set(zip(sum(words, []), hashes.tolist()))) == len(set(sum(words, []))) == len(set(hashes.tolist()))
